@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quarry/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python on executors (``mapInPandas`` and pandas UDFs) need
+    the package there. The package is zipped once per application into the
+    shared checkpoint folder and added like ``--py-files``; a deployment that
+    already installs the package on every node loses nothing by this.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    target = f"{checkpoint_root(spark)}/quarry/pyfiles/{app}"
+    Path(target).mkdir(parents=True, exist_ok=True)
+    archive = Path(target) / "quarry.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package_dir.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("quarry") / path.relative_to(package_dir))
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(app)
