@@ -161,3 +161,42 @@ def chat_turn_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (exchange.join(step_one, "question_id", "left").join(context.drop("session_id"), "turn_id", "left")
             .select("question_id", "session_id", "timestamp", "user_message", "agent_response",
                     "semantic_block", "episodic_trace"))
+
+
+def _build_index(spark: SparkSession, tables_dir: str, run: str, n_lists: int = 100):
+    from quarry.operators import ivf
+    members, centroids = ivf.build_lists(ivf.unit_vectors(store(spark, tables_dir)), n_lists=n_lists)
+    members = replace_table(members, f"{run}/list_members")
+    replace_table(ivf.centroid_table(members), f"{run}/centroids")
+    return members, centroids
+
+
+def memory_vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 inverted lists of the vector index: each stored vector's list,
+    its cosine to the list centroid, and the centroid. The centroids are also
+    stored as their own table for search jobs."""
+    members, _ = _build_index(spark, tables_dir, new_run_dir(spark, "memory_vector_clusters"))
+    return members
+
+
+def memory_ivf_search(spark: SparkSession, tables_dir: str, min_candidates: int = 50,
+                      centroids_table: str | None = None, members_table: str | None = None) -> DataFrame:
+    """Approximate cosine top-5 per question through the inverted lists.
+
+    Reads stored lists when given, otherwise builds them first.
+    """
+    import numpy as np
+
+    from quarry.operators import ivf
+    if centroids_table and members_table:
+        members = spark.read.parquet(members_table)
+        rows = spark.read.parquet(centroids_table).orderBy("list_id").collect()
+        centroids = np.array([r["centroid"] for r in rows], dtype=np.float64)
+    else:
+        members, centroids = _build_index(spark, tables_dir, new_run_dir(spark, "memory_ivf_search"))
+    q = (questions(spark, tables_dir).where(F.col("question_embedding").isNotNull())
+         .select(F.col("turn_id").alias("qid"), F.col("question_embedding").alias("vec"), "session_id"))
+    items = (store(spark, tables_dir).where(F.col("embedding").isNotNull())
+             .select(F.col("id").alias("iid"), F.col("embedding").alias("vec"), "session_id"))
+    found = ivf.search(q, items, members, centroids, k=5, min_candidates=min_candidates)
+    return found.select(F.col("qid").alias("turn_id"), "rank", F.col("iid").alias("memory_id"), "similarity")
