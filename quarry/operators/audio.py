@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_unicode
@@ -43,21 +43,36 @@ def clip_info(clips: DataFrame) -> DataFrame:
         F.when(~ok, F.lit("undecodable")).alias("error"))
 
 
-def pre_emphasis(samples, coef: float = PRE_EMPHASIS):
-    """``y[0] = x[0]``, ``y[n] = x[n] - coef * x[n-1]``, in single precision."""
+def pre_emphasis(samples: Column, coef: float = PRE_EMPHASIS) -> Column:
+    """``y[0] = x[0]``, ``y[n] = x[n] - coef * x[n-1]``, in single precision.
+
+    The previous samples are the array shifted by one (a zero in front), so
+    ``zip_with`` walks both arrays once.
+    """
     c = F.lit(coef).cast("float")
-    return F.transform(samples, lambda x, i: F.when(i == 0, x).otherwise(x - c * samples.getItem(i - 1)))
+    n = F.size(samples)
+    prev = F.when(n > 0, F.concat(F.array(F.lit(0.0).cast("float")), F.slice(samples, 1, n - 1))) \
+        .otherwise(F.array().cast("array<float>"))
+    return F.zip_with(samples, prev, lambda x, p: x - c * p)
 
 
-def peak_normalise(samples):
-    """Divide by the largest absolute sample, unless that is 0."""
-    peak = F.array_max(F.transform(samples, lambda x: F.abs(x)))
-    return F.when(peak == 0, samples).otherwise(
-        F.transform(samples, lambda x: (x / peak).cast("float")))
+def peak_normalise(df: DataFrame, col: str) -> DataFrame:
+    """Divide ``col`` by its largest absolute sample, unless that is 0.
+
+    The peak is computed in its own projection and repeated into an array, so
+    it is evaluated once per clip rather than once per sample.
+    """
+    with_peak = df.select("*", F.array_max(F.transform(col, lambda x: F.abs(x))).alias("_peak"))
+    peaks = F.array_repeat(F.col("_peak"), F.size(col))
+    scaled = F.zip_with(col, peaks, lambda x, p: (x / p).cast("float"))
+    return with_peak.select(*[c for c in df.columns if c != col],
+                            F.when((F.col("_peak") == 0) | F.col("_peak").isNull(), F.col(col))
+                            .otherwise(scaled).alias(col))
 
 
 def preemphasis_normalise(clips: DataFrame) -> DataFrame:
-    return clips.select("clip_id", "rate", peak_normalise(pre_emphasis(F.col("samples"))).alias("samples"))
+    emphasised = clips.select("clip_id", "rate", pre_emphasis(F.col("samples")).alias("samples"))
+    return peak_normalise(emphasised, "samples")
 
 
 def windows(clips: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

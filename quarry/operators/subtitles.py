@@ -27,8 +27,8 @@ def split_cues(cues: DataFrame, max_words: int = MAX_WORDS, min_seconds: float =
     Repeated (clip_id, seq) rows count once. Output ``seq`` renumbers the
     clip's cues from 0; ``src_seq`` keeps the original position.
     """
-    c = cues.dropDuplicates(["clip_id", "seq"])
-    w = words(F.col("text"))
+    c = cues.dropDuplicates(["clip_id", "seq"]).select("*", words(F.col("text")).alias("_words"))
+    w = F.col("_words")
     n = F.size(w)
     d = F.col("end_s") - F.col("start_s")
     m = F.ceil(n / chunk_words)
