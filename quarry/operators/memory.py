@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_unicode
+from quarry.operators.numbering import row_numbers, time_bucket
 from quarry.operators.vectors import nearest
 
 ANONYMOUS = "anonymous"
@@ -50,10 +51,15 @@ def _event_order(descending: bool = False) -> list[Column]:
 
 def episode_log(turns: DataFrame) -> DataFrame:
     """Episode events numbered per session from 1 (``seq``), in order of
-    ``asked_at``, ``step_no``, ``turn_id``, user event first."""
-    w = Window.partitionBy("session_id").orderBy(*_event_order())
-    return episode_events(turns).select(
-        "session_id", F.row_number().over(w).cast("bigint").alias("seq"), "role", "message", "turn_id")
+    ``asked_at``, ``step_no``, ``turn_id``, user event first.
+
+    Numbers are assigned per (session, hour of ``asked_at``) plus the count
+    of the session's earlier hours, so a very long session is not numbered
+    in a single task.
+    """
+    numbered = row_numbers(episode_events(turns), ["session_id"], _event_order(),
+                           time_bucket(F.col("asked_at")), "_seq")
+    return numbered.select("session_id", F.col("_seq").cast("bigint").alias("seq"), "role", "message", "turn_id")
 
 
 def last_events(turns: DataFrame, n: int = 5) -> DataFrame:

@@ -72,3 +72,40 @@ def test_association_lift(spark):
     rows = {(r.a, r.b): r for r in insights.association(df, "a", "b").collect()}
     assert rows[(True, "p")].lift == pytest.approx(2 * 4 / (2 * 3))
     assert rows[(None, "p")].row_share == 1.0
+
+
+def test_bucketed_sessions_match_a_plain_window(spark):
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(4)
+    rows, eid = [], 0
+    for user, n in (("hot", 400), ("a", 30), ("b", 5)):
+        t = dt.datetime(2026, 1, 1)
+        for _ in range(n):
+            t += dt.timedelta(minutes=rnd.choice([1, 10, 29, 30, 31, 59, 61, 200]),
+                              microseconds=rnd.choice([0, 0, 1]))
+            eid += 1
+            rows.append((eid, user, t))
+            if rnd.random() < 0.05:
+                rows.append((eid, user, t))
+    df = spark.createDataFrame(rows, "event_id bigint, user_id string, ts timestamp_ntz")
+    got = {r.event_id: r.session_no for r in sessions.sessionize(df).collect()}
+    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
+    plain = (df.dropDuplicates(["event_id"])
+             .select("*", F.lag("ts").over(w).alias("p"))
+             .select("*", F.when(F.col("p").isNull() | (F.col("ts") > F.col("p") + F.expr("INTERVAL 30 minutes")), 1)
+                     .otherwise(0).alias("o"))
+             .select("event_id", F.sum("o").over(w).alias("s")))
+    want = {r.event_id: r.s for r in plain.collect()}
+    assert got == want
+
+
+def test_row_numbers_match_row_number(spark):
+    from pyspark.sql import Window
+    from quarry.operators.numbering import row_numbers, time_bucket
+    rows = [(k, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=7 * i), i % 3) for k in ("x", "y") for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, tie int")
+    got = row_numbers(df, ["k"], [F.col("t"), F.col("tie")], time_bucket(F.col("t")), "n")
+    w = Window.partitionBy("k").orderBy("t", "tie")
+    want = df.select("*", F.row_number().over(w).alias("n"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
