@@ -59,10 +59,8 @@ def profile(df: DataFrame) -> DataFrame:
 
     Values are turned into (column, value) pairs and counted per distinct
     value, so a value repeated across the table crosses the shuffle once per
-    task. Quartiles come from a running count over each numeric column's
-    distinct values: the q-th quartile is the smallest value whose running
-    count reaches ceil(q * n). That sort is spillable but runs per column;
-    ``profile_approx`` is the choice for tables too large to sort.
+    task. Quartiles are exact; ``nearest_rank_quantiles`` finds them without
+    sorting a whole column in one place.
     """
     numeric = _numeric_columns(df)
     pairs = []
@@ -80,21 +78,8 @@ def profile(df: DataFrame) -> DataFrame:
     distinct = (counts.groupBy("column_name")
                 .agg(F.count(F.when(~F.col("is_null"), 1)).alias("distinct_values")))
 
-    values = counts.where(F.col("num").isNotNull())
-    w = Window.partitionBy("column_name").orderBy("num")
-    ranked = values.select(
-        "column_name", "num",
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("n").over(Window.partitionBy("column_name")).alias("total"))
-
-    def first_reaching(num: int, den: int) -> Column:
-        # smallest value whose running count reaches ceil(num/den * total)
-        target = F.floor((F.col("total") * num + (den - 1)) / den)
-        return F.min(F.when(F.col("cum") >= target, F.col("num")))
-
-    quartiles = ranked.groupBy("column_name").agg(
-        first_reaching(1, 4).alias("q1"), first_reaching(1, 2).alias("median"),
-        first_reaching(3, 4).alias("q3"))
+    quartiles = nearest_rank_quantiles(counts.where(F.col("num").isNotNull()).select("column_name", "num", "n"),
+                                       {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)})
 
     basic = _basic_stats(df, numeric)
     out = (basic.join(distinct, "column_name", "left").join(quartiles, "column_name", "left")
@@ -105,6 +90,41 @@ def profile(df: DataFrame) -> DataFrame:
     return out.select(*[c for c in out.columns if c != "position"], _summary().alias("summary"))
 
 
+def nearest_rank_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]], buckets: int = 256,
+                           accuracy: int = 2000) -> DataFrame:
+    """Exact nearest-rank quantiles per column from distinct-value counts.
+
+    ``counts`` holds ``column_name, num, n`` (a value and how often it occurs).
+    The quantile num/den is the smallest value whose running count reaches
+    ceil(num/den * total). Approximate quantiles split each column's values
+    into ``buckets`` ranges; bucket totals (a small table) locate the bucket
+    holding each wanted rank, and only the values of those buckets are
+    ranked, in windows of one bucket each. A value repeated many times is one
+    row of ``counts``, so no bucket grows with repetition.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy("column_name").agg(
+        F.percentile_approx("num", fractions, accuracy).alias("_edges"))
+    bucketed = (counts.join(F.broadcast(edges), "column_name")
+                .select("column_name", "num", "n",
+                        F.size(F.filter("_edges", lambda e: e < F.col("num"))).alias("_b")))
+    per_bucket = bucketed.groupBy("column_name", "_b").agg(F.sum("n").alias("_bn"))
+    upto = Window.partitionBy("column_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    spans = per_bucket.select("column_name", "_b", (F.sum("_bn").over(upto) - F.col("_bn")).alias("_before"),
+                              F.sum("_bn").over(upto).alias("_through"),
+                              F.sum("_bn").over(Window.partitionBy("column_name")).alias("_total"))
+    targets = spans.select("column_name", "_b", "_before", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_q"),
+                 F.floor((F.col("_total") * num + (den - 1)) / den).alias("_rank"))
+        for name, (num, den) in wanted.items()]))).where(
+        (F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_through")))
+    inside = bucketed.join(targets, ["column_name", "_b"])
+    w = Window.partitionBy("column_name", "_b", "_q").orderBy("num").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.select("column_name", "_q", "num", "_rank", (F.col("_before") + F.sum("n").over(w)).alias("_cum"))
+    found = ranked.where(F.col("_cum") >= F.col("_rank")).groupBy("column_name", "_q").agg(F.min("num").alias("v"))
+    return found.groupBy("column_name").pivot("_q", list(wanted)).agg(F.first("v"))
+
+
 def profile_approx(df: DataFrame, relative_sd: float = 0.02, accuracy: int = 1000) -> DataFrame:
     """The profile of ``profile`` in one pass, with approximate distinct counts
     (HyperLogLog++) and quartiles (Greenwald-Khanna sketches).

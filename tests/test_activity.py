@@ -109,3 +109,21 @@ def test_row_numbers_match_row_number(spark):
     w = Window.partitionBy("k").orderBy("t", "tie")
     want = df.select("*", F.row_number().over(w).alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bucketed_quantiles_match_brute_force(spark):
+    import math
+    import random
+    rnd = random.Random(9)
+    cols = {"spread": [rnd.uniform(-1e6, 1e6) for _ in range(3000)],
+            "heavy": [7.0] * 2000 + [rnd.choice([1.0, 2.0, 9.0]) for _ in range(999)],
+            "tiny": [3.5]}
+    rows = [(c, v, 1) for c, vs in cols.items() for v in vs]
+    counts = (spark.createDataFrame(rows, "column_name string, num double, n long")
+              .groupBy("column_name", "num").agg(F.sum("n").alias("n")))
+    wanted = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
+    got = {r.column_name: r for r in insights.nearest_rank_quantiles(counts, wanted, buckets=8).collect()}
+    for c, vs in cols.items():
+        s = sorted(vs)
+        for name, (num, den) in wanted.items():
+            assert got[c][name] == s[math.ceil(num * len(s) / den) - 1], (c, name)
