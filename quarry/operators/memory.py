@@ -8,6 +8,7 @@ route chosen by the planner and the route's text.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +120,19 @@ def questions_as_memories(turns: DataFrame) -> DataFrame:
                         F.col("question_embedding").alias("embedding"), F.col("asked_at").alias("timestamp"))
 
 
+def embed(rows: DataFrame, embedder, text_col: str = "message", out_col: str = "embedding") -> DataFrame:
+    """Add vectors from ``embedder``, a function from a list of texts to a
+    list of vectors, called once per Arrow batch on the executors."""
+    from quarry.session import ship_package
+    ship_package(rows.sparkSession)
+
+    @F.pandas_udf("array<float>")
+    def vectors(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(embedder(texts.tolist())))
+
+    return rows.withColumn(out_col, vectors(F.col(text_col)))
+
+
 def append_all(turns: DataFrame, store: DataFrame) -> DataFrame:
     """New store rows for every routed step, with no duplicate check."""
     rows = questions_as_memories(turns)
