@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import audio, subtitles
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, path_write_mode
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
 
@@ -75,8 +75,9 @@ def write_subtitles(split: DataFrame, folder: str) -> DataFrame:
     spark = split.sparkSession
     docs = replace_table(subtitles.srt_documents(split), f"{folder}/srt_table")
     (docs.select("clip_id", F.expr("substring(srt, 1, length(srt) - 1)").alias("value"))
-     .repartition("clip_id").write.mode("overwrite").partitionBy("clip_id").text(f"{folder}/srt"))
-    (split.repartition("clip_id").write.mode("overwrite").partitionBy("clip_id").json(f"{folder}/cues_json"))
+     .repartition("clip_id").write.mode(path_write_mode(folder)).partitionBy("clip_id").text(f"{folder}/srt"))
+    (split.repartition("clip_id").write.mode(path_write_mode(folder)).partitionBy("clip_id")
+     .json(f"{folder}/cues_json"))
     return spark.read.parquet(f"{folder}/srt_table")
 
 

@@ -61,9 +61,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/quarry/{job}/run-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job, under the shared checkpoint folder.
+
+    Paths inside it belong to this run: writers may replace them.
+    """
+    path = f"{checkpoint_root(spark)}/quarry/{job}/run-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def made_in_this_run(path: str) -> bool:
+    """Whether ``path`` lies in a run folder created by this process."""
+    return any(path == d or path.startswith(d + "/") for d in _RUN_DIRS)
+
+
+def path_write_mode(path: str) -> str:
+    """``overwrite`` for paths this run created, else ``errorifexists``: a
+    path given from outside is never deleted."""
+    return "overwrite" if made_in_this_run(path) else "errorifexists"
 
 
 _SHIPPED: set[str] = set()

@@ -9,20 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import path_write_mode
+
 
 def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table with ``df``.
 
     ``target`` is either a catalog table name or a storage path (anything with
-    a ``/``). The old contents are replaced as a whole.
+    a ``/``). A catalog table's contents are replaced as a whole. A path is
+    only replaced when it lies in a run folder of this process; any other
+    existing path is left alone and the write fails.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
     if "/" in target:
+        writer = df.write.mode(path_write_mode(target))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return spark.read.parquet(target)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(target)
     return spark.read.table(target)
 
@@ -57,7 +64,7 @@ def write_csv_report(df: DataFrame, path: str) -> str:
     Only for outputs bounded by the schema (such as one row per column and
     market): the rows are gathered into a single partition to give one file.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode(path_write_mode(path)).option("header", True).csv(path)
     return path
 
 

@@ -12,9 +12,11 @@ Each micro-batch is handled by ``foreachBatch``:
    ids and are written as the batch's own partition of the store.
 
 The store is a folder partitioned by ``batch_id`` (the given rows sit in
-``batch_id=-1``). A batch only reads the partitions of earlier batches and
-overwrites its own, so a batch replayed after a failure produces the same
-rows and nothing is inserted twice.
+``batch_id=-1``). A batch only reads the partitions of earlier batches, and
+a batch whose partition is already committed (it has ``_SUCCESS``) is not
+written again, so a batch replayed after a failure inserts nothing twice.
+Nothing is ever deleted: an unfinished attempt leaves only Spark's
+``_temporary`` staging files, which readers skip.
 """
 
 from __future__ import annotations
@@ -62,22 +64,34 @@ def batch_writer(store: str, quarantine: str):
     """The ``foreachBatch`` function for a store folder and a quarantine folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        target = f"{store}/batch_id={batch_id}"
+        if _committed(spark, target):
+            return
         parsed = parse_messages(batch).persist()
-        (parsed.where(~F.col("valid")).select("partition", "offset", "value")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        held = f"{quarantine}/batch_id={batch_id}"
+        if not _committed(spark, held):
+            (parsed.where(~F.col("valid")).select("partition", "offset", "value")
+             .write.mode("append").parquet(held))
         stored = spark.read.parquet(store).where(F.col("batch_id") < batch_id)
         fresh = new_messages(parsed, stored)
         top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         rows = fresh.select((top + 1 + F.monotonically_increasing_id()).alias("id"), "session_id", "user_id",
                             "message", F.lit(None).cast("array<float>").alias("embedding"), "timestamp")
-        rows.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        rows.write.mode("append").parquet(target)
         parsed.unpersist()
     return write
 
 
+def _committed(spark, path: str) -> bool:
+    """Whether a write to ``path`` finished (Spark's job commit leaves ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def seed_store(store_rows: DataFrame, store: str) -> None:
     """Write the rows the store starts from as its ``batch_id=-1`` partition."""
-    store_rows.select(*INSERTED_COLUMNS).write.mode("overwrite").parquet(f"{store}/batch_id=-1")
+    store_rows.select(*INSERTED_COLUMNS).write.mode("errorifexists").parquet(f"{store}/batch_id=-1")
 
 
 def run(records: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True):
