@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import stored
+
 PROFILE_SCHEMA = ("column_name string, data_type string, rows bigint, nulls bigint, "
                   "distinct_values bigint, completeness double, min_value double, max_value double, "
                   "mean double, q1 double, median double, q3 double, summary string")
@@ -72,8 +74,12 @@ def profile(df: DataFrame) -> DataFrame:
             (F.lit(None).cast("string") if num else c.cast("string")).alias("txt"),
             (c.cast("double") if num else F.lit(None).cast("double")).alias("num"),
             c.isNull().alias("is_null")))
+    # Several aggregates read the per-value counts; storing them once (in the
+    # shared checkpoint folder) keeps the input from being scanned and
+    # shuffled again for each of them.
     counts = (df.select(F.inline(F.array(*pairs)))
               .groupBy("column_name", "txt", "num", "is_null").agg(F.count(F.lit(1)).alias("n")))
+    counts = stored(counts)
 
     distinct = (counts.groupBy("column_name")
                 .agg(F.count(F.when(~F.col("is_null"), 1)).alias("distinct_values")))

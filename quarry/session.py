@@ -56,11 +56,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name: a fresh
         # folder of its own is set as the checkpoint directory.
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stored(df):
+    """``df.checkpoint()`` in the session's shared checkpoint folder: the rows
+    are written once and later reads start from them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 _RUN_DIRS: set[str] = set()
 
 
