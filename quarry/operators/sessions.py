@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import DEFAULT_BUCKET, time_bucket
+from quarry.session import stored
 
 DEFAULT_GAP = "30 minutes"
 
@@ -50,7 +51,9 @@ def sessionize(events: DataFrame, user: str = "user_id", ts: str = "ts", event_i
         *cols, "_bucket",
         F.when(_gap_exceeded(F.col(ts), prev_ts, gap), 1).otherwise(0).alias("_opens"),
         (F.col("_lag_id").isNotNull() & (F.col("_lag_id") == F.col(event_id))).alias("_copy"))
-    distinct = flagged.where(~F.col("_copy"))
+    # Two consumers read the flagged events (per-bucket counts and the final
+    # numbering); they are stored once rather than sorted twice.
+    distinct = stored(flagged.where(~F.col("_copy")))
     opened = distinct.groupBy(user, "_bucket").agg(F.sum("_opens").alias("_o"))
     earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = opened.select(user, "_bucket", F.coalesce(F.sum("_o").over(earlier), F.lit(0)).alias("_offset"))
