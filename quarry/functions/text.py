@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # Spark's trim() only removes the space character.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
-# Letters that have case (upper, lower or title case), as Python's str.title() sees them.
-CASED = r"[\p{Lu}\p{Ll}\p{Lt}]"
-
 # A decimal number with optional sign, fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -36,24 +33,3 @@ def text_to_double(col: Column) -> Column:
     """
     stripped = strip_unicode(col)
     return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
-
-
-def title_words(col: Column) -> Column:
-    """Capitalise the first letter of each run of letters, lower-case the rest.
-
-    This is Python's ``str.title()``: ``top10users`` becomes ``Top10Users`` and
-    ``PowerUsers`` becomes ``Powerusers``. Spark's ``initcap`` only starts a
-    new word after white space, so it would give ``Top10users``. Runs of
-    letters are split out, cased, and joined back in order.
-    """
-    pieces = F.regexp_extract_all(col, F.lit(rf"({CASED}+|[^{CASED[1:-1]}]+)"), 1)
-    cased = F.transform(pieces, lambda p: F.when(
-        p.rlike(rf"^{CASED}"),
-        F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    ).otherwise(p))
-    return F.array_join(cased, "")
-
-
-def humanize(col: Column) -> Column:
-    """Turn an identifier into a label: ``_`` becomes a space, then title case."""
-    return title_words(F.regexp_replace(col, "_", " "))

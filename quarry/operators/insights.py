@@ -13,10 +13,6 @@ from pyspark.sql import types as T
 
 from quarry.session import stored
 
-PROFILE_SCHEMA = ("column_name string, data_type string, rows bigint, nulls bigint, "
-                  "distinct_values bigint, completeness double, min_value double, max_value double, "
-                  "mean double, q1 double, median double, q3 double, summary string")
-
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
 

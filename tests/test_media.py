@@ -2,7 +2,6 @@ import io
 import wave
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import audio, subtitles
