@@ -122,7 +122,7 @@ def test_bucketed_quantiles_match_brute_force(spark):
     counts = (spark.createDataFrame(rows, "column_name string, num double, n long")
               .groupBy("column_name", "num").agg(F.sum("n").alias("n")))
     wanted = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
-    got = {r.column_name: r for r in insights.nearest_rank_quantiles(counts, wanted, buckets=8).collect()}
+    got = {r.column_name: r for r in insights.nearest_rank_quantiles(counts, wanted, buckets=8, max_sorted=20).collect()}
     for c, vs in cols.items():
         s = sorted(vs)
         for name, (num, den) in wanted.items():
