@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import memory as mem
 from quarry.operators.vectors import nearest, vector_text
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, stored
 from quarry.sources.sinks import append_table, replace_table
 from quarry.sources.tables import read_table
 
@@ -104,9 +104,18 @@ def memory_dedup_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def memory_store_compact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """The store without repeated saves; replaces the stored table."""
-    compacted = mem.compact_store(store(spark, tables_dir))
-    return replace_table(compacted, target or f"{new_run_dir(spark, 'memory_store_compact')}/memory_store")
+    """The store without repeated saves, replacing the stored table.
+
+    The stored table (a copy of the given store, unless ``target`` names one)
+    is read, compacted into the checkpoint folder, then replaced by the
+    compacted rows; a table cannot be overwritten while it is being read.
+    A storage path from outside this run is never deleted, so to replace an
+    existing store in place, name it as a catalog table.
+    """
+    if target is None:
+        target = _store_copy(spark, tables_dir, new_run_dir(spark, "memory_store_compact"))
+    compacted = stored(mem.compact_store(spark.read.parquet(target) if "/" in target else spark.read.table(target)))
+    return replace_table(compacted, target)
 
 
 def memory_context(spark: SparkSession, tables_dir: str) -> DataFrame:

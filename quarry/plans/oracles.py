@@ -1,6 +1,6 @@
-"""Reference SQL kept beside the jobs: direct, row-by-row statements of what
-some jobs compute, written for DuckDB over the same tables. The tests compare
-the Spark jobs with them."""
+"""Check SQL kept beside the jobs: direct, row-by-row statements of what some
+jobs compute, written for DuckDB over the same tables. The tests compare the
+Spark jobs with them."""
 
 from __future__ import annotations
 
