@@ -138,3 +138,23 @@ def test_lists_are_a_fixed_point(spark):
     for lid, vs in lists.items():
         mean = np.sum(vs, axis=0)
         assert np.allclose(mean / np.linalg.norm(mean), centroids[lid], atol=1e-4)
+
+
+def test_chat_batch_joins_exchange_with_context(spark):
+    from pathlib import Path
+
+    from quarry.plans import memory_jobs
+    from quarry.session import new_run_dir
+    folder = Path(new_run_dir(spark, "test_chat_batch"))
+    # Made-up chat data: one stored message and a two-step question.
+    spark.createDataFrame([(1, "s", "u1", "stored hi", [1.0, 0.0], T0)], STORE_SCHEMA) \
+        .write.parquet(str(folder / "memory_store.parquet"))
+    spark.createDataFrame([
+        turn(10, 7, "s", 1, " hi ", [1.0, 0.1], route="coder", task="t", minutes=1),
+        turn(11, 7, "s", 2, " hi ", [1.0, 0.1], route="FINISH", answer="done", minutes=2),
+        turn(12, 8, "s", 2, "orphan", None, route="QUESTION", question="which?", minutes=3)], TURN_SCHEMA) \
+        .write.parquet(str(folder / "agent_turns.parquet"))
+    rows = {r.question_id: r for r in memory_jobs.chat_turn_memory(spark, str(folder)).collect()}
+    assert rows[7].agent_response == "done" and rows[7].semantic_block == "stored hi"
+    assert rows[7].episodic_trace == "None"
+    assert rows[8].semantic_block is None and rows[8].agent_response == "which?"

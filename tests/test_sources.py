@@ -9,7 +9,7 @@ from quarry.session import new_run_dir
 from quarry.sources import files
 
 
-def test_whole_json_files_round_trip(spark, tmp_path_factory):
+def test_whole_json_files_round_trip(spark):
     folder = new_run_dir(spark, "test_json_files")
     import os
     os.makedirs(folder)
