@@ -66,11 +66,24 @@ def stream_dedup_insert(spark: SparkSession, tables_dir: str, run: str | None =
 
 
 def session_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                   lateness: str = "4 days", max_files_per_trigger: int = 1) -> DataFrame:
+                   lateness: str = "4 days", max_files_per_trigger: int = 1,
+                   state_partitions: int | None = None) -> DataFrame:
     """Sessionize activity files arriving in ``source_dir``; closed sessions
-    are appended to ``output``. Returns everything emitted so far."""
+    are appended to ``output``. Returns everything emitted so far.
+
+    ``state_partitions`` sets how many partitions hold the stream's state; it
+    is fixed when the query first starts and kept in its checkpoint, so it
+    should follow the expected number of active users, not the batch size.
+    The session's own setting is restored once the query has started.
+    """
     schema = spark.read.parquet(source_dir).schema
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
               .parquet(source_dir))
-    topics.run_to_sink(sessions.closed_sessions(events, lateness), output, checkpoint)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        topics.run_to_sink(sessions.closed_sessions(events, lateness), output, checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return spark.read.parquet(output)
