@@ -152,16 +152,33 @@ def dedup_candidates(turns: DataFrame) -> DataFrame:
                         F.col("f.timestamp").alias("timestamp"))
 
 
-def dedup_insert(turns: DataFrame, store: DataFrame) -> DataFrame:
-    """Rows to add to the store: questions whose session, user and trimmed text
-    are not stored yet (stored text compared as stored), first occurrence only.
+KEYS = ["session_id", "user_id", "message"]
+
+# Largest number of new keys sent to every executor when looking them up in
+# the store; above it the store is joined by a shuffle instead.
+BROADCAST_KEYS = 1_000_000
+
+
+def unseen(candidates: DataFrame, store: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Candidates whose (session, user, message) key is not in the store.
 
-    The check is an anti join on the full key, so a session holding many
-    messages still spreads over many tasks.
+    The store grows without bound while a batch of candidates is usually
+    small: when the batch has at most ``broadcast_limit`` keys they are
+    broadcast and the store is only scanned (a semi join keeps the stored
+    keys that matter), then the batch is checked against that short list.
+    Larger batches use an ordinary anti join on the full key, which spreads a
+    session holding many messages over many tasks.
     """
-    cand = dedup_candidates(turns)
-    stored = store.select("session_id", "user_id", "message")
-    fresh = cand.join(stored, ["session_id", "user_id", "message"], "left_anti")
+    known = store.select(*KEYS)
+    if candidates.count() <= broadcast_limit:
+        known = known.join(F.broadcast(candidates.select(*KEYS)), KEYS, "left_semi")
+    return candidates.join(known, KEYS, "left_anti")
+
+
+def dedup_insert(turns: DataFrame, store: DataFrame) -> DataFrame:
+    """Rows to add to the store: questions whose session, user and trimmed text
+    are not stored yet (stored text compared as stored), first occurrence only."""
+    fresh = unseen(dedup_candidates(turns), store)
     return fresh.select(new_ids(fresh, store).alias("id"), *STORE_COLUMNS[1:])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_unicode
-from quarry.operators.memory import ANONYMOUS
+from quarry.operators.memory import ANONYMOUS, KEYS, unseen
 
 INSERTED_COLUMNS = ["id", "session_id", "user_id", "message", "embedding", "timestamp"]
 
@@ -51,29 +51,12 @@ def parse_messages(records: DataFrame) -> DataFrame:
         strip_unicode(message).alias("message"))
 
 
-KEYS = ["session_id", "user_id", "message"]
-
-# Largest number of batch keys sent to every executor when looking them up in
-# the store; above it the store is joined by a shuffle instead.
-BROADCAST_KEYS = 1_000_000
-
-
-def new_messages(parsed: DataFrame, stored: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
-    """First record per key among valid records, minus keys already stored.
-
-    The store grows without bound while a micro-batch is small, so when the
-    batch has at most ``broadcast_limit`` keys they are broadcast and the
-    store is only scanned (a semi join picks the stored keys that matter);
-    the batch is then checked against that short list. Larger batches use
-    an ordinary anti join.
-    """
-    ok = parsed.where("valid")
-    first = (ok.groupBy(*KEYS)
+def new_messages(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """First record per key among valid records, minus keys already stored
+    (looked up as in ``quarry.operators.memory.unseen``)."""
+    first = (parsed.where("valid").groupBy(*KEYS)
              .agg(F.min_by("timestamp", F.struct("timestamp", "partition", "offset")).alias("timestamp")))
-    known = stored.select(*KEYS)
-    if first.count() <= broadcast_limit:
-        known = known.join(F.broadcast(first.select(*KEYS)), KEYS, "left_semi")
-    return first.join(known, KEYS, "left_anti")
+    return unseen(first, stored)
 
 
 def batch_writer(store: str, quarantine: str):
