@@ -1,7 +1,6 @@
 import json
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.operators import audio, jsonprofile
 from quarry.operators import memory as mem

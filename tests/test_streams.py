@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from quarry.session import new_run_dir
 from quarry.streaming import memory_sink, sessions, topics
 
