@@ -98,3 +98,26 @@ def test_key_coverage(spark, sf_small):
 def test_match_columns_skip_type_changes(spark, sf_small):
     names = [r.column_name for r in rj.recon_match_columns(spark, sf_small).collect()]
     assert "txn_cnt" not in names and "open_dt" not in names and names[0] == "cust_ref_id"
+
+
+def test_report_job_writes_stats_then_report(spark, sf_tiny):
+    from quarry.session import new_run_dir
+    run = new_run_dir(spark, "test_recon_tables")
+    report = rj.recon_report(spark, sf_tiny, f"{run}/stats", f"{run}/report")
+    stats = spark.read.parquet(f"{run}/stats")
+    assert stats.count() == report.count() > 0
+    assert "count_alert" not in stats.columns and "count_alert" in report.columns
+
+
+def test_outside_paths_are_never_replaced(spark):
+    import os
+    import tempfile
+
+    from quarry.sources.sinks import replace_table
+    outside = tempfile.mkdtemp(prefix="quarry-outside-")
+    keep = os.path.join(outside, "keep.txt")
+    with open(keep, "w") as fh:
+        fh.write("not ours")
+    with pytest.raises(Exception):
+        replace_table(spark.range(3), outside)
+    assert open(keep).read() == "not ours"
