@@ -158,3 +158,15 @@ def test_chat_batch_joins_exchange_with_context(spark):
     assert rows[7].agent_response == "done" and rows[7].semantic_block == "stored hi"
     assert rows[7].episodic_trace == "None"
     assert rows[8].semantic_block is None and rows[8].agent_response == "which?"
+
+
+def test_list_search_recall_against_exact(spark, sf_small):
+    from quarry.plans import memory_jobs
+    got = {(r.turn_id, r.memory_id): r.similarity for r in memory_jobs.memory_ivf_search(spark, sf_small).collect()}
+    q = memory_jobs.questions(spark, sf_small).where(F.col("question_embedding").isNotNull())
+    s = memory_jobs.store(spark, sf_small).where(F.col("embedding").isNotNull())
+    exact = mem.recall_candidates(q, s, 5, "cosine").where(F.col("distance").isNotNull()).collect()
+    want = {(r.turn_id, r.memory_id): 1 - r.distance for r in exact}
+    hits = [k for k in want if k in got]
+    assert len(hits) >= 0.9 * len(want)
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in hits)
