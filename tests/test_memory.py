@@ -170,3 +170,15 @@ def test_list_search_recall_against_exact(spark, sf_small):
     hits = [k for k in want if k in got]
     assert len(hits) >= 0.9 * len(want)
     assert all(abs(got[k] - want[k]) < 1e-6 for k in hits)
+
+
+def test_vector_text_round_trips_on_the_store(spark, sf_small):
+    from quarry.plans import memory_jobs
+    texts = {r.id: (r.vector_text, r.dims) for r in memory_jobs.memory_vector_text(spark, sf_small).collect()}
+    for r in memory_jobs.store(spark, sf_small).select("id", "embedding").collect():
+        text, dims = texts[r.id]
+        if r.embedding is None:
+            assert text is None and dims is None
+            continue
+        back = np.array([float(x) for x in text[1:-1].split(",")], dtype=np.float32)
+        assert dims == len(r.embedding) and np.array_equal(back, np.array(r.embedding, dtype=np.float32))
