@@ -182,3 +182,21 @@ def test_vector_text_round_trips_on_the_store(spark, sf_small):
             continue
         back = np.array([float(x) for x in text[1:-1].split(",")], dtype=np.float32)
         assert dims == len(r.embedding) and np.array_equal(back, np.array(r.embedding, dtype=np.float32))
+
+
+def test_vector_lists_laws_on_the_store(spark, sf_small):
+    from quarry.plans import memory_jobs
+    rows = memory_jobs.memory_vector_clusters(spark, sf_small).collect()
+    units = {r.memory_id: np.array(r.unit) for r in ivf.unit_vectors(memory_jobs.store(spark, sf_small)).collect()}
+    assert {r.memory_id for r in rows} == set(units)
+    centroids = {r.list_id: np.array(r.centroid) for r in rows}
+    matrix = np.stack([centroids[i] for i in sorted(centroids)])
+    assert sorted(centroids) == list(range(len(centroids))) and len(centroids) <= 100
+    members = {}
+    for r in rows:
+        sims = matrix @ units[r.memory_id]
+        assert sims.max() - sims[r.list_id] <= 1e-6 and abs(sims[r.list_id] - r.cosine) < 1e-9
+        members.setdefault(r.list_id, []).append(units[r.memory_id])
+    for lid, vs in members.items():
+        mean = np.sum(vs, axis=0)
+        assert np.allclose(mean / np.linalg.norm(mean), centroids[lid], atol=1e-4)
