@@ -88,3 +88,31 @@ def test_props_structure_matches_brute_force(spark):
             assert (r.events, r.unparsed, r.types) == (*want[(r.event_type, None)], [])
         else:
             assert (r.events, set(r.types), r.unparsed) == (*want[(r.event_type, r.path)], None)
+
+
+def test_paths_and_issues_match_a_local_walk(spark, sf_small):
+    import json as _json
+
+    import pyarrow.parquet as pq
+
+    from quarry.plans import json_jobs
+    table = pq.read_table(f"{sf_small}/json_docs.parquet", columns=["doc_id", "body"]).to_pylist()
+    want = {}
+    for row in table:
+        try:
+            doc = _json.loads(row["body"], parse_constant=jp._reject_constant)
+        except (ValueError, TypeError):
+            continue
+        for p, t in jp.leaf_types(doc).items():
+            want[(row["doc_id"], p)] = t
+    got = {(r.doc_id, r.path): r.type for r in json_jobs.json_path_types(spark, sf_small).collect()}
+    assert got == want
+    docs = {d for d, _ in want}
+    per_path = {}
+    for (d, p), t in want.items():
+        per_path.setdefault(p, (set(), set()))
+        per_path[p][0].add(d)
+        per_path[p][1].add(t)
+    expected = {p: (len(ds), sorted(ts)) for p, (ds, ts) in per_path.items() if len(ds) < len(docs) or len(ts) > 1}
+    issues = {r.path: (r.docs, r.types) for r in json_jobs.json_structural_issues(spark, sf_small).collect()}
+    assert issues == expected
