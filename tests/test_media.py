@@ -102,3 +102,19 @@ def test_transcribe_keeps_failures_visible(spark):
     rows = audio.transcribe(df, recogniser).orderBy("start_s").collect()
     assert [r.error is None for r in rows] == [True, True, False]
     assert [(r.seq, r.text) for r in audio.cues(audio.transcribe(df, recogniser)).collect()] == [(0, "hello")]
+
+
+def test_srt_files_hold_each_document(spark):
+    import glob
+
+    from quarry.plans import media_jobs
+    from quarry.session import new_run_dir
+    cues = spark.createDataFrame([(1, 0, 0.0, 5.0, "hi"), (1, 1, 5.0, 9.0, None), (2, 0, 3661.5, 3662.0, "x")],
+                                 CUE_SCHEMA)
+    folder = new_run_dir(spark, "test_srt_files")
+    docs = {r.clip_id: r.srt for r in media_jobs.write_subtitles(subtitles.split_cues(cues), folder).collect()}
+    for clip_id, srt in docs.items():
+        files = glob.glob(f"{folder}/srt/clip_id={clip_id}/part-*")
+        assert len(files) == 1 and open(files[0], encoding="utf-8").read() == srt
+        assert glob.glob(f"{folder}/cues_json/clip_id={clip_id}/part-*")
+    assert docs[1] == "1\n00:00:00,000 --> 00:00:05,000\nhi\n\n2\n00:00:05,000 --> 00:00:09,000\nNone\n\n"
