@@ -118,3 +118,20 @@ def test_srt_files_hold_each_document(spark):
         assert len(files) == 1 and open(files[0], encoding="utf-8").read() == srt
         assert glob.glob(f"{folder}/cues_json/clip_id={clip_id}/part-*")
     assert docs[1] == "1\n00:00:00,000 --> 00:00:05,000\nhi\n\n2\n00:00:05,000 --> 00:00:09,000\nNone\n\n"
+
+
+def test_exported_wav_files_read_back(spark, sf_tiny):
+    import os
+
+    from quarry.plans import media_jobs
+    from quarry.session import new_run_dir
+    from quarry.sources.files import read_wav_files
+    folder = new_run_dir(spark, "test_wav_export")
+    written = media_jobs.audio_export_wav(spark, sf_tiny, folder=f"{folder}/wav").collect()
+    enhanced = {r.clip_id: (r.rate, r.samples) for r in media_jobs.audio_enhance(spark, sf_tiny).collect()
+                if r.samples is not None}
+    assert {r.clip_id for r in written} == set(enhanced)
+    back = {os.path.basename(r.file_name): r for r in read_wav_files(spark, f"{folder}/wav").collect()}
+    for cid, (rate, samples) in enhanced.items():
+        r = back[f"clip_{cid}.wav"]
+        assert r.rate == rate and np.allclose(np.array(r.samples), np.array(samples), atol=1 / 16384)
