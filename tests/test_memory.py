@@ -200,3 +200,14 @@ def test_vector_lists_laws_on_the_store(spark, sf_small):
     for lid, vs in members.items():
         mean = np.sum(vs, axis=0)
         assert np.allclose(mean / np.linalg.norm(mean), centroids[lid], atol=1e-4)
+
+
+def test_dedup_insert_rerun_adds_nothing_on_the_tables(spark, sf_small):
+    from quarry.plans import memory_jobs
+    store = memory_jobs.store(spark, sf_small)
+    turns = memory_jobs.turns(spark, sf_small)
+    inserted = spark.createDataFrame(mem.dedup_insert(turns, store).collect(), store.schema)
+    assert inserted.count() > 0
+    ids = [r.id for r in inserted.select("id").collect()]
+    assert len(set(ids)) == len(ids) and min(ids) > store.agg(F.max("id")).first()[0]
+    assert mem.dedup_insert(turns, store.unionByName(inserted)).count() == 0
