@@ -8,11 +8,11 @@ them back cuts long lineages.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
-import zipfile
-from pathlib import Path
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -93,27 +93,11 @@ def path_write_mode(path: str) -> str:
     return "overwrite" if made_in_this_run(path) else "errorifexists"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+    """Send this package's functions to the Python workers with the tasks.
 
-    Jobs that run Python on executors (``mapInPandas`` and pandas UDFs) need
-    the package there. The package is zipped once per application into the
-    shared checkpoint folder and added like ``--py-files``; a deployment that
-    already installs the package on every node loses nothing by this.
+    Jobs that run Python on executors (``mapInPandas``, pandas UDFs) need the
+    package's code there. It travels inside the serialized functions, so no
+    archive is written anywhere and any kind of checkpoint storage will do.
     """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = Path(__file__).resolve().parent
-    target = f"{checkpoint_root(spark)}/quarry/pyfiles/{app}"
-    Path(target).mkdir(parents=True, exist_ok=True)
-    archive = Path(target) / "quarry.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in package_dir.rglob("*"):
-            if path.is_file() and "__pycache__" not in path.parts:
-                zf.write(path, Path("quarry") / path.relative_to(package_dir))
-    spark.sparkContext.addPyFile(str(archive))
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
