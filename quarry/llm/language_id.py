@@ -53,7 +53,8 @@ def fit_text_model(docs: DataFrame, max_documents: int = 4000,
                    text_column: str = "text", language_column: str = "lang") -> TextModel:
     """Fit on about ``max_documents`` rows that have a text and a language."""
     rows = docs.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
-    sample = sample_rows(rows.select(text_column, language_column), F.col(text_column), max_documents)
+    sample = (sample_rows(rows.select(text_column, language_column), F.col(text_column), max_documents)
+              .orderBy(language_column, F.xxhash64(text_column)).toArrow())
     names = sample.column(1).to_pylist()
     languages = sorted(set(names))
     counts = np.full((len(languages), 1 << TABLE_BITS), 0.05)

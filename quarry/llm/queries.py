@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from quarry.llm.bpe import decode_tokens, encode_texts
 from quarry.llm.contamination import contaminated
 from quarry.llm.language_id import fit_text_model, identify_languages
+from quarry.llm.language_model import cross_entropy_difference
 from quarry.llm.ngram_join import ngram_join
 from quarry.llm.passages import repeated_passages
+from quarry.llm.quality import fit_quality, score_quality
+from quarry.llm.search import search
+from quarry.llm.toxicity import fit_from_labels, score_toxicity
+from quarry.llm.url_rules import BLOCKED_WORDS, judge_urls, site_rule, word_rule
 from quarry.sources.tables import read_table
 
 
@@ -60,3 +65,35 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         none.alias("suffix"), none.alias("declared")))
     return identify_languages(rows, model, F.col("text"), ["doc_id", "page_id"], F.col("host"), F.col("suffix"),
                               F.col("declared"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_toxicity(docs, fit_from_labels(docs, read_table(spark, tables_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by the crawl's site rules and by words in host names."""
+    rules = [site_rule("allow", "org"), site_rule("block", "example.org", "/es/"),
+             site_rule("block", "example.org", "/en/1"), site_rule("allow", "com", "/fr/"),
+             site_rule("block", "com", "/de/"), *[word_rule("block", w) for w in BLOCKED_WORDS]]
+    return judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the good, harmless ones more than the corpus."""
+    wanted = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return cross_entropy_difference(read_table(spark, tables_dir, "documents"), wanted)
+
+
+def document_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every fiftieth document among all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    return search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))

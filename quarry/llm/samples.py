@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_rows(rows: DataFrame, key: Column, size: int) -> pa.Table:
+def sample_rows(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """About ``size`` rows, or all where there are fewer, picked by a hash of
-    ``key`` and sorted by it, so that a rerun gives the same rows."""
-    total = rows.count()
+    ``key``, so that a rerun gives the same rows."""
     slot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30))
-    return (rows.where(slot < int((1 << 30) * min(1.0, size / max(total, 1))))
-            .orderBy(slot, key).toArrow())
+    return rows.where(slot < int((1 << 30) * min(1.0, size / max(rows.count(), 1))))
+
+
+def held_out(key: Column) -> Column:
+    """The fifth of all rows, by checksum of the id, that no classifier learns from."""
+    return F.crc32(key.cast("string").cast("binary")) % 5 == 0
