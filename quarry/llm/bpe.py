@@ -27,6 +27,8 @@ WINDOW = 64
 #: Bytes beside a cut or a window's edge whose split may differ from the whole text's.
 MARGIN = 16
 THREADS = 4
+#: Rows turned into Python objects at a time.
+ROWS = 256
 
 
 def read_definition(path: str) -> dict:
@@ -117,9 +119,15 @@ def _character_start(data: bytes, at: int) -> int:
     return at
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS):
+            yield batch.slice(row, ROWS)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], definition, place: int) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition.value)
-    for batch in batches:
+    for batch in _pieces(batches):
         ids = [encoder.encode(text or "") for text in batch.column(place).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
@@ -128,7 +136,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition, place: int) -> Itera
 
 def _decoded(batches: Iterator[pa.RecordBatch], definition, place: int) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(definition.value)
-    for batch in batches:
+    for batch in _pieces(batches):
         texts = [None if ids is None else encoder.decode(np.frombuffer(ids, dtype="<u4"))
                  for ids in batch.column(place).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
