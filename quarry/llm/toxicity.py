@@ -53,18 +53,18 @@ class Letters:
         group = np.cumsum(~goes_on) - 1
         self.owner = owner[~goes_on]
         self.n_texts = len(offsets) - 1
-        self.word = np.repeat(group, n)
-        code = np.where(data < 128, data | 32, data)[is_letter].astype(np.uint64)
+        self.word = np.repeat(group.astype(np.int32), n)
+        code = np.where(data < 128, data | 32, data)[is_letter].astype(np.uint16)
         edge = np.ones(len(code) + 1, dtype=bool)
         edge[1:-1] = self.word[1:] != self.word[:-1]
-        self.code = code + np.uint64(256) * edge[:-1] + np.uint64(512) * edge[1:]
+        self.code = code + np.uint16(256) * edge[:-1] + np.uint16(512) * edge[1:]
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Word number and table entry of each subsequence, with its weight."""
         for places, weight in SUBSEQUENCES:
             n = max(0, len(self.code) - places[2])
             at = np.flatnonzero(self.word[:n] == self.word[places[2]:])
-            a, b, c = (self.code[at + p] for p in places)
+            a, b, c = (self.code[at + p].astype(np.uint64) for p in places)
             entry = mix((a << np.uint64(20)) | (b << np.uint64(10)) | c) >> np.uint64(64 - TABLE_BITS)
             yield self.word[at], entry.astype(np.int64), weight
 
@@ -141,7 +141,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, landmarks: int = 256, round
     calibration on the odd ones. Without rows of both labels every text gets
     about the share of toxic rows."""
     rolling = Rolling()
-    slices = [(row, Letters(data, offsets, rolling)) for row, data, offsets in text_slices(texts)]
+    slices = [(row, Letters(data, offsets, rolling)) for row, data, offsets in text_slices(texts, 1 << 19)]
     toxic = toxic.astype(bool)
     table, offset = np.zeros(1 << TABLE_BITS), 0.0
     machine = np.arange(len(toxic)) % 2 == 0
@@ -162,8 +162,7 @@ def _alternate(slices: list, toxic: np.ndarray, machine: np.ndarray, landmarks:
     word_id, text_id, entries = [], [], []
     for row, letters in slices:
         key = np.zeros(len(letters.owner), dtype=np.uint64)
-        parts = list(letters.features())
-        for word, entry, weight in parts:
+        for word, entry, weight in letters.features():
             np.add.at(key, word, mix(entry.astype(np.uint64) + np.uint64(int(1000 * weight) << 20)))
         word_id.append(key)
         text_id.append(letters.owner + row)
@@ -205,9 +204,13 @@ def _alternate(slices: list, toxic: np.ndarray, machine: np.ndarray, landmarks:
     spread = np.argsort(mix(keys.copy()))[:landmarks // 2]
     marks = np.unique(np.concatenate([np.argsort(-score, kind="stable")[:landmarks // 2], spread]))
     r, e, v = vectors(marks)
-    basis = np.zeros((len(marks), 1 << TABLE_BITS), dtype=np.float32)
-    np.add.at(basis, (r, e), v.astype(np.float32))
-    values, directions = np.linalg.eigh((basis @ basis.T).astype(np.float64))
+    # Only subsequences of landmarks matter; all others share the last, empty column.
+    used_entries = np.unique(e)
+    column = np.full(1 << TABLE_BITS, len(used_entries))
+    column[used_entries] = np.arange(len(used_entries))
+    basis = np.zeros((len(marks), len(used_entries) + 1))
+    np.add.at(basis, (r, column[e]), v)
+    values, directions = np.linalg.eigh(basis @ basis.T)
     sound = values > 1e-3
     root = directions[:, sound] / np.sqrt(values[sound])
 
@@ -220,9 +223,9 @@ def _alternate(slices: list, toxic: np.ndarray, machine: np.ndarray, landmarks:
         r, e, v = vectors(chosen)
         kernel = np.zeros((len(chosen), len(marks)))
         for k in range(len(marks)):
-            kernel[:, k] = np.bincount(r, basis[k, e] * v, len(chosen))
+            kernel[:, k] = np.bincount(r, basis[k, column[e]] * v, len(chosen))
         fitted = _fit_machine((kernel @ root)[where], toxic[text[top]])
-        table = (root @ fitted[1:]) @ basis
+        table = ((root @ fitted[1:]) @ basis)[column]
         offset = fitted[0]
         scores = np.concatenate([letters.scores(table) for _, letters in slices]) + offset
         score = scores[first]
