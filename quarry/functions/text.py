@@ -33,3 +33,20 @@ def text_to_double(col: Column) -> Column:
     """
     stripped = strip_unicode(col)
     return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
+
+
+def well_formed(value):
+    """``value`` with unpaired surrogates in its texts replaced by U+FFFD; JSON
+    escapes can produce them, and they cannot be stored as UTF-8. Goes through
+    lists, tuples and dictionaries."""
+    if isinstance(value, str):
+        try:
+            value.encode()
+            return value
+        except UnicodeEncodeError:
+            return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    if isinstance(value, dict):
+        return {well_formed(k): well_formed(v) for k, v in value.items()}
+    if isinstance(value, (list, tuple)):
+        return type(value)(well_formed(v) for v in value)
+    return value

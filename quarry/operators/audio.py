@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -235,20 +236,20 @@ def encode_wav(clips: DataFrame) -> DataFrame:
 def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
     """Write each clip's WAV bytes to ``folder/clip_<id>.wav`` from the executors.
 
-    ``folder`` must be a path every executor can write (a shared mount).
+    ``folder`` must be a path or storage address every executor can write.
     Rewriting a file with the same bytes on a task retry is harmless.
     Returns ``clip_id, path, n_bytes``.
     """
     ship_package(encoded.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
-        os.makedirs(folder, exist_ok=True)
+        store, base = FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), folder)
+        store.create_dir(base, recursive=True)
         for pdf in batches:
             paths, sizes = [], []
             for cid, data in zip(pdf["clip_id"], pdf["wav"]):
                 path = f"{folder}/clip_{cid}.wav"
-                with open(path, "wb") as fh:
+                with store.open_output_stream(f"{base}/clip_{cid}.wav") as fh:
                     fh.write(data)
                 paths.append(path)
                 sizes.append(len(data))

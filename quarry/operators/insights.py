@@ -65,9 +65,12 @@ def profile(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         num = f.name in numeric
+        # Whole and decimal numbers also keep their exact text: large neighbours
+        # are one and the same double.
+        inexact = isinstance(f.dataType, T.FractionalType) and not isinstance(f.dataType, T.DecimalType)
         pairs.append(F.struct(
             F.lit(f.name).alias("column_name"),
-            (F.lit(None).cast("string") if num else c.cast("string")).alias("txt"),
+            (F.lit(None).cast("string") if num and inexact else c.cast("string")).alias("txt"),
             (c.cast("double") if num else F.lit(None).cast("double")).alias("num"),
             c.isNull().alias("is_null")))
     # Several aggregates read the per-value counts; storing them once (in the
@@ -159,7 +162,7 @@ def nearest_rank_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]]
     return found.groupBy("column_name").pivot("_q", list(wanted)).agg(F.first("v"))
 
 
-def profile_approx(df: DataFrame, relative_sd: float = 0.02, accuracy: int = 1000) -> DataFrame:
+def profile_approx(df: DataFrame, relative_sd: float = 0.01, accuracy: int = 1000) -> DataFrame:
     """The profile of ``profile`` in one pass, with approximate distinct counts
     (HyperLogLog++) and quartiles (Greenwald-Khanna sketches).
 
@@ -216,7 +219,7 @@ def association(df: DataFrame, a: str, b: str) -> DataFrame:
     n = F.sum("n_ab").over(Window.partitionBy())
     return g.select(a, b, "n_ab",
                     (F.col("n_ab") / n_a).alias("row_share"),
-                    (F.col("n_ab") * n / (n_a * n_b)).cast("double").alias("lift"))
+                    (F.col("n_ab").cast("double") * n / (n_a.cast("double") * n_b)).alias("lift"))
 
 
 def top_insights(df: DataFrame, dims: list[str], measure: str, k: int = 10) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import well_formed
 from quarry.session import ship_package
 
 ARRAY_VISIT = 3
@@ -97,7 +98,7 @@ def walk_document(text: str | None) -> tuple:
 
 def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = [walk_document(b) for b in pdf["body"]]
+        rows = [well_formed(walk_document(b)) for b in pdf["body"]]
         out = pd.DataFrame(rows, columns=WALK_SCHEMA.names[1:])
         out.insert(0, "doc_id", pdf["doc_id"].values)
         out["records"] = out["records"].astype("Int64")

@@ -154,24 +154,15 @@ def dedup_candidates(turns: DataFrame) -> DataFrame:
 
 KEYS = ["session_id", "user_id", "message"]
 
-# Largest number of new keys sent to every executor when looking them up in
-# the store; above it the store is joined by a shuffle instead.
-BROADCAST_KEYS = 1_000_000
 
-
-def unseen(candidates: DataFrame, store: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+def unseen(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """Candidates whose (session, user, message) key is not in the store.
 
-    The store grows without bound while a batch of candidates is usually
-    small: when the batch has at most ``broadcast_limit`` keys they are
-    broadcast and the store is only scanned (a semi join keeps the stored
-    keys that matter), then the batch is checked against that short list.
-    Larger batches use an ordinary anti join on the full key, which spreads a
-    session holding many messages over many tasks.
+    The store grows without bound while a batch is usually small, so the store
+    is first cut down to the batch's keys; Spark sends these to every executor
+    where their size in bytes allows it and shuffles otherwise.
     """
-    known = store.select(*KEYS)
-    if candidates.count() <= broadcast_limit:
-        known = known.join(F.broadcast(candidates.select(*KEYS)), KEYS, "left_semi")
+    known = store.select(*KEYS).join(candidates.select(*KEYS), KEYS, "left_semi")
     return candidates.join(known, KEYS, "left_anti")
 
 

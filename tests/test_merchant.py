@@ -37,7 +37,7 @@ def test_profile_latest_completed(spark):
     ("<p>Only 60 % off today</p>", "steep_discount", False),
     ("<li>Runner: was $1,000, now $299</li>", "steep_discount", True),
     ("<li>Runner: was $100, now $31</li>", "steep_discount", False),
-    ("<li>Racer - Only $149! (Original Price: $1,199)</li>", "steep_discount", True),
+    ("<td>Two-person tent, only $52 this week; original price: $640</td>", "steep_discount", True),
     ("<b>HURRY</b>, offer ends soon", "urgency", True),
     ("We accept Bitcoin &amp; USDT", "crypto_payment", True),
     ("We never accept bitcoin.", "crypto_payment", False),
