@@ -4,6 +4,15 @@ A target model (texts of the kind wanted) and a background model (all texts)
 count words and word pairs over one vocabulary with the same smoothing. Each
 word of a document has a loss under both; the mean difference says how much
 more the document resembles the target than the corpus does.
+
+A text is read as a ring: a boundary stands before its first and after its last
+word, so every word is predicted once and predicts once. With ``c`` for counts
+and ``S`` for the smoothing, ``word`` after ``before`` has the likelihood
+``(c(before, word) + S * share(word)) / (c(before) + S)``. The loss of a text is
+then a sum of one term for each word and one for each pair, so the models are a
+table of terms that can grow with the corpus. Texts look up the most frequent
+terms in a broadcast head of bounded size and all others by a join; where the
+head ends does not change the result.
 """
 
 from __future__ import annotations
@@ -15,153 +24,154 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.hashing import Rolling, Words, text_slices
+from quarry.llm.hashing import Rolling, Words, mix, text_slices
 from quarry.session import ship_package, stored
 
-SHIFT = 20
-#: Numbers of words outside the vocabulary, of text starts, and of "any word before".
-OTHER, START, ANY = 0, (1 << SHIFT) - 2, (1 << SHIFT) - 1
 SMOOTHING = 20.0
-
-
-def _summed(keys: np.ndarray, *sums: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys with their added-up values."""
-    found, place = np.unique(keys, return_inverse=True)
-    return found, *(np.bincount(place, s, len(found)).astype(np.int64) for s in sums)
-
-
-def _merged(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
-    """The summed keys of all slices of a batch as one set of rows."""
-    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.zeros(0, np.int64)] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in _summed(*columns)], names)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+BOUNDARY = 0x5DEECE66D
+_AFTER = np.uint64(0xD6E8FEB86659FD93)
+COUNTS = "key long, word long, n long, target long"
+
+
+def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with a boundary for each text that has any, the pair that each
+    ends, and how many belong to each text."""
+    n = np.diff(words.bounds)
+    sizes = n + (n > 0)
+    ends = np.cumsum(sizes)
+    first, last = (ends - sizes)[n > 0], ends[n > 0] - 1
+    tokens = np.full(sizes.sum(), BOUNDARY, dtype=np.uint64)
+    inside = np.ones(len(tokens), dtype=bool)
+    inside[first] = False
+    tokens[inside] = words.hashes
+    before = np.roll(tokens, 1)
+    before[first] = tokens[last]
+    return tokens.view(np.int64), mix(before * _AFTER + tokens).view(np.int64), sizes
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words and pairs occur in a slice, and in its wanted texts.
+
+    A pair comes with its second word, a word with NULL."""
     rolling = Rolling()
     for batch in batches:
-        parts = []
-        for _, data, offsets in text_slices(batch.column(0)):
-            hashes = Words(data, offsets, rolling).hashes.view(np.int64)
-            parts.append(_summed(hashes, np.ones(len(hashes))))
-        yield _merged(parts, ["word", "n"])
-
-
-def _numbered(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number in the vocabulary (from 1), and that of the word before."""
-    hashes = words.hashes.view(np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-    number = np.where(vocabulary[at] == hashes, at + 1, OTHER) if len(vocabulary) else np.zeros(len(hashes), np.int64)
-    before = np.empty_like(number)
-    before[1:] = number[:-1]
-    starts = words.bounds[:-1]
-    before[starts[starts < words.bounds[1:]]] = START
-    return number, before
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    rolling, vocabulary = Rolling(), shared.value
-    for batch in batches:
-        parts = []
-        target = np.asarray(batch.column(1))
+        wanted = np.asarray(batch.column(1))
         for row, data, offsets in text_slices(batch.column(0)):
-            words = Words(data, offsets, rolling)
-            number, before = _numbered(words, vocabulary)
-            wanted = np.repeat(target[row:row + len(offsets) - 1], np.diff(words.bounds)).astype(np.float64)
-            first = before == START
-            keys = np.concatenate([(before << SHIFT) | number, (np.int64(ANY) << SHIFT) | number,
-                                   np.full(first.sum(), (ANY << SHIFT) | START)])
-            parts.append(_summed(keys, np.ones(len(keys)), np.concatenate([wanted, wanted, wanted[first]])))
-        yield _merged(parts, ["pair", "n", "target"])
-
-
-def _frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows with the highest ``n``, at most ``limit``; rows of equal count
-    stay or go together."""
-    least, total = 1, 0
-    for n, rows in sorted(counts.groupBy(F.least("n", F.lit(1 << 14)).alias("n")).count().collect(), reverse=True):
+            tokens, pairs, sizes = _ring(Words(data, offsets, rolling))
+            of_target = np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.float64)
+            for keys, second in ((tokens, None), (pairs, tokens)):
+                found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+                word = pa.nulls(len(found), pa.int64()) if second is None else pa.array(second[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), word, pa.array(np.bincount(place, minlength=len(found))),
+                     pa.array(np.bincount(place, of_target, len(found)).astype(np.int64))],
+                    ["key", "word", "n", "target"])
+
+
+def _least_frequent(terms: DataFrame, limit: int) -> int:
+    """The lowest frequency class whose terms, with all higher ones, number at most ``limit``."""
+    least, total = 1 << 10, 0
+    for level, rows in sorted(terms.groupBy("level").count().collect(), reverse=True):
         total += rows
         if total > limit:
-            least = n + 1
             break
-    return counts.where(F.col("n") >= least)
-
-
-class PairModel:
-    """Log-probabilities of a word after another, with pair counts smoothed
-    towards word counts."""
-
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, n_words: int) -> None:
-        single = pairs >> SHIFT == ANY
-        words = np.zeros(1 << SHIFT)
-        words[pairs[single] & ANY] = counts[single]
-        emitted = words.copy()
-        emitted[START] = 0
-        share = (emitted + 1) / (emitted.sum() + n_words + 1)
-        self.word = np.log(share).astype(np.float32)
-        self.back_off = np.log(SMOOTHING / (words + SMOOTHING)).astype(np.float32)
-        self.pairs = pairs[~single]
-        before, number = self.pairs >> SHIFT, self.pairs & ANY
-        self.pair = np.log((counts[~single] + SMOOTHING * share[number]) / (words[before] + SMOOTHING)).astype(np.float32)
-
-    def losses(self, number: np.ndarray, before: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        return -np.where(known, self.pair[at], self.word[number] + self.back_off[before])
-
-
-def _losses(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    vocabulary, pairs, target, background = shared.value
-    models = [PairModel(pairs, counts, len(vocabulary)) for counts in (target, background)]
-    held = np.append(models[0].pairs, -1)
-    for model in models:
-        model.pair = np.append(model.pair, np.float32(0))
+        least = level
+    return least
+
+
+def _sums(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """For each text its number of words and the sums of the terms in the head,
+    and one row for each word or pair that the head lacks."""
+    head, *terms = shared.value
     rolling = Rolling()
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column(1)):
+        rows = batch.column(0).to_numpy()
+        for row, data, offsets in text_slices(batch.column(2)):
             words = Words(data, offsets, rolling)
-            number, before = _numbered(words, vocabulary)
-            key = (before << SHIFT) | number
-            at = np.searchsorted(held[:-1], key)
-            known = held[at] == key
-            n = np.diff(words.bounds)
-            means = [np.diff(np.concatenate([[0.0], np.cumsum(m.losses(number, before, at, known), dtype=np.float64)])
-                             [words.bounds]) / np.maximum(n, 1) for m in models]
+            tokens, pairs, sizes = _ring(words)
+            n = len(sizes)
+            keys, owner = np.concatenate([tokens, pairs]), np.tile(np.repeat(np.arange(n), sizes), 2)
+            at = np.minimum(np.searchsorted(head, keys), max(len(head) - 1, 0))
+            known = head[at] == keys if len(head) else np.zeros(len(keys), dtype=bool)
+            sums = [np.bincount(owner[known], t[at[known]], n) for t in terms]
+            number = rows[row:row + n]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(n)), pa.array(n), *[pa.array(m, mask=n == 0) for m in means]],
-                ["id", "n_words", "target_loss", "background_loss"])
+                [pa.array(number), batch.column(1).slice(row, n), pa.array(number), pa.array(np.diff(words.bounds)),
+                 *[pa.array(s, pa.float64()) for s in sums]], ["row", "id", "key", "n_words", "target", "background"])
+            rest = int((~known).sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number[owner[~known]]), pa.nulls(rest, batch.column(1).type), pa.array(keys[~known]),
+                 pa.nulls(rest, pa.int64()), *[pa.array(np.zeros(rest))] * 2],
+                ["row", "id", "key", "n_words", "target", "background"])
+
 
+def model_terms(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The terms of both models, and the loss of an unheard word under each.
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_words: int = 60000,
-                             max_pairs: int = 500000) -> DataFrame:
+    Words and pairs that occur once in the whole corpus have no term: they are
+    smoothed like those never seen."""
+    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
+    marked = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left").select(
+        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    counts = stored(marked.mapInArrow(_counts, COUNTS).groupBy("key", "word")
+                    .agg(F.sum("n").alias("n"), F.sum("target").alias("target")).where("n > 1"))
+    words = counts.where("word is null").select(F.col("key").alias("word"), F.col("n").alias("word_n"),
+                                                F.col("target").alias("word_target"))
+    known, *totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("word_target"), F.lit(0)),
+                               F.coalesce(F.sum("word_n"), F.lit(0))).first()
+    size = {name: float(total + known + 1) for name, total in zip(("target", "background"), totals, strict=True)}
+
+    def of_word(n):
+        return F.log1p(F.col(n) / SMOOTHING) - F.log1p(n)
+
+    def of_pair(n, word_n, name):
+        return -F.log1p(F.col(n) * size[name] / (SMOOTHING * (F.col(word_n) + 1)))
+
+    level = F.floor(8 * F.log2("n")).cast("int").alias("level")
+    single = counts.where("word is null").select("key", level, of_word("target").alias("target_term"),
+                                                 of_word("n").alias("background_term"))
+    double = counts.where("word is not null").join(words, "word").select(
+        "key", level, of_pair("target", "word_target", "target").alias("target_term"),
+        of_pair("n", "word_n", "background").alias("background_term"))
+    return stored(single.union(double)), {name: float(np.log(total)) for name, total in size.items()}
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, head_terms: int = 1_000_000) -> DataFrame:
     """Losses of every document under a target and a background model.
 
     ``target_ids`` has one column, the ids of the documents to learn the target
-    from; the background learns from all. Words and pairs are counted over the
-    whole corpus. The models keep the ``max_words`` most frequent words and the
-    ``max_pairs`` most frequent pairs, which bounds what is sent to executors;
-    rarer ones are smoothed.
-
-    Returns ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and
-    ``score``, their difference for each word (lower: more like the target).
-    Texts that are NULL or without words have NULL losses.
+    from; the background learns from all. Both models hold every word and every
+    pair that occurs at least twice in the corpus. ``head_terms`` bounds what is
+    sent to the executors and has no influence on the result.
+
+    Returns one row for each row of ``docs``: ``doc_id``, ``n_words``,
+    ``target_loss``, ``background_loss`` and ``score``, their difference for each
+    word (lower: more like the target). Texts that are NULL or without words
+    have NULL losses. Without target documents the target model is uniform.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    key = target_ids.columns[0]
-    words = docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = np.sort(_frequent(stored(words.where("n > 1")), max_words).select("word").toArrow().column(0).to_numpy())
-    shared = spark.sparkContext.broadcast(vocabulary)
-    wanted = target_ids.select(F.col(key).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
-    marked = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left").select(
-        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    pairs = stored(marked.mapInArrow(lambda batches: _pair_counts(batches, shared), "pair long, n long, target long")
-                   .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-                   .where(f"n > 1 or shiftright(pair, {SHIFT}) = {ANY}"))
-    single = F.shiftright("pair", SHIFT) == ANY
-    kept = pairs.where(single).union(_frequent(pairs.where(~single), max_pairs)).orderBy("pair").toArrow()
-    columns = [c.to_numpy() for c in kept.columns]
-    models = spark.sparkContext.broadcast((vocabulary, columns[0], columns[2], columns[1]))
+    terms, unheard = model_terms(docs, target_ids)
+    least = _least_frequent(terms, head_terms)
+    head = terms.where(F.col("level") >= least).orderBy("key").toArrow()
+    shared = spark.sparkContext.broadcast(
+        tuple(head.column(c).to_numpy() for c in ("key", "target_term", "background_term")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _losses(batches, models),
-        f"id {kind}, n_words long, target_loss double, background_loss double")
-        .select(F.col("id").alias("doc_id"), "n_words", "target_loss", "background_loss",
-                (F.col("target_loss") - F.col("background_loss")).alias("score")))
+    sums = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+            .mapInArrow(lambda batches: _sums(batches, shared),
+                        f"row long, id {kind}, key long, n_words long, target double, background double"))
+    is_text = F.col("n_words").isNotNull()
+    found = sums.join(terms.where(F.col("level") < least).drop("level"), "key", "left").where(
+        is_text | F.col("target_term").isNotNull())
+
+    def total(name):
+        return F.sum(F.when(is_text, F.col(name)).otherwise(F.col(f"{name}_term"))).alias(name)
+
+    def loss(name):
+        return F.when(F.col("n_words") > 0, F.col(name) / (F.col("n_words") + 1) + unheard[name])
+
+    return (found.groupBy("row").agg(F.max("id").alias("doc_id"), F.max("n_words").alias("n_words"),
+                                     total("target"), total("background"))
+            .select("doc_id", "n_words", loss("target").alias("target_loss"),
+                    loss("background").alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))

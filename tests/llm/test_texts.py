@@ -141,32 +141,39 @@ def test_url_rules_equal_a_plain_search(spark):
         assert got[i] == (host, path, rule, verdict)
 
 
-def test_losses_equal_a_plain_count(spark):
-    texts = [(0, "a b a b"), (1, "b a c"), (2, "a a b"), (3, None), (4, "zz a b"), (5, "a b c c")]
-    wanted = spark.createDataFrame([(0,), (5,)], "id long")
-    got = {r.doc_id: r for r in cross_entropy_difference(frame(spark, texts), wanted).collect()}
-    vocabulary = {w for w, n in Counter(w for _, t in texts for w in (t or "").split()).items() if n > 1}
-
-    def chain(text):
-        words = [w if w in vocabulary else "?" for w in text.split()]
-        return list(zip(["^", *words], words))
-
-    every = Counter(p for _, t in texts if t for p in chain(t))
-    kept = {p for p, n in every.items() if n > 1}
-    for ids, column in ((range(6), "background_loss"), ((0, 5), "target_loss")):
-        pairs = Counter(p for i in ids if texts[i][1] for p in chain(texts[i][1]))
-        words = Counter()
-        for (_, w), n in pairs.items():
-            words[w] += n
-        before = words + Counter({"^": sum(n for (p, _), n in pairs.items() if p == "^")})
-        total = sum(words.values()) + len(vocabulary) + 1
-        for i, text in texts:
-            if text is None:
-                assert got[i][column] is None and got[i].n_words == 0
-                continue
-            losses = [-math.log((20 * (words[w] + 1) / total + (pairs[p, w] if (p, w) in kept else 0)) / (before[p] + 20))
-                      for p, w in chain(text)]
-            assert got[i][column] == pytest.approx(np.mean(losses), rel=1e-4)
+@pytest.mark.parametrize("head_terms", [0, 8, 1000])
+def test_losses_equal_a_plain_count(spark, head_terms):
+    texts = [(0, "a b a b"), (1, "b a c"), (2, "a a b"), (3, None), (4, "zz a b"), (5, "a b c c"), (None, "a b"), (2, "c")]
+    wanted = spark.createDataFrame([(0,), (5,), (5,), (77,)], "id long")
+    got = cross_entropy_difference(frame(spark, texts), wanted, head_terms).collect()
+
+    def ring(text):
+        words = (text or "").split()
+        return list(zip(["|", *words], [*words, "|"])) if words else []
+
+    every = [p for _, t in texts for p in ring(t)]
+    pairs, words = ({x: n for x, n in Counter(xs).items() if n > 1} for xs in (every, [w for _, w in every]))
+    expected = []
+    losses = {}
+    for name, ids in (("target", {0, 5}), ("background", {i for i, _ in texts})):
+        seen = [p for i, t in texts if i in ids for p in ring(t)]
+        n_pair, n_word = Counter(p for p in seen if p in pairs), Counter(w for _, w in seen if w in words)
+        total = n_word.total() + len(words) + 1
+        losses[name] = [[-math.log((n_pair[p, w] + 20 * (n_word[w] + 1) / total) / (n_word[p] + 20)) for p, w in ring(t)]
+                        for _, t in texts]
+    for (i, text), *both in zip(texts, losses["target"], losses["background"]):
+        expected.append((i, len((text or "").split()), *[np.mean(x) if x else None for x in both]))
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    assert len(got) == len(expected)
+    for mine, plain in zip(sorted((tuple(r)[:4] for r in got), key=key), sorted(expected, key=key)):
+        assert mine[:2] == plain[:2]
+        assert mine[2:] == (None, None) if plain[2] is None else mine[2:] == pytest.approx(plain[2:])
+
+
+def test_scores_without_rows(spark):
+    wanted = spark.createDataFrame([], "id long")
+    assert cross_entropy_difference(frame(spark, []), wanted).count() == 0
+    assert cross_entropy_difference(frame(spark, [(1, None), (2, "")]), wanted).where("score is null").count() == 2
 
 
 def test_search_equals_scoring_every_document(spark):
