@@ -54,7 +54,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> It
             if len(filled):
                 tokens = np.concatenate([sets[i] for i in filled])
                 starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]])
-                digest[filled] = mix(np.add.reduceat(mix(tokens), starts) + sizes[filled].astype(np.uint64))
+                digest[filled] = _digests(tokens, starts, sizes[filled])
                 for k in range(bands * ROWS_PER_BAND):
                     least = np.minimum.reduceat((tokens ^ flips[k]) * factors[k], starts)
                     keys[:, k // ROWS_PER_BAND] = mix(keys[:, k // ROWS_PER_BAND] ^ least) + np.uint64(k)
@@ -67,14 +67,24 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, bands: int) -> It
                 ["id", "n_shingles", "digest", "bands"])
 
 
+def _digests(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each set of shingles laid end to end in ``tokens``."""
+    return mix(np.add.reduceat(mix(tokens), starts) + sizes.astype(np.uint64))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, for rows whose text is the one that
+    ``digest`` stands for; another text may have the same id."""
     rolling = Rolling()
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(0)):
-            sets = [s.tobytes() for s in shingle_sets(Words(data, offsets, rolling), width)]
+            sets = list(shingle_sets(Words(data, offsets, rolling), width))
+            told = batch.column("digest").slice(row, len(sets)).to_numpy().view(np.uint64)
+            same = pa.array([len(s) > 0 and _digests(s, np.zeros(1, np.int64), np.array([len(s)]))[0] == d
+                             for s, d in zip(sets, told, strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [c.slice(row, len(sets)) for c in batch.columns[1:]] + [pa.array(sets, pa.binary())],
-                batch.schema.names[1:] + ["tokens"])
+                [c.slice(row, len(sets)) for c in batch.columns[1:]] + [pa.array([s.tobytes() for s in sets], pa.binary())],
+                batch.schema.names[1:] + ["tokens"]).filter(same)
 
 
 class InvertedLists:
@@ -127,13 +137,13 @@ class InvertedLists:
 
 def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between the two blocks of a pair (or inside one block), as one
-    row for each set: a linked set standing for its group, and the number of
-    documents it is linked with."""
+    row for each set: a linked set standing for its group (``near``), and the
+    number of documents it is linked with."""
     block = block.drop_duplicates("digest").sort_values("part", kind="stable")
     part = block["part"].to_numpy()
     sets = [np.frombuffer(t, dtype=np.uint64) for t in block["tokens"]]
     weight = block["copies"].to_numpy()
-    ids = block["id"].to_numpy()
+    ids, digests = block["id"].to_numpy(), block["digest"].to_numpy()
     inside = part[0] == part[-1]
     if inside and block["left"].iloc[0] != block["right"].iloc[0]:
         sets = []
@@ -151,7 +161,9 @@ def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
                     joined = np.unique(np.append(near, group[q]))
                     group[np.isin(group, joined)] = joined[0]
     told = links > 0
-    return pd.DataFrame({"id": ids[told], "near": ids[group[told]], "links": links[told]})
+    near = group[told]
+    return pd.DataFrame({"id": ids[told], "digest": digests[told], "near_id": ids[near], "near_digest": digests[near],
+                         "links": links[told]})
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -196,12 +208,15 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80,
               .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
               .withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other")))
     links = stored(parted.groupBy("component", "left", "right").applyInPandas(
-        lambda block: _block_links(block, percent), f"id {kind}, near {kind}, links long"))
-
-    groups = connected_components(links.select("id", "near"))
-    counted = links.groupBy("id").agg(F.sum("links").alias("links"))
-    placed = (classes.select("digest", "id", "copies")
-              .join(groups.withColumnRenamed("node", "id"), "id", "left").join(counted, "id", "left")
+        lambda block: _block_links(block, percent),
+        f"id {kind}, digest long, near_id {kind}, near_digest long, links long"))
+
+    # Texts are told apart by digest, and the id comes first in their order.
+    groups = connected_components(links.select(
+        F.struct("id", "digest").alias("text"), F.struct(F.col("near_id").alias("id"), F.col("near_digest").alias("digest"))
+        .alias("near"))).select(F.col("node.digest").alias("digest"), F.col("component.id").alias("component"))
+    counted = links.groupBy("digest").agg(F.sum("links").alias("links"))
+    placed = (classes.select("digest", "id", "copies").join(groups, "digest", "left").join(counted, "digest", "left")
               .select("digest", F.coalesce("component", "id").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (signed.select("id", "n_shingles", "digest").join(placed, "digest", "left")

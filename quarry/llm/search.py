@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm.hashing import Rolling, Words, text_slices
 from quarry.session import ship_package, stored
@@ -181,7 +182,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         found = hits if found is None else found.union(hits)
     if found is None:
         return empty
-    merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
-    return merged.select("query_id", F.posexplode("hits")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias("doc_id"),
-        (-F.col("col.minus_score")).alias("score"))
+    best = Window.partitionBy("query_id").orderBy("minus_score", "id")
+    return (found.select("query_id", F.inline("hits")).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias("doc_id"), (-F.col("minus_score")).alias("score")))

@@ -77,6 +77,13 @@ def test_blocks_of_a_large_neighbourhood_lose_nothing(spark, monkeypatch):
     assert got == expected(rows, 4, 85)
 
 
+def test_other_texts_with_the_same_id_are_told_apart(spark):
+    texts = [t for _, t in made_up_corpus()]
+    rows = [(i * 7 % 40, t) for i, t in enumerate(texts)] + [(3, texts[5]), (3, texts[5])]
+    got = sorted(tuple(r) for r in ngram_join(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect())
+    assert got == expected(rows, 4, 85)
+
+
 def test_search_puts_long_lists_aside_and_stays_exact():
     rng = np.random.default_rng(3)
     common = np.arange(20, dtype=np.uint64)
