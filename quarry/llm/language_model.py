@@ -11,12 +11,14 @@ and ``S`` for the smoothing, ``word`` after ``before`` has the likelihood
 ``(c(before, word) + S * share(word)) / (c(before) + S)``. The loss of a text is
 then a sum of one term for each word and one for each pair, so the models are a
 table of terms that can grow with the corpus. Texts look up the most frequent
-terms in a broadcast head of bounded size and all others by a join; where the
-head ends does not change the result.
+terms in a broadcast head of bounded size. The others are looked up by bucket:
+each holds a share of the terms and the words and pairs that texts ask of it.
+Where the head ends does not change the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import Rolling, Words, mix, text_slices
-from quarry.session import ship_package, stored
+from quarry.session import new_run_dir, ship_package
 
 SMOOTHING = 20.0
+#: Words and pairs counted in memory before their counts are sent on.
+COUNTED = 4_000_000
+#: Lookups that one task answers at a time.
+BUCKET = 4_000_000
 BOUNDARY = 0x5DEECE66D
 _AFTER = np.uint64(0xD6E8FEB86659FD93)
-COUNTS = "key long, word long, n long, target long"
 
 
 def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,23 +54,35 @@ def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens.view(np.int64), mix(before * _AFTER + tokens).view(np.int64), sizes
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often words and pairs occur in a slice, and in its wanted texts.
+def _summed(parts: list[tuple[np.ndarray, ...]], second: bool) -> pa.RecordBatch:
+    """One row for each key of ``parts`` (keys, second words, counts, counts in
+    wanted texts); a pair comes with its second word, a word with NULL."""
+    keys, words, n, target = (np.concatenate(column) for column in zip(*parts, strict=True))
+    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found), pa.array(words[first]) if second else pa.nulls(len(found), pa.int64()),
+         *[pa.array(np.bincount(place, c, len(found)).astype(np.int64)) for c in (n, target)]],
+        ["key", "word", "n", "target"])
 
-    A pair comes with its second word, a word with NULL."""
-    rolling = Rolling()
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words and pairs occur, in all texts and in the wanted ones."""
+    rolling, words, pairs, held = Rolling(), [], [], 0
     for batch in batches:
         wanted = np.asarray(batch.column(1))
         for row, data, offsets in text_slices(batch.column(0)):
-            tokens, pairs, sizes = _ring(Words(data, offsets, rolling))
-            of_target = np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.float64)
-            for keys, second in ((tokens, None), (pairs, tokens)):
-                found, first, place = np.unique(keys, return_index=True, return_inverse=True)
-                word = pa.nulls(len(found), pa.int64()) if second is None else pa.array(second[first])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), word, pa.array(np.bincount(place, minlength=len(found))),
-                     pa.array(np.bincount(place, of_target, len(found)).astype(np.int64))],
-                    ["key", "word", "n", "target"])
+            tokens, ends, sizes = _ring(Words(data, offsets, rolling))
+            counts = np.ones(len(tokens), np.int32), np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.int32)
+            words.append((tokens, tokens, *counts))
+            pairs.append((ends, tokens, *counts))
+            held += len(tokens)
+            if held > COUNTED:
+                yield _summed(words, False)
+                yield _summed(pairs, True)
+                words, pairs, held = [], [], 0
+    if words:
+        yield _summed(words, False)
+        yield _summed(pairs, True)
 
 
 def _least_frequent(terms: DataFrame, limit: int) -> int:
@@ -79,9 +96,9 @@ def _least_frequent(terms: DataFrame, limit: int) -> int:
     return least
 
 
-def _sums(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """For each text its number of words and the sums of the terms in the head,
-    and one row for each word or pair that the head lacks."""
+def _lookups(batches: Iterator[pa.RecordBatch], shared, buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts the sums of the terms in the head, and the words
+    and pairs that the head lacks, packed by bucket."""
     head, *terms = shared.value
     rolling = Rolling()
     for batch in batches:
@@ -90,19 +107,54 @@ def _sums(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
             words = Words(data, offsets, rolling)
             tokens, pairs, sizes = _ring(words)
             n = len(sizes)
-            keys, owner = np.concatenate([tokens, pairs]), np.tile(np.repeat(np.arange(n), sizes), 2)
+            keys, owner = np.concatenate([tokens, pairs]), np.tile(np.repeat(np.arange(n, dtype=np.int32), sizes), 2)
             at = np.minimum(np.searchsorted(head, keys), max(len(head) - 1, 0))
             known = head[at] == keys if len(head) else np.zeros(len(keys), dtype=bool)
-            sums = [np.bincount(owner[known], t[at[known]], n) for t in terms]
-            number = rows[row:row + n]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(number), batch.column(1).slice(row, n), pa.array(number), pa.array(np.diff(words.bounds)),
-                 *[pa.array(s, pa.float64()) for s in sums]], ["row", "id", "key", "n_words", "target", "background"])
-            rest = int((~known).sum())
+            sums = [pa.array(np.bincount(owner[known], t[at[known]], n), pa.float64()) for t in terms]
+            texts = pa.StructArray.from_arrays([batch.column(1).slice(row, n), pa.array(np.diff(words.bounds)), *sums],
+                                               ["id", "n_words", "target", "background"])
+            keys, owner = keys[~known], owner[~known]
+            bucket = keys % buckets
+            order = np.argsort(bucket, kind="stable")
+            keys, owner = keys[order], owner[order]
+            used, first = np.unique(bucket[order], return_index=True)
+            ends = np.append(first, len(keys))
+            packed = [[b"", *[c[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)]] for c in (keys, owner)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number[owner[~known]]), pa.nulls(rest, batch.column(1).type), pa.array(keys[~known]),
-                 pa.nulls(rest, pa.int64()), *[pa.array(np.zeros(rest))] * 2],
-                ["row", "id", "key", "n_words", "target", "background"])
+                [pa.array(np.append(rows[row] % buckets, used)), pa.array(np.full(len(used) + 1, rows[row])),
+                 *[pa.array(c, pa.binary()) for c in packed],
+                 pa.ListArray.from_arrays(pa.array([0] + [n] * (len(used) + 1), pa.int32()), texts)],
+                ["bucket", "first", "keys", "owners", "texts"])
+
+
+def _answers(lookups: pa.Table, terms: pa.Table) -> pa.Table:
+    """The sums of a bucket's terms for each text that asks for them, and the
+    texts that came with the lookups."""
+    kind = lookups.schema.field("texts").type.value_type.field("id").type
+    terms = terms.sort_by("key")
+    known, *values = (terms.column(c).to_numpy() for c in ("key", "target_term", "background_term"))
+    names = ["row", "id", "n_words", "target", "background"]
+    found = [pa.table([pa.array([], t) for t in (pa.int64(), kind, pa.int64(), pa.float64(), pa.float64())], names)]
+    for batch in lookups.to_batches():
+        for first, keys, owners, texts in zip(*(batch.column(c) for c in ("first", "keys", "owners", "texts")), strict=True):
+            first = first.as_py()
+            if len(texts):
+                found.append(pa.table([np.arange(first, first + len(texts)), *texts.values.flatten()], names))
+            keys, owners = np.frombuffer(keys.as_py(), np.int64), np.frombuffer(owners.as_py(), np.int32)
+            if len(keys) and len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                same = known[at] == keys
+                at, (asking, place) = at[same], np.unique(owners[same], return_inverse=True)
+                found.append(pa.table([first + asking.astype(np.int64), pa.nulls(len(asking), kind),
+                                       pa.nulls(len(asking), pa.int64()),
+                                       *[pa.array(np.bincount(place, v[at], len(asking)), pa.float64()) for v in values]],
+                                      names))
+    return pa.concat_tables(found)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def model_terms(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -113,8 +165,9 @@ def model_terms(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, dict
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
     marked = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left").select(
         "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    counts = stored(marked.mapInArrow(_counts, COUNTS).groupBy("key", "word")
-                    .agg(F.sum("n").alias("n"), F.sum("target").alias("target")).where("n > 1"))
+    folder = new_run_dir(docs.sparkSession, "language_model")
+    counts = _written(marked.mapInArrow(_counts, "key long, word long, n long, target long").groupBy("key", "word")
+                      .agg(F.sum("n").alias("n"), F.sum("target").alias("target")).where("n > 1"), f"{folder}/counts")
     words = counts.where("word is null").select(F.col("key").alias("word"), F.col("n").alias("word_n"),
                                                 F.col("target").alias("word_target"))
     known, *totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("word_target"), F.lit(0)),
@@ -133,7 +186,8 @@ def model_terms(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, dict
     double = counts.where("word is not null").join(words, "word").select(
         "key", level, of_pair("target", "word_target", "target").alias("target_term"),
         of_pair("n", "word_n", "background").alias("background_term"))
-    return stored(single.union(double)), {name: float(np.log(total)) for name, total in size.items()}
+    terms = single.union(double).select("key", "level", *[F.col(f"{n}_term").cast("float") for n in size])
+    return _written(terms, f"{folder}/terms"), {name: float(np.log(total)) for name, total in size.items()}
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, head_terms: int = 1_000_000) -> DataFrame:
@@ -156,22 +210,23 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, head_terms:
     head = terms.where(F.col("level") >= least).orderBy("key").toArrow()
     shared = spark.sparkContext.broadcast(
         tuple(head.column(c).to_numpy() for c in ("key", "target_term", "background_term")))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sums = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-            .mapInArrow(lambda batches: _sums(batches, shared),
-                        f"row long, id {kind}, key long, n_words long, target double, background double"))
-    is_text = F.col("n_words").isNotNull()
-    found = sums.join(terms.where(F.col("level") < least).drop("level"), "key", "left").where(
-        is_text | F.col("target_term").isNotNull())
-
-    def total(name):
-        return F.sum(F.when(is_text, F.col(name)).otherwise(F.col(f"{name}_term"))).alias(name)
+    kind = docs.schema["doc_id"].dataType
+    tokens = math.exp(unheard["background"])
+    buckets = math.ceil(tokens / BUCKET)
+    lookups = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+               .mapInArrow(lambda batches: _lookups(batches, shared, buckets),
+                           "bucket long, first long, keys binary, owners binary, texts array<struct<"
+                           f"id: {kind.simpleString()}, n_words: long, target: double, background: double>>"))
+    tail = terms.where(F.col("level") < least).select(
+        F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "target_term", "background_term")
+    sums = lookups.groupBy("bucket").cogroup(tail.groupBy("bucket")).applyInArrow(
+        _answers, f"row long, id {kind.simpleString()}, n_words long, target double, background double")
 
     def loss(name):
         return F.when(F.col("n_words") > 0, F.col(name) / (F.col("n_words") + 1) + unheard[name])
 
-    return (found.groupBy("row").agg(F.max("id").alias("doc_id"), F.max("n_words").alias("n_words"),
-                                     total("target"), total("background"))
+    return (sums.groupBy("row").agg(F.max("id").alias("doc_id"), F.max("n_words").alias("n_words"),
+                                    F.sum("target").alias("target"), F.sum("background").alias("background"))
             .select("doc_id", "n_words", loss("target").alias("target_loss"),
                     loss("background").alias("background_loss"))
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

@@ -142,7 +142,8 @@ def test_url_rules_equal_a_plain_search(spark):
 
 
 @pytest.mark.parametrize("head_terms", [0, 8, 1000])
-def test_losses_equal_a_plain_count(spark, head_terms):
+def test_losses_equal_a_plain_count(spark, head_terms, monkeypatch):
+    monkeypatch.setattr("quarry.llm.language_model.BUCKET", 9)
     texts = [(0, "a b a b"), (1, "b a c"), (2, "a a b"), (3, None), (4, "zz a b"), (5, "a b c c"), (None, "a b"), (2, "c")]
     wanted = spark.createDataFrame([(0,), (5,), (5,), (77,)], "id long")
     got = cross_entropy_difference(frame(spark, texts), wanted, head_terms).collect()
