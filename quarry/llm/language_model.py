@@ -9,10 +9,10 @@ A text is read as a ring: a boundary stands before its first and after its last
 word, so every word is predicted once and predicts once. With ``c`` for counts
 and ``S`` for the smoothing, ``word`` after ``before`` has the likelihood
 ``(c(before, word) + S * share(word)) / (c(before) + S)``. The loss of a text is
-then a sum of one term for each word and one for each pair, so the models are a
-table of terms that can grow with the corpus. Texts look up the most frequent
-terms in a broadcast head of bounded size. The others are looked up by bucket:
-each holds a share of the terms and the words and pairs that texts ask of it.
+then a sum of one term for each word and one for each pair. Words outside the
+vocabulary count as one word. The table of pairs grows with the corpus: texts
+find the most frequent pairs in a broadcast head of bounded size and look up the
+others by bucket, which holds a share of the pairs and what texts ask of it.
 Where the head ends does not change the result.
 """
 
@@ -23,73 +23,110 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import Rolling, Words, mix, text_slices
-from quarry.session import new_run_dir, ship_package
+from quarry.session import new_run_dir, ship_package, stored
 
 SMOOTHING = 20.0
-#: Words and pairs counted in memory before their counts are sent on.
+#: Words or pairs counted in memory before their counts are sent on.
 COUNTED = 4_000_000
 #: Lookups that one task answers at a time.
 BUCKET = 4_000_000
-BOUNDARY = 0x5DEECE66D
-_AFTER = np.uint64(0xD6E8FEB86659FD93)
+#: A pair is two word numbers in one integer. Words of the vocabulary are
+#: numbered from 1; words outside, text boundaries and "any word" follow.
+SHIFT = 20
+OTHER, ANY, BOUNDARY = 0, (1 << SHIFT) - 2, (1 << SHIFT) - 1
 
 
-def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words with a boundary for each text that has any, the pair that each
-    ends, and how many belong to each text."""
+def _summed(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+    """One row for each key (first column) with its added-up counts."""
+    keys, *counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    found, place = np.unique(keys, return_inverse=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found), *[pa.array(np.bincount(place, c, len(found)).astype(np.int64)) for c in counts]], names)
+
+
+def _merged(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of a task in memory as far as ``COUNTED`` allows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > COUNTED:
+            yield _summed(held, names)
+            held, size = [], 0
+    if held:
+        yield _summed(held, names)
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    rolling = Rolling()
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column(0)):
+            hashes = Words(data, offsets, rolling).hashes.view(np.int64)
+            yield hashes, np.ones(len(hashes), np.int8)
+
+
+def _ring(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers with a boundary for each text that has words, the pair that
+    each ends, and how many belong to each text."""
     n = np.diff(words.bounds)
     sizes = n + (n > 0)
     ends = np.cumsum(sizes)
     first, last = (ends - sizes)[n > 0], ends[n > 0] - 1
-    tokens = np.full(sizes.sum(), BOUNDARY, dtype=np.uint64)
-    inside = np.ones(len(tokens), dtype=bool)
+    numbers = np.full(sizes.sum(), BOUNDARY)
+    inside = np.ones(len(numbers), dtype=bool)
     inside[first] = False
-    tokens[inside] = words.hashes
-    before = np.roll(tokens, 1)
-    before[first] = tokens[last]
-    return tokens.view(np.int64), mix(before * _AFTER + tokens).view(np.int64), sizes
+    at, known = _find(vocabulary, words.hashes.view(np.int64))
+    numbers[inside] = np.where(known, at + 1, OTHER)
+    before = np.roll(numbers, 1)
+    before[first] = numbers[last]
+    return numbers, before << SHIFT | numbers, sizes
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]], second: bool) -> pa.RecordBatch:
-    """One row for each key of ``parts`` (keys, second words, counts, counts in
-    wanted texts); a pair comes with its second word, a word with NULL."""
-    keys, words, n, target = (np.concatenate(column) for column in zip(*parts, strict=True))
-    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found), pa.array(words[first]) if second else pa.nulls(len(found), pa.int64()),
-         *[pa.array(np.bincount(place, c, len(found)).astype(np.int64)) for c in (n, target)]],
-        ["key", "word", "n", "target"])
+def _find(held: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in the sorted ``held``, and whether each is there."""
+    if not len(held):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+    return at, held[at] == keys
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often words and pairs occur, in all texts and in the wanted ones."""
-    rolling, words, pairs, held = Rolling(), [], [], 0
+def _pairs(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs and single words of the texts, with a mark on those of wanted texts."""
+    rolling = Rolling()
     for batch in batches:
         wanted = np.asarray(batch.column(1))
         for row, data, offsets in text_slices(batch.column(0)):
-            tokens, ends, sizes = _ring(Words(data, offsets, rolling))
-            counts = np.ones(len(tokens), np.int32), np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.int32)
-            words.append((tokens, tokens, *counts))
-            pairs.append((ends, tokens, *counts))
-            held += len(tokens)
-            if held > COUNTED:
-                yield _summed(words, False)
-                yield _summed(pairs, True)
-                words, pairs, held = [], [], 0
-    if words:
-        yield _summed(words, False)
-        yield _summed(pairs, True)
-
-
-def _least_frequent(terms: DataFrame, limit: int) -> int:
-    """The lowest frequency class whose terms, with all higher ones, number at most ``limit``."""
+            numbers, pairs, sizes = _ring(Words(data, offsets, rolling), shared.value)
+            marks = np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.int8)
+            yield np.concatenate([pairs, ANY << SHIFT | numbers]), np.ones(2 * len(pairs), np.int8), np.tile(marks, 2)
+
+
+class Model:
+    """Terms of a text's loss from the counts of single words, by number."""
+
+    def __init__(self, counts: np.ndarray, kinds: int) -> None:
+        self.counts = counts
+        self.total = float(counts.sum() + kinds)
+        self.word = np.log1p(counts / SMOOTHING) - np.log1p(counts)
+
+    def pair(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return -np.log1p(n * self.total / (SMOOTHING * (self.counts[pairs & BOUNDARY] + 1)))
+
+
+def _level() -> Column:
+    """Frequency class of a row: eight for each doubling of ``n``."""
+    return F.floor(8 * F.log2("n")).cast("int")
+
+
+def _least_frequent(rows: DataFrame, limit: int) -> int:
+    """The lowest frequency class whose rows, with all higher ones, number at most ``limit``."""
     least, total = 1 << 10, 0
-    for level, rows in sorted(terms.groupBy("level").count().collect(), reverse=True):
-        total += rows
+    for level, size in sorted(rows.groupBy(_level().alias("level")).count().collect(), reverse=True):
+        total += size
         if total > limit:
             break
         least = level
@@ -97,24 +134,24 @@ def _least_frequent(terms: DataFrame, limit: int) -> int:
 
 
 def _lookups(batches: Iterator[pa.RecordBatch], shared, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts the sums of the terms in the head, and the words
-    and pairs that the head lacks, packed by bucket."""
-    head, *terms = shared.value
+    """For each slice of texts the sums of the terms of its words and of the
+    pairs in the head; the pairs that the head lacks are packed by bucket."""
+    vocabulary, models, head, *terms = shared.value
     rolling = Rolling()
     for batch in batches:
         rows = batch.column(0).to_numpy()
         for row, data, offsets in text_slices(batch.column(2)):
             words = Words(data, offsets, rolling)
-            tokens, pairs, sizes = _ring(words)
+            numbers, keys, sizes = _ring(words, vocabulary)
             n = len(sizes)
-            keys, owner = np.concatenate([tokens, pairs]), np.tile(np.repeat(np.arange(n, dtype=np.int32), sizes), 2)
-            at = np.minimum(np.searchsorted(head, keys), max(len(head) - 1, 0))
-            known = head[at] == keys if len(head) else np.zeros(len(keys), dtype=bool)
-            sums = [pa.array(np.bincount(owner[known], t[at[known]], n), pa.float64()) for t in terms]
+            owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+            at, known = _find(head, keys)
+            sums = [pa.array(np.bincount(owner, m.word[numbers], n) + np.bincount(owner[known], t[at[known]], n), pa.float64())
+                    for m, t in zip(models, terms, strict=True)]
             texts = pa.StructArray.from_arrays([batch.column(1).slice(row, n), pa.array(np.diff(words.bounds)), *sums],
                                                ["id", "n_words", "target", "background"])
             keys, owner = keys[~known], owner[~known]
-            bucket = keys % buckets
+            bucket = mix(keys.view(np.uint64)).view(np.int64) % buckets
             order = np.argsort(bucket, kind="stable")
             keys, owner = keys[order], owner[order]
             used, first = np.unique(bucket[order], return_index=True)
@@ -127,12 +164,13 @@ def _lookups(batches: Iterator[pa.RecordBatch], shared, buckets: int) -> Iterato
                 ["bucket", "first", "keys", "owners", "texts"])
 
 
-def _answers(lookups: pa.Table, terms: pa.Table) -> pa.Table:
+def _answers(lookups: pa.Table, pairs: pa.Table, shared) -> pa.Table:
     """The sums of a bucket's terms for each text that asks for them, and the
     texts that came with the lookups."""
     kind = lookups.schema.field("texts").type.value_type.field("id").type
-    terms = terms.sort_by("key")
-    known, *values = (terms.column(c).to_numpy() for c in ("key", "target_term", "background_term"))
+    pairs = pairs.sort_by("pair")
+    known, *counts = (pairs.column(c).to_numpy() for c in ("pair", "target", "n"))
+    values = [model.pair(known, n) for model, n in zip(shared.value[1], counts, strict=True)]
     names = ["row", "id", "n_words", "target", "background"]
     found = [pa.table([pa.array([], t) for t in (pa.int64(), kind, pa.int64(), pa.float64(), pa.float64())], names)]
     for batch in lookups.to_batches():
@@ -141,9 +179,8 @@ def _answers(lookups: pa.Table, terms: pa.Table) -> pa.Table:
             if len(texts):
                 found.append(pa.table([np.arange(first, first + len(texts)), *texts.values.flatten()], names))
             keys, owners = np.frombuffer(keys.as_py(), np.int64), np.frombuffer(owners.as_py(), np.int32)
-            if len(keys) and len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                same = known[at] == keys
+            at, same = _find(known, keys)
+            if same.any():
                 at, (asking, place) = at[same], np.unique(owners[same], return_inverse=True)
                 found.append(pa.table([first + asking.astype(np.int64), pa.nulls(len(asking), kind),
                                        pa.nulls(len(asking), pa.int64()),
@@ -152,51 +189,22 @@ def _answers(lookups: pa.Table, terms: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
+def _bucketed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bucket = mix(batch.column("pair").to_numpy().view(np.uint64)).view(np.int64) % buckets
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), *batch.columns], ["bucket", *batch.schema.names])
 
-def model_terms(docs: DataFrame, target_ids: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The terms of both models, and the loss of an unheard word under each.
 
-    Words and pairs that occur once in the whole corpus have no term: they are
-    smoothed like those never seen."""
-    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
-    marked = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left").select(
-        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    folder = new_run_dir(docs.sparkSession, "language_model")
-    counts = _written(marked.mapInArrow(_counts, "key long, word long, n long, target long").groupBy("key", "word")
-                      .agg(F.sum("n").alias("n"), F.sum("target").alias("target")).where("n > 1"), f"{folder}/counts")
-    words = counts.where("word is null").select(F.col("key").alias("word"), F.col("n").alias("word_n"),
-                                                F.col("target").alias("word_target"))
-    known, *totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("word_target"), F.lit(0)),
-                               F.coalesce(F.sum("word_n"), F.lit(0))).first()
-    size = {name: float(total + known + 1) for name, total in zip(("target", "background"), totals, strict=True)}
-
-    def of_word(n):
-        return F.log1p(F.col(n) / SMOOTHING) - F.log1p(n)
-
-    def of_pair(n, word_n, name):
-        return -F.log1p(F.col(n) * size[name] / (SMOOTHING * (F.col(word_n) + 1)))
-
-    level = F.floor(8 * F.log2("n")).cast("int").alias("level")
-    single = counts.where("word is null").select("key", level, of_word("target").alias("target_term"),
-                                                 of_word("n").alias("background_term"))
-    double = counts.where("word is not null").join(words, "word").select(
-        "key", level, of_pair("target", "word_target", "target").alias("target_term"),
-        of_pair("n", "word_n", "background").alias("background_term"))
-    terms = single.union(double).select("key", "level", *[F.col(f"{n}_term").cast("float") for n in size])
-    return _written(terms, f"{folder}/terms"), {name: float(np.log(total)) for name, total in size.items()}
-
-
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, head_terms: int = 1_000_000) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_words: int = 1_000_000,
+                             head_pairs: int = 1_000_000) -> DataFrame:
     """Losses of every document under a target and a background model.
 
     ``target_ids`` has one column, the ids of the documents to learn the target
-    from; the background learns from all. Both models hold every word and every
-    pair that occurs at least twice in the corpus. ``head_terms`` bounds what is
-    sent to the executors and has no influence on the result.
+    from; the background learns from all. The vocabulary has the words that
+    occur at least twice, the most frequent ``max_words`` (below 2**20) where
+    there are more. Both models hold every pair that occurs at least twice.
+    ``head_pairs`` bounds what is sent to the executors and has no influence on
+    the result.
 
     Returns one row for each row of ``docs``: ``doc_id``, ``n_words``,
     ``target_loss``, ``background_loss`` and ``score``, their difference for each
@@ -205,28 +213,50 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, head_terms:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    terms, unheard = model_terms(docs, target_ids)
-    least = _least_frequent(terms, head_terms)
-    head = terms.where(F.col("level") >= least).orderBy("key").toArrow()
-    shared = spark.sparkContext.broadcast(
-        tuple(head.column(c).to_numpy() for c in ("key", "target_term", "background_term")))
-    kind = docs.schema["doc_id"].dataType
-    tokens = math.exp(unheard["background"])
-    buckets = math.ceil(tokens / BUCKET)
+    words = stored(docs.select("text").mapInArrow(lambda b: _merged(_words(b), ["word", "n"]), "word long, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    frequent = words.where(_level() >= _least_frequent(words, max_words))
+    vocabulary = np.sort(frequent.select("word").toArrow().column(0).to_numpy())
+    numbered = spark.sparkContext.broadcast(vocabulary)
+
+    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
+    marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left").select(
+        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    path = f"{new_run_dir(spark, 'language_model')}/pairs"
+    (marked.mapInArrow(lambda b: _merged(_pairs(b, numbered), ["pair", "n", "target"]), "pair long, n long, target long")
+     .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
+     .where((F.col("n") > 1) | (F.shiftright("pair", SHIFT) == ANY)).write.parquet(path))
+    counts = spark.read.parquet(path)
+    single = F.shiftright("pair", SHIFT) == ANY
+    of_words, pairs = counts.where(single).toArrow(), counts.where(~single)
+    models = []
+    for name in ("target", "n"):
+        total = np.zeros(1 << SHIFT)
+        total[of_words.column("pair").to_numpy() & BOUNDARY] = of_words.column(name).to_numpy()
+        models.append(Model(total, len(vocabulary) + 2))
+
+    least = _least_frequent(pairs, head_pairs)
+    head = pairs.where(_level() >= least).toArrow().sort_by("pair")
+    keys = head.column("pair").to_numpy()
+    shared = spark.sparkContext.broadcast((vocabulary, models, keys, *[
+        m.pair(keys, head.column(name).to_numpy()) for m, name in zip(models, ("target", "n"), strict=True)]))
+    buckets = math.ceil(models[1].total / BUCKET)
+    kind = docs.schema["doc_id"].dataType.simpleString()
     lookups = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                .mapInArrow(lambda batches: _lookups(batches, shared, buckets),
                            "bucket long, first long, keys binary, owners binary, texts array<struct<"
-                           f"id: {kind.simpleString()}, n_words: long, target: double, background: double>>"))
-    tail = terms.where(F.col("level") < least).select(
-        F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "target_term", "background_term")
+                           f"id: {kind}, n_words: long, target: double, background: double>>"))
+    tail = pairs.where(_level() < least).mapInArrow(
+        lambda batches: _bucketed(batches, buckets), "bucket long, pair long, n long, target long")
     sums = lookups.groupBy("bucket").cogroup(tail.groupBy("bucket")).applyInArrow(
-        _answers, f"row long, id {kind.simpleString()}, n_words long, target double, background double")
+        lambda asked, held: _answers(asked, held, shared),
+        f"row long, id {kind}, n_words long, target double, background double")
 
-    def loss(name):
-        return F.when(F.col("n_words") > 0, F.col(name) / (F.col("n_words") + 1) + unheard[name])
+    def loss(name, model):
+        return F.when(F.col("n_words") > 0, F.col(name) / (F.col("n_words") + 1) + math.log(model.total))
 
     return (sums.groupBy("row").agg(F.max("id").alias("doc_id"), F.max("n_words").alias("n_words"),
                                     F.sum("target").alias("target"), F.sum("background").alias("background"))
-            .select("doc_id", "n_words", loss("target").alias("target_loss"),
-                    loss("background").alias("background_loss"))
+            .select("doc_id", "n_words", loss("target", models[0]).alias("target_loss"),
+                    loss("background", models[1]).alias("background_loss"))
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

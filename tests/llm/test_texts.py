@@ -141,25 +141,26 @@ def test_url_rules_equal_a_plain_search(spark):
         assert got[i] == (host, path, rule, verdict)
 
 
-@pytest.mark.parametrize("head_terms", [0, 8, 1000])
-def test_losses_equal_a_plain_count(spark, head_terms, monkeypatch):
+@pytest.mark.parametrize("head_pairs", [0, 4, 1000])
+def test_losses_equal_a_plain_count(spark, head_pairs, monkeypatch):
     monkeypatch.setattr("quarry.llm.language_model.BUCKET", 9)
     texts = [(0, "a b a b"), (1, "b a c"), (2, "a a b"), (3, None), (4, "zz a b"), (5, "a b c c"), (None, "a b"), (2, "c")]
     wanted = spark.createDataFrame([(0,), (5,), (5,), (77,)], "id long")
-    got = cross_entropy_difference(frame(spark, texts), wanted, head_terms).collect()
+    got = cross_entropy_difference(frame(spark, texts), wanted, head_pairs=head_pairs).collect()
+
+    vocabulary = {w for w, n in Counter(w for _, t in texts for w in (t or "").split()).items() if n > 1}
 
     def ring(text):
-        words = (text or "").split()
+        words = [w if w in vocabulary else "?" for w in (text or "").split()]
         return list(zip(["|", *words], [*words, "|"])) if words else []
 
     every = [p for _, t in texts for p in ring(t)]
-    pairs, words = ({x: n for x, n in Counter(xs).items() if n > 1} for xs in (every, [w for _, w in every]))
-    expected = []
-    losses = {}
+    pairs = {p for p, n in Counter(every).items() if n > 1}
+    expected, losses = [], {}
     for name, ids in (("target", {0, 5}), ("background", {i for i, _ in texts})):
         seen = [p for i, t in texts if i in ids for p in ring(t)]
-        n_pair, n_word = Counter(p for p in seen if p in pairs), Counter(w for _, w in seen if w in words)
-        total = n_word.total() + len(words) + 1
+        n_pair, n_word = Counter(p for p in seen if p in pairs), Counter(w for _, w in seen)
+        total = n_word.total() + len(vocabulary) + 2
         losses[name] = [[-math.log((n_pair[p, w] + 20 * (n_word[w] + 1) / total) / (n_word[p] + 20)) for p, w in ring(t)]
                         for _, t in texts]
     for (i, text), *both in zip(texts, losses["target"], losses["background"]):
