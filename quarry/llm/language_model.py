@@ -31,9 +31,9 @@ from quarry.session import new_run_dir, ship_package, stored
 
 SMOOTHING = 20.0
 #: Words or pairs counted in memory before their counts are sent on.
-COUNTED = 4_000_000
+COUNTED = 1_000_000
 #: Lookups that one task answers at a time.
-BUCKET = 4_000_000
+BUCKET = 2_000_000
 #: A pair is two word numbers in one integer. Words of the vocabulary are
 #: numbered from 1; words outside, text boundaries and "any word" follow.
 SHIFT = 20
