@@ -63,6 +63,14 @@ def episode_log(turns: DataFrame) -> DataFrame:
     return numbered.select("session_id", F.col("_seq").cast("bigint").alias("seq"), "role", "message", "turn_id")
 
 
+def continue_log(events: DataFrame, log: DataFrame) -> DataFrame:
+    """``events`` with ``seq`` counted on from each session's last number in the stored ``log``."""
+    last = log.groupBy(F.col("session_id").alias("_session")).agg(F.max("seq").alias("_last"))
+    return (events.join(last, events["session_id"].eqNullSafe(last["_session"]), "left")
+            .withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0)))
+            .select(*events.columns))
+
+
 def last_events(turns: DataFrame, n: int = 5) -> DataFrame:
     """The last ``n`` episode events of each session, numbered ``pos`` from the oldest.
 

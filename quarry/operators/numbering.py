@@ -37,6 +37,9 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
     numbered = b.select("*", F.row_number().over(local).alias("_local"))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, [*keys, "_bucket"])
+    offsets = counts.select(*[F.col(c).alias(f"_at_{c}") for c in [*keys, "_bucket"]],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Rows whose key or bucket is NULL are numbered too.
+    same = [numbered[c].eqNullSafe(offsets[f"_at_{c}"]) for c in [*keys, "_bucket"]]
+    return (numbered.join(offsets, same)
             .select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name)))

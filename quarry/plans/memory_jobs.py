@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import memory as mem
 from quarry.operators.vectors import nearest, vector_text
 from quarry.session import new_run_dir, stored
-from quarry.sources.sinks import append_table, replace_table
+from quarry.sources.sinks import append_table, read_if_stored, replace_table
 from quarry.sources.tables import read_table
 
 STORE = "memory_store"
@@ -36,9 +36,18 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def memory_episode_log(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
-    """Two episode events per routed step, numbered per session, appended to the episode log."""
+    """Two episode events per routed step, numbered per session, appended to the episode log.
+
+    Numbers go on from those in ``log`` where it already holds events. Returns
+    the appended rows.
+    """
     events = mem.episode_log(turns(spark, tables_dir))
-    return append_table(events, log or f"{new_run_dir(spark, 'memory_episode_log')}/episode_log")
+    held = read_if_stored(spark, log) if log else None
+    if held is not None:
+        events = mem.continue_log(events, held)
+    events = stored(events)
+    append_table(events, log or f"{new_run_dir(spark, 'memory_episode_log')}/episode_log")
+    return events
 
 
 def memory_last_n(spark: SparkSession, tables_dir: str) -> DataFrame:

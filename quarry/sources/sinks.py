@@ -7,6 +7,7 @@ the whole lineage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import path_write_mode
@@ -44,6 +45,16 @@ def append_table(df: DataFrame, target: str) -> DataFrame:
     return spark.read.table(target)
 
 
+def read_if_stored(spark: SparkSession, target: str) -> DataFrame | None:
+    """A table given by path or catalog name, or None where nothing is stored yet."""
+    try:
+        return spark.read.parquet(target) if "/" in target else spark.read.table(target)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            return None
+        raise
+
+
 def drop_and_create(df: DataFrame, target: str) -> DataFrame:
     """Drop ``target`` if it exists, then create it from ``df``.
 

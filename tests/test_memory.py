@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ivf
 from quarry.operators import memory as mem
 from quarry.operators.vectors import nearest, vector_text
+from quarry.plans import memory_jobs
 
 T0 = dt.datetime(2026, 1, 1)
 STORE_SCHEMA = "id bigint, session_id string, user_id string, message string, embedding array<float>, timestamp timestamp_ntz"
@@ -143,7 +144,6 @@ def test_lists_are_a_fixed_point(spark):
 def test_chat_batch_joins_exchange_with_context(spark):
     from pathlib import Path
 
-    from quarry.plans import memory_jobs
     from quarry.session import new_run_dir
     folder = Path(new_run_dir(spark, "test_chat_batch"))
     # Made-up chat data: one stored message and a two-step question.
@@ -161,7 +161,6 @@ def test_chat_batch_joins_exchange_with_context(spark):
 
 
 def test_list_search_recall_against_exact(spark, sf_small):
-    from quarry.plans import memory_jobs
     got = {(r.turn_id, r.memory_id): r.similarity for r in memory_jobs.memory_ivf_search(spark, sf_small).collect()}
     q = memory_jobs.questions(spark, sf_small).where(F.col("question_embedding").isNotNull())
     s = memory_jobs.store(spark, sf_small).where(F.col("embedding").isNotNull())
@@ -173,7 +172,6 @@ def test_list_search_recall_against_exact(spark, sf_small):
 
 
 def test_vector_text_round_trips_on_the_store(spark, sf_small):
-    from quarry.plans import memory_jobs
     texts = {r.id: (r.vector_text, r.dims) for r in memory_jobs.memory_vector_text(spark, sf_small).collect()}
     for r in memory_jobs.store(spark, sf_small).select("id", "embedding").collect():
         text, dims = texts[r.id]
@@ -185,7 +183,6 @@ def test_vector_text_round_trips_on_the_store(spark, sf_small):
 
 
 def test_vector_lists_laws_on_the_store(spark, sf_small):
-    from quarry.plans import memory_jobs
     rows = memory_jobs.memory_vector_clusters(spark, sf_small).collect()
     units = {r.memory_id: np.array(r.unit) for r in ivf.unit_vectors(memory_jobs.store(spark, sf_small)).collect()}
     assert {r.memory_id for r in rows} == set(units)
@@ -203,7 +200,6 @@ def test_vector_lists_laws_on_the_store(spark, sf_small):
 
 
 def test_dedup_insert_rerun_adds_nothing_on_the_tables(spark, sf_small):
-    from quarry.plans import memory_jobs
     store = memory_jobs.store(spark, sf_small)
     turns = memory_jobs.turns(spark, sf_small)
     inserted = spark.createDataFrame(mem.dedup_insert(turns, store).collect(), store.schema)
@@ -211,3 +207,14 @@ def test_dedup_insert_rerun_adds_nothing_on_the_tables(spark, sf_small):
     ids = [r.id for r in inserted.select("id").collect()]
     assert len(set(ids)) == len(ids) and min(ids) > store.agg(F.max("id")).first()[0]
     assert mem.dedup_insert(turns, store.unionByName(inserted)).count() == 0
+
+
+def test_second_batch_of_episodes_continues_the_numbers(spark, tmp_path):
+    turns = [turn(1, 1, "s", 1, "q1", answer="a1"), turn(2, 2, None, 1, "q2", answer="a2")]
+    spark.createDataFrame(turns, TURN_SCHEMA).write.parquet(f"{tmp_path}/agent_turns.parquet")
+    log = f"{tmp_path}/log"
+    first, second = (sorted((r.session_id or "", r.seq) for r in
+                            memory_jobs.memory_episode_log(spark, str(tmp_path), log).collect()) for _ in range(2))
+    assert first == [("", 1), ("", 2), ("s", 1), ("s", 2)]
+    assert second == [("", 3), ("", 4), ("s", 3), ("s", 4)]
+    assert spark.read.parquet(log).count() == 8
