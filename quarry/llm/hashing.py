@@ -60,7 +60,8 @@ class Rolling:
             self._up = powers(_BASE, len(values) + 1)
             self._down = powers(_INVERSE, len(values) + 1)
         sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * self._up[:len(values)], out=sums[1:])
+        np.multiply(values, self._up[:len(values)], out=sums[1:])
+        np.cumsum(sums[1:], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._down[starts])
 
 

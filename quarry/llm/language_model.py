@@ -34,6 +34,8 @@ SMOOTHING = 20.0
 COUNTED = 1_000_000
 #: Lookups that one task answers at a time.
 BUCKET = 2_000_000
+#: Bytes of text worked off at a time; hashing them takes over 30 times as much memory.
+SLICE = 1 << 20
 #: A pair is two word numbers in one integer. Words of the vocabulary are
 #: numbered from 1; words outside, text boundaries and "any word" follow.
 SHIFT = 20
@@ -64,7 +66,7 @@ def _merged(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterat
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     rolling = Rolling()
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0)):
+        for _, data, offsets in text_slices(batch.column(0), SLICE):
             hashes = Words(data, offsets, rolling).hashes.view(np.int64)
             yield hashes, np.ones(len(hashes), np.int8)
 
@@ -99,7 +101,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[np.ndarr
     rolling = Rolling()
     for batch in batches:
         wanted = np.asarray(batch.column(1))
-        for row, data, offsets in text_slices(batch.column(0)):
+        for row, data, offsets in text_slices(batch.column(0), SLICE):
             numbers, pairs, sizes = _ring(Words(data, offsets, rolling), shared.value)
             marks = np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.int8)
             yield np.concatenate([pairs, ANY << SHIFT | numbers]), np.ones(2 * len(pairs), np.int8), np.tile(marks, 2)
@@ -140,7 +142,7 @@ def _lookups(batches: Iterator[pa.RecordBatch], shared, buckets: int) -> Iterato
     rolling = Rolling()
     for batch in batches:
         rows = batch.column(0).to_numpy()
-        for row, data, offsets in text_slices(batch.column(2)):
+        for row, data, offsets in text_slices(batch.column(2), SLICE):
             words = Words(data, offsets, rolling)
             numbers, keys, sizes = _ring(words, vocabulary)
             n = len(sizes)
