@@ -1,8 +1,9 @@
 """Memory jobs over the semantic store (``memory_store``) and the routed chat
 steps (``agent_turns``).
 
-Jobs that save rows first copy the given store into a fresh run folder and
-append to that copy, so the stored tables change only through appends.
+Jobs that save rows take the name or path of the ``target`` store and append to
+it, so a later run builds on what earlier runs saved. A target that holds nothing
+yet starts from the given store; without a target the run has a store of its own.
 Results that later steps must not see change (such as inserted rows before
 they are appended) are written and read back first.
 """
@@ -83,32 +84,30 @@ def memory_vector_text(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("embedding").isNotNull(), F.size("embedding")).cast("int").alias("dims"))
 
 
-def _store_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
-    path = f"{run}/memory_store"
-    replace_table(store(spark, tables_dir), path)
-    return path
+def _target_store(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """The rows of the store at ``target``, which starts from the given store."""
+    held = read_if_stored(spark, target)
+    return held if held is not None else append_table(store(spark, tables_dir).select(*mem.STORE_COLUMNS), target)
 
 
-def memory_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def memory_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Every routed question appended to the store with a fresh id; returns the whole store."""
-    run = new_run_dir(spark, "memory_append")
-    path = _store_copy(spark, tables_dir, run)
-    stored = spark.read.parquet(path)
-    new_rows = replace_table(mem.append_all(turns(spark, tables_dir), stored), f"{run}/new_rows")
-    return append_table(new_rows, path)
+    target = target or f"{new_run_dir(spark, 'memory_append')}/memory_store"
+    held = _target_store(spark, tables_dir, target)
+    return append_table(stored(mem.append_all(turns(spark, tables_dir), held)), target)
 
 
-def memory_dedup_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def memory_dedup_insert(spark: SparkSession, tables_dir: str, target: str | None = None, embedder=None) -> DataFrame:
     """Questions not yet stored for their session and user, appended to the store.
 
-    Returns the inserted rows. Running it again against the appended store
-    inserts nothing.
+    Returns the inserted rows. Running it again on the same ``target`` inserts
+    nothing. With an ``embedder`` (texts to vectors) the inserted messages get
+    their vectors from it instead of the question's own.
     """
-    run = new_run_dir(spark, "memory_dedup_insert")
-    path = _store_copy(spark, tables_dir, run)
-    inserted = replace_table(mem.dedup_insert(turns(spark, tables_dir), spark.read.parquet(path)),
-                             f"{run}/inserted")
-    append_table(inserted, path)
+    target = target or f"{new_run_dir(spark, 'memory_dedup_insert')}/memory_store"
+    fresh = mem.dedup_insert(turns(spark, tables_dir), _target_store(spark, tables_dir, target))
+    inserted = stored(mem.embed(fresh, embedder) if embedder else fresh)
+    append_table(inserted, target)
     return inserted
 
 
@@ -122,8 +121,8 @@ def memory_store_compact(spark: SparkSession, tables_dir: str, target: str | Non
     existing store in place, name it as a catalog table.
     """
     if target is None:
-        target = _store_copy(spark, tables_dir, new_run_dir(spark, "memory_store_compact"))
-    compacted = stored(mem.compact_store(spark.read.parquet(target) if "/" in target else spark.read.table(target)))
+        target = f"{new_run_dir(spark, 'memory_store_compact')}/memory_store"
+    compacted = stored(mem.compact_store(_target_store(spark, tables_dir, target)))
     return replace_table(compacted, target)
 
 
@@ -163,10 +162,10 @@ def chat_turn_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
     each question's exchange with its recall and history blocks.
     """
     run = new_run_dir(spark, "chat_turn_memory")
-    store_path = _store_copy(spark, tables_dir, run)
+    store_path = f"{run}/memory_store"
     t = turns(spark, tables_dir)
     q = t.where(F.col("step_no") == 1)
-    before = spark.read.parquet(store_path)
+    before = _target_store(spark, tables_dir, store_path)
     context = replace_table(
         mem.history_blocks(q, mem.episode_log(t)).join(mem.semantic_blocks(q, before), "turn_id"),
         f"{run}/context")

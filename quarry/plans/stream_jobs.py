@@ -54,14 +54,17 @@ def stream_produce(spark: SparkSession, tables_dir: str, run: str | None = None,
     return spark.read.parquet(f"{run}/topic")
 
 
-def stream_dedup_insert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_dedup_insert(spark: SparkSession, tables_dir: str, run: str | None = None, embedder=None) -> DataFrame:
     """Arriving chat messages stored into memory unless already stored for
-    their session and user; unreadable records are quarantined."""
+    their session and user; unreadable records are quarantined.
+
+    A second call with the same ``run`` folder goes on where the first stopped.
+    """
     run = run or new_run_dir(spark, "stream_dedup_insert")
     store = f"{run}/memory_store"
     memory_sink.seed_store(read_table(spark, tables_dir, STORE), store)
     records = table_stream(spark, tables_dir, TOPIC_TABLE)
-    memory_sink.run(records, store, f"{run}/quarantine", f"{run}/checkpoint")
+    memory_sink.run(records, store, f"{run}/quarantine", f"{run}/checkpoint", embedder=embedder)
     return memory_sink.inserted(spark, store).select("session_id", "user_id", "message", "timestamp")
 
 

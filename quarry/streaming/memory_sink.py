@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_unicode
-from quarry.operators.memory import ANONYMOUS, KEYS, unseen
+from quarry.operators.memory import ANONYMOUS, KEYS, embed, unseen
 
 INSERTED_COLUMNS = ["id", "session_id", "user_id", "message", "embedding", "timestamp"]
 
@@ -59,8 +59,12 @@ def new_messages(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen(first, stored)
 
 
-def batch_writer(store: str, quarantine: str):
-    """The ``foreachBatch`` function for a store folder and a quarantine folder."""
+def batch_writer(store: str, quarantine: str, embedder=None):
+    """The ``foreachBatch`` function for a store folder and a quarantine folder.
+
+    New messages get vectors from ``embedder`` (texts to vectors) where one is
+    given, so that recall finds them; otherwise their vectors are NULL.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{store}/batch_id={batch_id}"
@@ -76,7 +80,7 @@ def batch_writer(store: str, quarantine: str):
         top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         rows = fresh.select((top + 1 + F.monotonically_increasing_id()).alias("id"), "session_id", "user_id",
                             "message", F.lit(None).cast("array<float>").alias("embedding"), "timestamp")
-        rows.write.mode("append").parquet(target)
+        (embed(rows, embedder) if embedder else rows).write.mode("append").parquet(target)
         parsed.unpersist()
     return write
 
@@ -89,13 +93,16 @@ def _committed(spark, path: str) -> bool:
 
 
 def seed_store(store_rows: DataFrame, store: str) -> None:
-    """Write the rows the store starts from as its ``batch_id=-1`` partition."""
+    """Write the rows the store starts from as its ``batch_id=-1`` partition,
+    unless an earlier run has done so."""
+    if _committed(store_rows.sparkSession, f"{store}/batch_id=-1"):
+        return
     store_rows.select(*INSERTED_COLUMNS).write.mode("errorifexists").parquet(f"{store}/batch_id=-1")
 
 
-def run(records: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True):
+def run(records: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True, embedder=None):
     """Start the insert stream; returns the streaming query."""
-    writer = (records.writeStream.foreachBatch(batch_writer(store, quarantine))
+    writer = (records.writeStream.foreachBatch(batch_writer(store, quarantine, embedder))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -218,3 +218,16 @@ def test_second_batch_of_episodes_continues_the_numbers(spark, tmp_path):
     assert first == [("", 1), ("", 2), ("s", 1), ("s", 2)]
     assert second == [("", 3), ("", 4), ("s", 3), ("s", 4)]
     assert spark.read.parquet(log).count() == 8
+
+
+def test_inserts_build_on_the_target_store(spark, tmp_path):
+    spark.createDataFrame([(1, "s", "u1", "known", [1.0], T0)], STORE_SCHEMA).write.parquet(f"{tmp_path}/memory_store.parquet")
+    # Made-up chat questions, one of them stored before.
+    spark.createDataFrame([turn(1, 1, "s", 1, "known"), turn(2, 2, "s", 1, "longer question")], TURN_SCHEMA) \
+        .write.parquet(f"{tmp_path}/agent_turns.parquet")
+    target = f"{tmp_path}/target"
+    first, second = (memory_jobs.memory_dedup_insert(spark, str(tmp_path), target, lambda texts: [[float(len(t))] for t in texts])
+                     .collect() for _ in range(2))
+    assert [(r.message, r.embedding) for r in first] == [("longer question", [15.0])] and second == []
+    assert spark.read.parquet(target).count() == 2
+    assert memory_jobs.memory_append(spark, str(tmp_path), target).count() == 4

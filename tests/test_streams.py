@@ -1,5 +1,6 @@
 import datetime as dt
 
+from quarry.plans import stream_jobs
 from quarry.session import new_run_dir
 from quarry.streaming import memory_sink, sessions, topics
 
@@ -47,6 +48,14 @@ def test_dedup_insert_stream(spark):
     assert spark.read.parquet(f"{run}/q").count() == 2
 
 
+def test_dedup_insert_job_resumes(spark, sf_tiny):
+    run = new_run_dir(spark, "test_dedup_resume")
+    first, second = (sorted(map(tuple, stream_jobs.stream_dedup_insert(spark, sf_tiny, run, lambda texts: [[1.0]] * len(texts))
+                                .collect()), key=repr) for _ in range(2))
+    assert first and first == second
+    assert memory_sink.inserted(spark, f"{run}/memory_store").where("embedding is null").count() == 0
+
+
 def test_stream_sessions_close_and_match_batch(spark):
     run = new_run_dir(spark, "test_stream_sessions")
     src = f"{run}/events"
