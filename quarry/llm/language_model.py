@@ -42,12 +42,12 @@ SHIFT = 20
 OTHER, ANY, BOUNDARY = 0, (1 << SHIFT) - 2, (1 << SHIFT) - 1
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
-    """One row for each key (first column) with its added-up counts."""
+def _summed(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> list[pa.RecordBatch]:
+    """One row for each key (first column) with its added-up counts, in small batches."""
     keys, *counts = (np.concatenate(column) for column in zip(*parts, strict=True))
     found, place = np.unique(keys, return_inverse=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found), *[pa.array(np.bincount(place, c, len(found)).astype(np.int64)) for c in counts]], names)
+    columns = [found, *[np.bincount(place, c, len(found)).astype(np.int64) for c in counts]]
+    return pa.table(columns, names).to_batches(max_chunksize=1 << 16)
 
 
 def _merged(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +57,10 @@ def _merged(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterat
         held.append(part)
         size += len(part[0])
         if size > COUNTED:
-            yield _summed(held, names)
+            yield from _summed(held, names)
             held, size = [], 0
     if held:
-        yield _summed(held, names)
+        yield from _summed(held, names)
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
