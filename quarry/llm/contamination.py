@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
 A seed hashes the words at fixed places of a short stretch and ignores the
-others, so a replaced word spoils only the seeds that look at it. Seeds of
-documents and benchmark items are joined; all hits of one item on one
-alignment together prove which of its words the document repeats.
+others, so a replaced word spoils only the seeds that look at it. A seed that a
+document and a benchmark item share gives their alignment; on it every word of
+the item is compared with the document's word there.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import Rolling, Words, combine, text_slices
-from quarry.session import ship_package
+from quarry.session import ship_package, stored
 
-MASKS = ((0, 1, 3, 4, 6, 8), (0, 1, 2, 5, 7, 8), (0, 2, 3, 5, 6, 7))
+#: The masks of four words find every item of up to 18 words with as many words
+#: replaced as the threshold allows; longer items can have no seed left then.
+MASKS = ((0, 1, 3, 4, 6, 8), (0, 1, 2, 5, 7, 8), (0, 2, 3, 5, 6, 7), (0, 1, 2, 3), (0, 1, 3, 6), (0, 2, 5, 6))
+LEAST_WORDS = 9
 FILTER_BITS = 22
 
 
@@ -27,10 +30,14 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds & low).astype(np.int64), ((seeds >> np.uint64(FILTER_BITS)) & low).astype(np.int64)
 
 
+def _bits(known: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(known, dtype=np.uint8)).view(bool)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], known: bytes | None) -> Iterator[pa.RecordBatch]:
     """Seed hashes with their word positions. With ``known``, a fixed-size bit
     table, only seeds that may be in the benchmark are kept."""
-    bits = None if known is None else np.unpackbits(np.frombuffer(known, dtype=np.uint8)).view(bool)
+    bits = None if known is None else _bits(known)
     rolling = Rolling()
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(1)):
@@ -47,13 +54,26 @@ def _seeds(batches: Iterator[pa.RecordBatch], known: bytes | None) -> Iterator[p
                 held = owner[at]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(held + row)), pa.array(seeds[at].view(np.int64)),
-                    pa.array((at - words.bounds[held]).astype(np.int32)),
-                    pa.array(np.diff(words.bounds)[held].astype(np.int32)),
-                    pa.array(np.full(len(at), m, dtype=np.int32))], ["id", "seed", "at", "n_words", "mask"])
+                    pa.array((at - words.bounds[held]).astype(np.int32))], ["id", "seed", "at"])
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch], known: bytes | None) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each text. With ``known``, a bit table of id hashes,
+    only texts whose id may be in it are kept."""
+    bits = None if known is None else _bits(known)
+    rolling = Rolling()
+    for batch in batches:
+        if bits is not None:
+            one, two = _slots(batch.column(2).to_numpy().view(np.uint64))
+            batch = batch.filter(pa.array(bits[one] & bits[two]))
+        for row, data, offsets in text_slices(batch.column(1)):
+            words = Words(data, offsets, rolling)
+            lists = pa.ListArray.from_arrays(pa.array(words.bounds.astype(np.int32)), pa.array(words.hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(lists)), lists], ["id", "words"])
 
 
 def _bit_table(items: DataFrame) -> bytes:
-    """The benchmark's seeds as a bit table of 2**22 bits, whatever their number."""
+    """The hashes in column ``seed`` as a bit table of 2**22 bits, whatever their number."""
     slots = F.array(F.expr(f"seed & {(1 << FILTER_BITS) - 1}"),
                     F.expr(f"shiftrightunsigned(seed, {FILTER_BITS}) & {(1 << FILTER_BITS) - 1}"))
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -68,32 +88,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min
     """Pairs of a document and a benchmark item that it repeats.
 
     A pair counts when, on one alignment, at least ``min_words`` words of the
-    item (or ``min_share`` of a shorter item) are proven equal by seeds; words
+    item (or ``min_share`` of a shorter item) equal the document's words; words
     replaced in between do not matter. Returns both ids, ``matched_words`` and
     ``item_words``, one row for each pair.
 
-    NULL, empty and short texts (under nine words) and rows without an id
-    match nothing. Repeated rows give one pair.
+    NULL and empty texts, items under nine words and rows without an id match
+    nothing. Repeated rows give one pair.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    seed_type = "{} {}, seed long, at int, n_words int, mask int"
 
-    def seeds(table: DataFrame, key: str, text: str, known=None) -> DataFrame:
+    def mapped(table: DataFrame, key: str, text: str, function, columns: str, known=None) -> DataFrame:
         kind = table.schema[key].dataType.simpleString()
-        return (table.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-                .mapInArrow(lambda batches: _seeds(batches, None if known is None else known.value),
-                            seed_type.format("id", kind)))
-
-    items = seeds(benchmark, item_column, item_text)
+        return (table.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(key).alias("hash"))
+                .where("id is not null")
+                .mapInArrow(lambda batches: function(batches, None if known is None else known.value),
+                            f"id {kind}, {columns}"))
+
+    seed_type, list_type = "seed long, at int", "words array<long>"
+    item_lists = (mapped(benchmark, item_column, item_text, _word_lists, list_type)
+                  .where(F.size("words") >= LEAST_WORDS).toDF("item", "item_list"))
+    items = mapped(benchmark, item_column, item_text, _seeds, seed_type)
     known = spark.sparkContext.broadcast(_bit_table(items))
-    hits = seeds(docs, id_column, text_column, known).select("id", "seed", F.col("at").alias("doc_at"))
-    places = F.element_at(F.array(*[F.array(*map(F.lit, m)) for m in MASKS]), F.col("mask") + 1)
-    matched = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
-    return (hits.join(items.withColumnRenamed("id", "item"), "seed")
-            .withColumn("places", F.transform(places, lambda p: p + F.col("at")))
-            .groupBy("id", "item", (F.col("doc_at") - F.col("at")).alias("shift"), "n_words")
-            .agg(matched.alias("matched"))
+    hits = mapped(docs, id_column, text_column, _seeds, seed_type, known).withColumnRenamed("at", "doc_at")
+    aligned = stored(hits.join(items.withColumnRenamed("id", "item"), "seed")
+                     .select("id", "item", (F.col("doc_at") - F.col("at")).alias("shift")).distinct())
+    hit = spark.sparkContext.broadcast(_bit_table(aligned.select(F.xxhash64("id").alias("seed")).distinct()))
+    texts = mapped(docs, id_column, text_column, _word_lists, list_type, hit)
+    equal = F.filter("item_list", lambda word, i: word == F.get("words", i + F.col("shift")))
+    return (aligned.join(item_lists, "item").join(texts, "id")
+            .select("id", "item", F.size("item_list").alias("n_words"), F.size(equal).alias("matched"))
             .where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("n_words") * min_share)))
             .groupBy("id", "item").agg(F.max("matched").alias("matched_words"), F.max("n_words").alias("item_words"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched_words", "item_words"))

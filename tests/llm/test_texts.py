@@ -64,6 +64,16 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert contaminated(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("n_words", "replaced"), [(10, (3, 6)), (15, (3, 7, 11)), (17, (2, 6, 10, 14)), (20, (2, 5, 8, 11, 14, 17))])
+def test_all_equal_words_of_a_benchmark_item_count(spark, n_words, replaced):
+    rng = random.Random(n_words)
+    item = prose(rng, n_words)
+    bent = ["zzz" if i in replaced else w for i, w in enumerate(item.split())]
+    docs = frame(spark, [(0, f"{prose(rng, 30)} {' '.join(bent)} {prose(rng, 30)}"), (1, prose(rng, 90))])
+    found = contaminated(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(0, 5, n_words - len(replaced), n_words)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
