@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import text_slices
-from quarry.llm.samples import sample_rows
+from quarry.llm.samples import sample_texts
 from quarry.session import ship_package, stored
 
 TABLE_BITS = 15
@@ -49,11 +49,11 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
     return (h * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS)
 
 
-def fit_text_model(docs: DataFrame, max_documents: int = 4000,
+def fit_text_model(docs: DataFrame, per_language: int = 1000,
                    text_column: str = "text", language_column: str = "lang") -> TextModel:
-    """Fit on about ``max_documents`` rows that have a text and a language."""
+    """Fit on about ``per_language`` distinct texts of every language that any row has."""
     rows = docs.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
-    sample = (sample_rows(rows.select(text_column, language_column), F.col(text_column), max_documents)
+    sample = (sample_texts(rows, text_column, language_column, per_language)
               .orderBy(language_column, F.xxhash64(text_column)).toArrow())
     names = sample.column(1).to_pylist()
     languages = sorted(set(names))

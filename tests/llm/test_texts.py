@@ -19,6 +19,7 @@ from quarry.llm.language_id import fit_text_model, identify_languages
 from quarry.llm.language_model import cross_entropy_difference
 from quarry.llm.passages import remove_passages, repeated_passages
 from quarry.llm.quality import fit_quality, score_quality
+from quarry.llm.samples import sample_texts
 from quarry.llm.search import B, K1, search
 from quarry.llm.toxicity import fit_toxicity
 from quarry.llm.hashing import Rolling, text_slices
@@ -109,6 +110,14 @@ def test_languages_of_held_out_documents(spark, sf_small):
     assert np.mean([got[i].language == lang for i, lang in truth.items()]) > 0.98
 
 
+def test_rare_languages_are_known_and_copies_count_once(spark):
+    rows = spark.range(30000).selectExpr("concat('the river runs ', if(id < 10000, 0, id)) as text",
+                                         "if(id = 29999, 'gd', 'en') as lang")
+    assert fit_text_model(rows).languages == ["en", "gd"]
+    sample = sample_texts(rows, "text", "lang", 500).toPandas()
+    assert 350 < len(sample) < 650 and sample["text"].is_unique
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
     scored = score_quality(docs, fit_quality(docs, labels))
