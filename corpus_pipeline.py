@@ -20,28 +20,49 @@ from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
 
+#: Number of a row, by which stages decide: ids may be missing or repeated.
+ROW = "__row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that every read has the
+    same. Rows keep the number that an earlier stage gave them."""
+    if ROW in docs.columns:
+        return docs
+    path = f"{new_run_dir(spark, 'corpus')}/numbered"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language stays unclear, such as texts without letters."""
-    found = identify_languages(docs, fit_text_model(docs), F.col("text"), ["doc_id"], F.col("source"))
-    return docs.join(found.where("not accepted").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(spark, docs)
+    found = identify_languages(docs, fit_text_model(docs), F.col("text"), [ROW], F.col("source"))
+    return docs.join(found.where("not accepted").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates: 80 in 100 five-word runs shared."""
-    copies = ngram_join(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates (80 in 100 five-word runs
+    shared): the one with the smallest id, or any where none has an id."""
+    docs = numbered(spark, docs)
+    groups = ngram_join(docs, id_column=ROW).select(ROW, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document holds; ``n_chars`` follows the text."""
-    cut = remove_passages(docs, repeated_passages(docs))
+    """Cut out passages that an earlier row holds; ``n_chars`` follows the text."""
+    docs = numbered(spark, docs)
+    cut = remove_passages(docs, repeated_passages(docs, id_column=ROW), id_column=ROW)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the benchmark."""
-    leaks = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(spark, docs)
+    leaks = contaminated(docs, read_table(spark, tables_dir, "benchmark"), id_column=ROW).select(ROW).distinct()
+    return docs.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
