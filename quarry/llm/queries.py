@@ -11,6 +11,7 @@ from quarry.llm.bpe import decode_tokens, encode_texts
 from quarry.llm.contamination import contaminated
 from quarry.llm.language_id import fit_text_model, identify_languages
 from quarry.llm.language_model import cross_entropy_difference
+from quarry.llm.mixing import mix_sources
 from quarry.llm.ngram_join import ngram_join
 from quarry.llm.passages import repeated_passages
 from quarry.llm.quality import fit_quality, score_quality
@@ -97,3 +98,8 @@ def document_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every fiftieth document among all documents."""
     docs = read_table(spark, tables_dir, "documents")
     return search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
