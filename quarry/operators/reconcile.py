@@ -252,3 +252,70 @@ def key_coverage(src: DataFrame, trg: DataFrame, src_key: str, trg_key: str) ->
                         F.col("pairs").cast("bigint").alias("pairs"))
 
     return agg.select(F.inline(F.array(row("src"), row("trg"))))
+
+
+def long_stats(pairs: DataFrame, variables: DataFrame, tot_cnt: int) -> DataFrame:
+    """Column statistics of two wide tables kept in long form, for any number of columns.
+
+    ``pairs`` has one row for each pair of table rows and variable: ``variable``
+    and the numbers ``src`` and ``trg``. Rows may be left out where both sides
+    have the variable's ``absent`` value (0 or NULL). ``variables`` lists all
+    variables with it, and ``tot_cnt`` is the number of pairs. Every variable
+    gets a row, also where it is NULL throughout.
+    """
+    sides = ["src", "trg"]
+    seen = pairs.groupBy("variable").agg(F.count(F.lit(1)).alias("seen"), *[
+        c for s in sides for c in (F.count(s).alias(f"{s}_seen"), F.count_if(F.col(s) == 0).alias(f"{s}_zero"),
+                                   F.sum(F.col(s).cast("double")).alias(f"{s}_sum"))])
+    filled = variables.join(F.broadcast(seen), "variable", "left").fillna(0, seen.columns[1:])
+    left_out = F.when(F.col("absent") == 0, tot_cnt - F.col("seen")).otherwise(0)
+    counts = {f"{s}_count": F.col(f"{s}_seen") + left_out for s in sides}
+    zeros = {f"{s}_zero_count": F.col(f"{s}_zero") + left_out for s in sides}
+    means = {f"{s}_mean": F.try_divide(f"{s}_sum", f"{s}_count") for s in sides}
+    return filled.withColumns(counts | zeros).select(
+        "variable", F.lit(tot_cnt).cast("bigint").alias("tot_cnt"), *counts, *zeros,
+        *[mean.alias(name) for name, mean in means.items()])
+
+
+def compare_rows(src: DataFrame, trg: DataFrame, key: str, updated: str) -> DataFrame:
+    """Source and target row by row: what to change, and the row that is right.
+
+    Compared are the columns that both sides have with the same name and type,
+    except ``key`` and ``updated`` (when a system last wrote the row). NULL
+    equals NULL and differs from every value.
+
+    Returns one row per key: ``action`` (``insert``, ``delete``, ``update`` or
+    NULL where nothing is to be done), ``target_rows``, ``changed`` (compared
+    columns in which a target row differs from the source) and ``corrected``
+    (the target row as it should be, NULL for a delete). A corrected row has
+    the source's values in the compared columns and keeps the rest of the
+    target's latest row; an inserted row takes all that the source has, in the
+    target's types. Of source rows with one key the latest counts, and target
+    rows without a key are deleted.
+    """
+    names = [name for name, _, _ in shared_columns(src.schema, trg.schema) if name not in (key, updated)]
+
+    def latest(df: DataFrame) -> Column:
+        return F.max(F.struct(F.col(updated).alias("__at"), *df.columns))
+
+    # A key's target rows agree with a value where their least and greatest do and none or all are NULL.
+    target = trg.groupBy(F.col(key).alias("_t")).agg(
+        latest(trg).alias("trg"), F.count(F.lit(1)).alias("target_rows"),
+        *[c for i, n in enumerate(names) for c in (F.min(n).alias(f"lo{i}"), F.max(n).alias(f"hi{i}"), F.count(n).alias(f"n{i}"))])
+    source = src.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_s")).agg(latest(src).alias("src"))
+    differs = [~(F.col(f"src.{n}").eqNullSafe(F.col(f"lo{i}")) & F.col(f"src.{n}").eqNullSafe(F.col(f"hi{i}"))
+                 & F.col(f"n{i}").isin(F.lit(0), F.col("target_rows"))) for i, n in enumerate(names)]
+    both = F.col("src").isNotNull() & F.col("trg").isNotNull()
+    changed = F.when(both, F.array_sort(F.array_compact(F.array(*[F.when(d, F.lit(n)) for d, n in zip(differs, names)]))))
+    row = F.struct(*[
+        F.when(F.col("trg").isNull() | F.lit(f.name in (key, *names)),
+               F.col(f"src.{f.name}").cast(f.dataType) if f.name in src.columns else F.lit(None))
+        .otherwise(F.col(f"trg.{f.name}")).alias(f.name) for f in trg.schema.fields])
+    none = F.array().cast("array<string>")
+    return (source.join(target, source["_s"] == target["_t"], "full_outer")
+            .withColumn("changed", F.coalesce(changed, none))
+            .select(F.coalesce("_s", "_t").alias(key),
+                    F.when(F.col("trg").isNull(), "insert").when(F.col("src").isNull(), "delete")
+                    .when((F.size("changed") > 0) | (F.col("target_rows") > 1), "update").alias("action"),
+                    F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"), "changed",
+                    F.when(F.col("src").isNotNull(), row).alias("corrected")))

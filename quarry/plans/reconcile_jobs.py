@@ -8,9 +8,11 @@ checkpoint area (or under the tables given).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import reconcile as rc
+from quarry.plans.activity_jobs import distinct_events
 from quarry.session import new_run_dir
 from quarry.sources.sinks import drop_and_create, replace_table, write_csv_report, read_csv_report
 from quarry.sources.tables import read_table
@@ -77,3 +79,54 @@ def recon_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the keys of both sides pair up, one row per side."""
     src, trg = _sides(spark, tables_dir)
     return rc.key_coverage(src.select(KEY), trg.select(KEY), KEY, KEY)
+
+
+def recon_repair(spark: SparkSession, tables_dir: str, corrected_table: str | None = None) -> DataFrame:
+    """What to insert, delete or correct in the target, one row per customer.
+
+    Also writes the corrected target, which has each source key once. Run on
+    that table, the job finds nothing to change.
+    """
+    run = new_run_dir(spark, "recon_repair")
+    compared = replace_table(rc.compare_rows(*_sides(spark, tables_dir), KEY, "last_upd_ts"), f"{run}/compared")
+    replace_table(compared.where("corrected is not null").select("corrected.*"), corrected_table or f"{run}/corrected")
+    return compared.where("action is not null").select(KEY, "action", "target_rows", "changed")
+
+
+HOURS = 7 * 24
+
+
+def hour_of_week(at: Column) -> Column:
+    """0 for the first hour of Monday to 167 for the last one of Sunday."""
+    return F.weekday(at) * 24 + F.hour(at)
+
+
+def recon_feature_skew(spark: SparkSession, tables_dir: str, report_table: str | None = None) -> DataFrame:
+    """Drift between user features built by event time and by arrival time.
+
+    For each hour of the week a user has the number of events and the largest
+    payment, in whole units. Events that arrive in another hour than they
+    happened make the two versions differ. The features stay in long form, one
+    row per user and hour, so their number does not widen the plan.
+    """
+    events = distinct_events(spark, tables_dir).select(
+        "user_id", F.when(F.lower("event_type") == "payment", F.floor("amount")).alias("amount"),
+        F.explode(F.array(F.struct(F.lit("src").alias("side"), hour_of_week(F.col("ts")).alias("hour")),
+                          F.struct(F.lit("trg").alias("side"), hour_of_week(F.col("ingest_ts")).alias("hour")))).alias("at"))
+    sides = ["src", "trg"]
+    hourly = replace_table(events.groupBy("user_id", F.col("at.hour").alias("hour")).agg(*[
+        c for s in sides for c in (F.count_if(F.col("at.side") == s).alias(f"events_{s}"),
+                                   F.max(F.when(F.col("at.side") == s, F.col("amount"))).alias(f"top_{s}"))]),
+        f"{new_run_dir(spark, 'recon_feature_skew')}/hourly")
+    features = {"events": F.lit(0), "top": F.lit(None).cast("int")}
+
+    def named(feature: str, **columns: Column) -> Column:
+        return F.struct(F.format_string(f"{feature}_%03d", F.col("hour")).alias("variable"),
+                        *[c.alias(name) for name, c in columns.items()])
+
+    pairs = hourly.select(F.inline(F.array(*[
+        named(f, **{s: F.col(f"{f}_{s}") for s in sides}) for f in features])))
+    variables = spark.range(HOURS).withColumnRenamed("id", "hour").select(
+        F.inline(F.array(*[named(f, absent=absent) for f, absent in features.items()])))
+    stats = rc.long_stats(pairs, variables, hourly.select("user_id").distinct().count())
+    return replace_table(rc.drift_alerts(stats), report_table or f"{new_run_dir(spark, 'recon_feature_skew')}/report")

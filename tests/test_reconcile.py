@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import reconcile as rc
 from quarry.plans import reconcile_jobs as rj
+from quarry.session import new_run_dir
 from quarry.plans.oracles import oracle_sql
 from tests.compare import rows_of_spark, rows_of_duckdb, first_difference
 
@@ -121,3 +122,39 @@ def test_outside_paths_are_never_replaced(spark):
     with pytest.raises(Exception):
         replace_table(spark.range(3), outside)
     assert open(keep).read() == "not ours"
+
+
+def test_repair_of_hand_built_sides(spark):
+    schema = "id bigint, amt double, tier string, n {}, at int, {}"
+    src = spark.createDataFrame([(1, 1.0, None, 7, 1, "s"), (2, 2.0, "a", 8, 1, "s"), (3, None, "b", 9, 1, "s"),
+                                 (4, 4.0, "c", 1, 1, "s"), (6, 6.0, "d", 2, 1, "s")], schema.format("int", "a string"))
+    trg = spark.createDataFrame([(1, 1.0, None, "x", 5, "t"), (2, 2.0, "A", "x", 5, "t"), (3, None, "b", "x", 5, "t"),
+                                 (3, None, "b", "y", 6, "u"), (4, 4.0, "c", "x", 5, "t"), (4, None, "c", "x", 5, "t"),
+                                 (5, 5.0, "e", "x", 5, "t"), (None, 5.0, "e", "x", 5, "t")],
+                                schema.format("string", "b string"))
+    compared = rc.compare_rows(src, trg, "id", "at")
+    found = {r.id: (r.action, r.target_rows, r.changed) for r in compared.where("action is not null").collect()}
+    assert found == {2: ("update", 1, ["tier"]), 3: ("update", 2, []), 4: ("update", 2, ["amt"]), 5: ("delete", 1, []),
+                     None: ("delete", 1, []), 6: ("insert", 0, [])}
+    corrected = compared.where("corrected is not null").select("corrected.*")
+    assert corrected.schema.simpleString() == trg.schema.simpleString()
+    assert sorted(tuple(r) for r in corrected.collect())[2:] == [
+        (3, None, "b", "y", 6, "u"), (4, 4.0, "c", "x", 5, "t"), (6, 6.0, "d", "2", 1, None)]
+    assert rc.compare_rows(src, corrected, "id", "at").where("action is not null").count() == 0
+    assert rc.compare_rows(src, src, "id", "at").where("action is not null").count() == 0
+
+
+def test_repaired_target_needs_no_repair(spark, sf_small):
+    fixed = f"{new_run_dir(spark, 'test')}/fixed"
+    assert rj.recon_repair(spark, sf_small, fixed).count() > 0
+    src, _ = rj._sides(spark, sf_small)
+    again = rc.compare_rows(src, spark.read.parquet(fixed), "cust_ref_id", "last_upd_ts")
+    assert again.count() == src.count() and again.where("action is not null").count() == 0
+
+
+def test_long_stats_count_left_out_rows(spark):
+    pairs = spark.createDataFrame([("a", 2, 0), ("a", 0, 1), ("b", 4, None)], "variable string, src int, trg int")
+    variables = spark.createDataFrame([("a", 0), ("b", None), ("c", None), ("d", 0)], "variable string, absent int")
+    got = {r[0]: tuple(r)[1:] for r in rc.long_stats(pairs, variables, 10).collect()}
+    assert got == {"a": (10, 10, 10, 9, 9, 0.2, 0.1), "b": (10, 1, 0, 0, 0, 4.0, None), "c": (10, 0, 0, 0, 0, None, None),
+                   "d": (10, 10, 10, 10, 10, 0.0, 0.0)}
