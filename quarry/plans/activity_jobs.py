@@ -8,10 +8,14 @@ pushed into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import insights, sessions
+from quarry.operators import churn, insights, sessions
+from quarry.session import new_run_dir
+from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
 
 ACTIVITY = "user_activity"
@@ -75,3 +79,12 @@ def eda_top_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten dimension values whose mean payment amount deviates most, by z-score."""
     pay = payment_events(spark, tables_dir, INSIGHT_DIMENSIONS + ["amount"])
     return insights.top_insights(pay, INSIGHT_DIMENSIONS, "amount", k=10)
+
+
+def churn_scores(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2026, 6, 1),
+                 model_path: str | None = None) -> DataFrame:
+    """Every user's risk of no event in the 30 days from the cut-off on, and
+    whether that came true. The model, learned from earlier periods, is saved."""
+    run = new_run_dir(spark, "churn_scores")
+    days = replace_table(churn.user_days(activity(spark, tables_dir)), f"{run}/user_days")
+    return churn.score_churn(days, cutoff, churn.fit_churn(days, cutoff, model_path or f"{run}/model"))
