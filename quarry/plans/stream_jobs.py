@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir
+from quarry.sources.batches import read_batches
 from quarry.sources.tables import read_table
 from quarry.streaming import memory_sink, sessions, topics
 
@@ -68,6 +69,15 @@ def stream_dedup_insert(spark: SparkSession, tables_dir: str, run: str | None =
     return memory_sink.inserted(spark, store).select("session_id", "user_id", "message", "timestamp")
 
 
+def memory_vector_backfill(spark: SparkSession, tables_dir: str, embedder, run: str | None = None) -> DataFrame:
+    """The memory store, arrived messages included, after every message without
+    a vector got one from ``embedder`` (texts to vectors)."""
+    run = run or new_run_dir(spark, "memory_vector_backfill")
+    stream_dedup_insert(spark, tables_dir, run)
+    memory_sink.fill_vectors(spark, f"{run}/memory_store", embedder)
+    return read_batches(spark, f"{run}/memory_store").select(*memory_sink.INSERTED_COLUMNS)
+
+
 def session_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                    lateness: str = "4 days", max_files_per_trigger: int = 1,
                    state_partitions: int | None = None) -> DataFrame:

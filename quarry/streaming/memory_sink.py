@@ -9,23 +9,22 @@ Each micro-batch is handled by ``foreachBatch``:
    message trimmed of Unicode white space, keeping the first record in
    (timestamp, partition, offset) order;
 3. keys already in the store are dropped by an anti join; the rest get new
-   ids and are written as the batch's own partition of the store.
-
-The store is a folder partitioned by ``batch_id`` (the given rows sit in
-``batch_id=-1``). A batch only reads the partitions of earlier batches, and
-a batch whose partition is already committed (it has ``_SUCCESS``) is not
-written again, so a batch replayed after a failure inserts nothing twice.
-Nothing is ever deleted: an unfinished attempt leaves only Spark's
-``_temporary`` staging files, which readers skip.
+   ids and are written as a batch of the store.
+
+The store is a table of batches (``quarry.sources.batches``); the rows it
+starts from are batch -1. A batch only reads earlier ones, and a finished batch
+is not written again, so one replayed after a failure inserts nothing twice,
+also where the broken attempt had already written files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_unicode
 from quarry.operators.memory import ANONYMOUS, KEYS, embed, unseen
+from quarry.sources.batches import finished_batches, read_batches, write_batch
 
 INSERTED_COLUMNS = ["id", "session_id", "user_id", "message", "embedding", "timestamp"]
 
@@ -67,37 +66,42 @@ def batch_writer(store: str, quarantine: str, embedder=None):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{store}/batch_id={batch_id}"
-        if _committed(spark, target):
+        done = finished_batches(spark, store)
+        if batch_id in done:
             return
         parsed = parse_messages(batch).persist()
-        held = f"{quarantine}/batch_id={batch_id}"
-        if not _committed(spark, held):
-            (parsed.where(~F.col("valid")).select("partition", "offset", "value")
-             .write.mode("append").parquet(held))
-        stored = spark.read.parquet(store).where(F.col("batch_id") < batch_id)
+        if batch_id not in finished_batches(spark, quarantine):
+            write_batch(parsed.where(~F.col("valid")).select("partition", "offset", "value"), quarantine, batch_id)
+        stored = read_batches(spark, store, [b for b in done if b < batch_id])
         fresh = new_messages(parsed, stored)
         top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         rows = fresh.select((top + 1 + F.monotonically_increasing_id()).alias("id"), "session_id", "user_id",
                             "message", F.lit(None).cast("array<float>").alias("embedding"), "timestamp")
-        (embed(rows, embedder) if embedder else rows).write.mode("append").parquet(target)
+        write_batch(embed(rows, embedder) if embedder else rows, store, batch_id)
         parsed.unpersist()
     return write
 
 
-def _committed(spark, path: str) -> bool:
-    """Whether a write to ``path`` finished (Spark's job commit leaves ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def seed_store(store_rows: DataFrame, store: str) -> None:
+    """Write the rows the store starts from, unless an earlier run has done so."""
+    if -1 not in finished_batches(store_rows.sparkSession, store):
+        write_batch(store_rows.select(*INSERTED_COLUMNS), store, -1)
 
 
-def seed_store(store_rows: DataFrame, store: str) -> None:
-    """Write the rows the store starts from as its ``batch_id=-1`` partition,
-    unless an earlier run has done so."""
-    if _committed(store_rows.sparkSession, f"{store}/batch_id=-1"):
-        return
-    store_rows.select(*INSERTED_COLUMNS).write.mode("errorifexists").parquet(f"{store}/batch_id=-1")
+def fill_vectors(spark: SparkSession, store: str, embedder) -> list[int]:
+    """Give every stored message without a vector one from ``embedder``.
+
+    Only these messages are embedded, and only batches that hold one are
+    written again; rows with a vector stay as they are. Empty messages keep
+    NULL. Returns the batches that changed: none where nothing was missing.
+    """
+    missing = F.col("embedding").isNull() & (F.length("message") > 0)
+    touched = [r.batch_id for r in read_batches(spark, store).where(missing).select("batch_id").distinct().collect()]
+    for batch_id in sorted(touched):
+        rows = read_batches(spark, store, [batch_id]).select(*INSERTED_COLUMNS)
+        kept = rows.where(~F.coalesce(missing, F.lit(False)))
+        write_batch(kept.unionByName(embed(rows.where(missing), embedder)), store, batch_id)
+    return touched
 
 
 def run(records: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True, embedder=None):
@@ -112,6 +116,6 @@ def run(records: DataFrame, store: str, quarantine: str, checkpoint: str, availa
     return query
 
 
-def inserted(spark, store: str) -> DataFrame:
+def inserted(spark: SparkSession, store: str) -> DataFrame:
     """Rows the stream added to the store."""
-    return spark.read.parquet(store).where(F.col("batch_id") >= 0).drop("batch_id")
+    return read_batches(spark, store).where("batch_id >= 0").drop("batch_id")

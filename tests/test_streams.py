@@ -2,9 +2,11 @@ import datetime as dt
 
 from quarry.plans import stream_jobs
 from quarry.session import new_run_dir
+from quarry.sources.batches import finished_batches, read_batches, write_batch
 from quarry.streaming import memory_sink, sessions, topics
 
 T0 = dt.datetime(2026, 1, 1)
+STORE_SCHEMA = "id bigint, session_id string, user_id string, message string, embedding array<float>, timestamp timestamp_ntz"
 
 
 def records(spark, rows):
@@ -28,8 +30,7 @@ def test_consume_resumes_without_loss_or_repeat(spark):
 def test_dedup_insert_stream(spark):
     run = new_run_dir(spark, "test_dedup_stream")
     src, store = f"{run}/topic", f"{run}/store"
-    store_schema = "id bigint, session_id string, user_id string, message string, embedding array<float>, timestamp timestamp_ntz"
-    memory_sink.seed_store(spark.createDataFrame([(1, "s", "u", "known", None, T0)], store_schema), store)
+    memory_sink.seed_store(spark.createDataFrame([(1, "s", "u", "known", None, T0)], STORE_SCHEMA), store)
     # Made-up chat messages: a stored one, repeats with white space, a bad record.
     records(spark, [
         (None, b'{"session_id": "s", "user_id": "u", "message": " known "}', "t", 0, 0, T0),
@@ -45,7 +46,7 @@ def test_dedup_insert_stream(spark):
     got = sorted((r.user_id, r.message, r.timestamp) for r in memory_sink.inserted(spark, store).collect())
     assert got == [("anonymous", "later", T0 + dt.timedelta(seconds=9)),
                    ("anonymous", "new", T0 + dt.timedelta(seconds=1))]
-    assert spark.read.parquet(f"{run}/q").count() == 2
+    assert read_batches(spark, f"{run}/q").count() == 2
 
 
 def test_dedup_insert_job_resumes(spark, sf_tiny):
@@ -56,6 +57,42 @@ def test_dedup_insert_job_resumes(spark, sf_tiny):
     assert memory_sink.inserted(spark, f"{run}/memory_store").where("embedding is null").count() == 0
 
 
+def test_replay_after_a_broken_commit_repeats_nothing(spark):
+    run = new_run_dir(spark, "test_replay")
+    store, message = f"{run}/store", b'{"session_id": "s", "message": "new"}'
+    memory_sink.seed_store(spark.createDataFrame([(1, "s", "u", "old", None, T0)], STORE_SCHEMA), store)
+    batch = records(spark, [(None, message, "t", 0, 1, T0), (None, b"7", "t", 0, 2, T0)])
+    # An attempt that wrote its files but did not get to finish.
+    for table in (store, f"{run}/q"):
+        left = read_batches(spark, store).drop("batch_id")
+        left.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=0/version=0")
+    write = memory_sink.batch_writer(store, f"{run}/q")
+    for _ in range(2):
+        write(batch, 0)
+        assert [r.message for r in memory_sink.inserted(spark, store).collect()] == ["new"]
+        assert read_batches(spark, f"{run}/q").count() == 1
+
+
+def test_missing_vectors_are_filled_once(spark):
+    store, asked = f"{new_run_dir(spark, 'test_fill')}/store", spark.sparkContext.accumulator(0)
+    rows = [[(1, "s", "u", "a", [0.5], T0), (2, "s", "u", "bb", None, T0), (3, "s", "u", "", None, T0)],
+            [(4, "s", "u", "c", [0.25], T0)], [(5, "s", "u", "bb", None, T0)]]
+    for i, batch in enumerate(rows):
+        write_batch(spark.createDataFrame(batch, STORE_SCHEMA), store, i)
+
+    def embedder(texts):
+        asked.add(len(texts))
+        return [[float(len(t))] for t in texts]
+
+    before = finished_batches(spark, store)
+    assert sorted(memory_sink.fill_vectors(spark, store, embedder)) == [0, 2] and asked.value == 2
+    after = finished_batches(spark, store)
+    assert after[1] == before[1] and after[0] != before[0]
+    got = {r.id: (r.message, r.embedding, r.timestamp) for r in read_batches(spark, store).collect()}
+    assert got == {1: ("a", [0.5], T0), 2: ("bb", [2.0], T0), 3: ("", None, T0), 4: ("c", [0.25], T0), 5: ("bb", [2.0], T0)}
+    assert memory_sink.fill_vectors(spark, store, embedder) == [] and finished_batches(spark, store) == after
+
+
 def test_stream_sessions_close_and_match_batch(spark):
     run = new_run_dir(spark, "test_stream_sessions")
     src = f"{run}/events"
