@@ -244,3 +244,23 @@ def top_insights(df: DataFrame, dims: list[str], measure: str, k: int = 10) -> D
                          F.col("value").asc_nulls_first()).limit(k)
     w = Window.orderBy(F.abs("z").desc_nulls_last(), F.col("dimension").asc(), F.col("value").asc_nulls_first())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "dimension", "value", "n", "group_mean", "z")
+
+
+def rate_monitor(events: DataFrame, day: str, groups: list[str], hit: Column, base_days: int = 28,
+                 limit: float = 3.29) -> DataFrame:
+    """Daily share of events that are a ``hit``, against the days before.
+
+    One row per day and combination of ``groups`` with an event; NULL is a
+    value of its own. ``base_events`` and ``base_rate`` pool the ``base_days``
+    calendar days before the day, which may be absent. ``z`` is the rate's
+    distance from the base rate in standard errors, NULL where the base rate is
+    NULL, 0 or 1; beyond ``limit`` a day is ``unusual``.
+    """
+    daily = events.groupBy(day, *groups).agg(F.count(F.lit(1)).alias("events"), F.count_if(hit).alias("hits"))
+    before = Window.partitionBy(*groups).orderBy(F.unix_date(day)).rangeBetween(-base_days, -1)
+    rate, base = F.col("hits") / F.col("events"), F.col("base_rate")
+    spread = F.sqrt(base * (1 - base) / F.col("events"))
+    return (daily.withColumns({"rate": rate, "base_events": F.coalesce(F.sum("events").over(before), F.lit(0)),
+                               "base_rate": F.try_divide(F.sum("hits").over(before), F.sum("events").over(before))})
+            .withColumn("z", F.try_divide(F.col("rate") - base, spread))
+            .withColumn("unusual", F.coalesce(F.abs("z") > limit, F.lit(False))))

@@ -90,6 +90,36 @@ def last_events(turns: DataFrame, n: int = 5) -> DataFrame:
     return with_seq.select("session_id", F.row_number().over(w_pos).cast("int").alias("pos"), "seq", "role", "message")
 
 
+def session_digest(turns: DataFrame, n: int = 5) -> DataFrame:
+    """One row per session: how many questions it had and how they ended, its
+    first and last time, and the last ``n`` messages of the user and the agent.
+
+    A question ends as its last step (by ``step_no``, ``asked_at``,
+    ``turn_id``) is routed: ``FINISH`` answers it, ``QUESTION`` asks back, any
+    other route leaves it unfinished. Messages are limited to ``n`` per session
+    and role inside each task, before they are shuffled.
+    """
+    last = F.max_by("next_route", F.struct("step_no", "asked_at", "turn_id"))
+    route = F.col("route")
+    ends = (turns.groupBy("session_id", "question_id")
+            .agg(last.alias("route"), F.min("asked_at").alias("first_at"), F.max("asked_at").alias("last_at"))
+            .groupBy("session_id").agg(
+                F.count(F.lit(1)).alias("questions"), F.count_if(route == "FINISH").alias("answered"),
+                F.count_if(route == "QUESTION").alias("asked_back"),
+                F.count_if(~F.coalesce(route.isin("FINISH", "QUESTION"), F.lit(False))).alias("unfinished"),
+                F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
+    recent = Window.partitionBy("session_id", "role").orderBy(*_event_order(descending=True))
+    tail = episode_events(turns).withColumn("_from_end", F.row_number().over(recent)).where(F.col("_from_end") <= n)
+
+    def messages(role: str) -> Column:
+        # Structs keep NULL messages in the list.
+        said = F.collect_list(F.when(F.col("role") == role, F.struct((-F.col("_from_end")).alias("at"), "message")))
+        return F.transform(F.array_sort(said), lambda m: m["message"])
+
+    talk = tail.groupBy("session_id").agg(messages("user").alias("last_user"), messages("metaagent").alias("last_agent"))
+    return ends.join(talk, "session_id")
+
+
 def exchanges(turns: DataFrame) -> DataFrame:
     """One row per question: when it was asked, the question and the final reply.
 

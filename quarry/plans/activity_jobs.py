@@ -88,3 +88,14 @@ def churn_scores(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date
     run = new_run_dir(spark, "churn_scores")
     days = replace_table(churn.user_days(activity(spark, tables_dir)), f"{run}/user_days")
     return churn.score_churn(days, cutoff, churn.fit_churn(days, cutoff, model_path or f"{run}/model"))
+
+
+def payment_decline_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily decline rate by merchant category and cross-border flag, with the
+    days that depart from the four weeks before."""
+    groups = ["merchant_category", "cross_border"]
+    pay = payment_events(spark, tables_dir, ["ts", "txn_status", *groups]).where("txn_status is not null")
+    days = insights.rate_monitor(pay.withColumn("day", F.to_date("ts")), "day", groups, F.col("txn_status") == "declined")
+    return days.select("day", *groups, F.col("events").alias("payments"), F.col("hits").alias("declined"),
+                       F.col("rate").alias("decline_rate"), F.col("base_events").alias("base_payments"), "base_rate",
+                       "z", "unusual")

@@ -56,6 +56,11 @@ def memory_last_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mem.last_events(turns(spark, tables_dir), 5)
 
 
+def chat_session_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chat session in one row, for whoever takes it over."""
+    return mem.session_digest(read_table(spark, tables_dir, TURNS))
+
+
 def memory_exchange_log(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
     """One exchange per question with its final reply, appended to the exchange log."""
     rows = mem.exchanges(turns(spark, tables_dir))
