@@ -191,3 +191,85 @@ def props_structure(events: DataFrame, type_col: str = "event_type", json_col: s
                  F.sum("unparsed").alias("unparsed"))
             .select("event_type", "path", F.col("events").cast("bigint"), "types",
                     F.when(F.col("path").isNull(), F.col("unparsed")).cast("bigint").alias("unparsed")))
+
+
+# ---------------------------------------------------------------- records
+
+#: A file's records leave Python in batches of so many.
+RECORDS_PER_BATCH = 1000
+
+RECORD_SCHEMA = "doc_id long, records long, pos long, record string, error string"
+LEAF_SCHEMA = "doc_id long, records long, path string, type string, leaves long, filled long"
+
+
+def split_records(docs: DataFrame) -> DataFrame:
+    """Every record of every file (``doc_id``, ``body``) as JSON text.
+
+    Records are the elements of an array root or the values of an object root;
+    ``records`` is their number and ``pos`` counts them from 0. A file without
+    records has one row with the reason in ``error``.
+    """
+    ship_package(docs.sparkSession)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
+                yield from batched(doc_id, body)
+
+    def batched(doc_id: int, body: str | None) -> Iterator[pd.DataFrame]:
+        try:
+            doc = parse(body)
+        except (ValueError, TypeError, RecursionError):
+            doc, error = [], "invalid json"
+        else:
+            error = None if isinstance(doc, (dict, list)) else "unsupported root"
+        found = [] if error else list(doc.values()) if isinstance(doc, dict) else doc
+        if not found:
+            found, count, error = [None], 0, error or "no records"
+        else:
+            count = len(found)
+        for start in range(0, len(found), RECORDS_PER_BATCH):
+            part = found[start:start + RECORDS_PER_BATCH]
+            yield pd.DataFrame({"doc_id": doc_id, "records": count, "pos": range(start, start + len(part)),
+                                "record": [None if error else compact(well_formed(r)) for r in part], "error": error})
+
+    return docs.select("doc_id", "body").mapInPandas(split, RECORD_SCHEMA)
+
+
+def record_leaves(record) -> Iterator[tuple[str, str]]:
+    """Path and type of every leaf of a record; every element of an array is visited."""
+    stack = [(record, "")]
+    while stack:
+        value, path = stack.pop()
+        if isinstance(value, dict):
+            stack += [(v, f"{path}.{k}" if path else k) for k, v in value.items()]
+        elif isinstance(value, list):
+            stack += [(v, f"{path}[]") for v in value]
+        else:
+            yield path, type(value).__name__
+
+
+def completeness(records: DataFrame) -> DataFrame:
+    """Per file and leaf path, in how many of its records it is filled.
+
+    ``records`` comes from ``split_records``. Each task counts its own records
+    before the shuffle, so a file with very many is counted by many tasks.
+    """
+    ship_package(records.sparkSession)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            leaves, filled = Counter(), Counter()
+            for doc_id, size, text in zip(pdf["doc_id"], pdf["records"], pdf["record"]):
+                found = Counter(record_leaves(json.loads(text)))
+                leaves.update({(doc_id, size, *leaf): n for leaf, n in found.items()})
+                filled.update({(doc_id, size, path) for path, kind in found if kind != "NoneType"})
+            rows = [(*leaf, n, 0) for leaf, n in leaves.items()] + [(*where, None, 0, n) for where, n in filled.items()]
+            yield pd.DataFrame(rows, columns=["doc_id", "records", "path", "type", "leaves", "filled"])
+
+    counted = records.where("error is null").select("doc_id", "records", "record").mapInPandas(count, LEAF_SCHEMA)
+    return (counted.groupBy("doc_id", "path")
+            .agg(F.max("records").alias("records"), F.sum("filled").alias("filled"), F.sum("leaves").alias("leaves"),
+                 F.array_sort(F.collect_set("type")).alias("types"))
+            .select("doc_id", "path", "records", "filled", (F.col("filled") / F.col("records")).alias("completeness"),
+                    "leaves", "types"))

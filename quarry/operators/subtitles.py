@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import words
+from quarry.functions.text import strip_unicode, words
 
 MAX_WORDS = 7
 MIN_SECONDS = 3.0
@@ -91,3 +91,49 @@ def srt_documents(split: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "block"))), lambda x: x["block"]),
                      "").alias("srt"))
     return g.select("clip_id", "cue_count", "srt")
+
+
+# Spans are joined within so many seconds first, then across these stretches,
+# so a clip with very many cues is not joined in one task.
+STRETCH_S = 600
+
+
+def _islands(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans (``from_s``, ``to_s``) of each key joined where they touch or overlap."""
+    order = Window.partitionBy(*keys).orderBy("from_s", "to_s")
+    reach = F.max("to_s").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce((F.col("from_s") > reach).cast("int"), F.lit(1))
+    return (spans.withColumn("_new", begins).withColumn("_island", F.sum("_new").over(order))
+            .groupBy(*keys, "_island").agg(F.min("from_s").alias("from_s"), F.max("to_s").alias("to_s")).drop("_island"))
+
+
+def coverage(clips: DataFrame, cues: DataFrame) -> DataFrame:
+    """How well cues cover their clip's audio.
+
+    ``clips`` has ``clip_id`` and ``duration_s`` (NULL where unknown), ``cues``
+    ``clip_id, seq, start_s, end_s, text``; rows with one clip and ``seq`` are
+    copies. Every clip found on either side gets a row. Cues with text cover the
+    time from start to end within the audio, overlaps once; ``longest_gap_s`` is
+    the longest stretch left, ``overrun_s`` how far the last cue ends after the
+    audio. Without a duration these, and the share covered, are NULL.
+    """
+    cues = cues.dropDuplicates(["clip_id", "seq"]).withColumn(
+        "_spoken", F.coalesce(F.length(strip_unicode("text")) > 0, F.lit(False)))
+    counts = cues.groupBy("clip_id").agg(F.count(F.lit(1)).alias("cues"), F.count_if("_spoken").alias("spoken"),
+                                         F.max("end_s").alias("last_end"))
+    spans = (cues.where("_spoken and end_s > start_s").join(clips, "clip_id", "left")
+             .select("clip_id", F.greatest("start_s", F.lit(0.0)).alias("from_s"), F.least("end_s", "duration_s").alias("to_s"))
+             .where("to_s > from_s").withColumn("_stretch", F.floor(F.col("from_s") / STRETCH_S)))
+    islands = _islands(_islands(spans, ["clip_id", "_stretch"]).drop("_stretch"), ["clip_id"])
+    earlier = F.lag("to_s", 1, 0.0).over(Window.partitionBy("clip_id").orderBy("from_s"))
+    covered = (islands.withColumn("_gap", F.col("from_s") - earlier).groupBy("clip_id")
+               .agg(F.sum(F.col("to_s") - F.col("from_s")).alias("_covered"), F.max("_gap").alias("_gap"),
+                    F.max("to_s").alias("_covered_to")))
+    zero, long = F.lit(0.0), F.col("duration_s")
+    known = long.isNotNull()
+    return (clips.join(counts, "clip_id", "full_outer").join(covered, "clip_id", "left")
+            .withColumn("covered_s", F.coalesce("_covered", zero))
+            .select("clip_id", "duration_s", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cues", "spoken")],
+                    "covered_s", F.try_divide("covered_s", "duration_s").alias("coverage"),
+                    F.when(known, F.greatest("_gap", long - F.coalesce("_covered_to", zero), zero)).alias("longest_gap_s"),
+                    F.when(known, F.greatest(F.col("last_end") - long, zero)).alias("overrun_s")))

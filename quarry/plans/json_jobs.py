@@ -3,12 +3,13 @@ the activity stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import jsonprofile as jp
 from quarry.plans.activity_jobs import activity
 from quarry.session import new_run_dir
+from quarry.sources.files import read_documents
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
 
@@ -51,3 +52,22 @@ def activity_props_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
               .dropDuplicates(["event_id"])
               .select(F.lower("event_type").alias("event_type"), "props"))
     return jp.props_structure(events)
+
+
+def json_dataset_onboard(spark: SparkSession, folder: str, glob: str = "*.json", doc_id: Column | None = None,
+                         run: str | None = None) -> DataFrame:
+    """How completely the records of uploaded JSON files are filled, field by field.
+
+    Every file of ``folder`` is read whole; ``doc_id`` derives its id from
+    ``file_name``, otherwise it is a hash of the path. Stores under ``run`` the
+    ``records``, this report as ``fields``, and ``rejected``: files without a
+    row in it, with the reason.
+    """
+    run = run or new_run_dir(spark, "json_dataset_onboard")
+    files = read_documents(spark, folder, glob)
+    split = replace_table(jp.split_records(files.withColumn("doc_id", doc_id) if doc_id is not None else files),
+                          f"{run}/records")
+    fields = replace_table(jp.completeness(split), f"{run}/fields")
+    without = split.where("pos = 0").join(fields.select("doc_id"), "doc_id", "left_anti")
+    replace_table(without.select("doc_id", F.coalesce("error", F.lit("no fields")).alias("reason")), f"{run}/rejected")
+    return fields

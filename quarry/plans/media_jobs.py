@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import audio, subtitles
 from quarry.session import new_run_dir, path_write_mode
+from quarry.sources.files import read_wav_lengths
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
 
@@ -98,3 +99,12 @@ def subtitle_job(spark: SparkSession, tables_dir: str, recogniser: audio.Recogni
     recognised = replace_table(audio.transcribe(rated, recogniser), f"{run}/recognised")
     split = subtitles.split_cues(audio.cues(recognised))
     return write_subtitles(split, run)
+
+
+def subtitle_quality_check(spark: SparkSession, tables_dir: str, wav_folder: str) -> DataFrame:
+    """Coverage, longest gap and overrun of each clip's subtitles against its
+    audio, a file ``clip_<id>.wav`` in ``wav_folder``."""
+    number = F.regexp_extract("file_name", r"clip_(-?\d+)\.wav$", 1).try_cast("bigint")
+    lengths = read_wav_lengths(spark, wav_folder).select(number.alias("clip_id"), "duration_s")
+    known = clips(spark, tables_dir).select("clip_id").join(lengths, "clip_id", "left")
+    return subtitles.coverage(known, read_table(spark, tables_dir, CUES))

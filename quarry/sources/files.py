@@ -66,3 +66,23 @@ def read_wav_files(spark: SparkSession, path: str, glob: str = "*.wav") -> DataF
     decoded = files.select(F.xxhash64("path").alias("clip_id"), F.col("path").alias("file_name"),
                            decode("content").alias("d"))
     return decoded.select("clip_id", "file_name", "d.rate", "d.samples")
+
+
+def read_wav_lengths(spark: SparkSession, path: str, glob: str = "*.wav") -> DataFrame:
+    """``file_name`` and ``duration_s`` of every WAV file, from its header; NULL
+    where there is none."""
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+
+    def length(data: bytes) -> float | None:
+        try:
+            with wave.open(io.BytesIO(data)) as w:
+                return w.getnframes() / w.getframerate()
+        except (wave.Error, EOFError):
+            return None
+
+    @F.pandas_udf("double")
+    def lengths(content: pd.Series) -> pd.Series:
+        return content.map(length).astype("float64")
+
+    return files.select(F.col("path").alias("file_name"), F.nanvl(lengths("content"), F.lit(None)).alias("duration_s"))

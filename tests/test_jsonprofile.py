@@ -1,6 +1,11 @@
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import jsonprofile as jp
+from quarry.plans import json_jobs
+from quarry.session import new_run_dir
 
 # Small made-up documents covering nesting, mixed types, empty containers,
 # scalar roots, dotted keys, repeated keys and broken text.
@@ -116,3 +121,23 @@ def test_paths_and_issues_match_a_local_walk(spark, sf_small):
     expected = {p: (len(ds), sorted(ts)) for p, (ds, ts) in per_path.items() if len(ds) < len(docs) or len(ts) > 1}
     issues = {r.path: (r.docs, r.types) for r in json_jobs.json_structural_issues(spark, sf_small).collect()}
     assert issues == expected
+
+
+def test_onboarded_files_equal_a_plain_walk(spark, monkeypatch):
+    monkeypatch.setattr(jp, "RECORDS_PER_BATCH", 7)
+    long = [{"a": i if i % 3 else None, "b": {"c d": [i, "x", None]}, "e": []} for i in range(50)]
+    bodies = {1: json.dumps(long), 2: '{"x": 1, "x": {"é.f": 2.5}, "y": [true, [null]]}', 3: "[1, ", 4: "7", 5: "[]", 6: '[{}, [[]]]',
+              7: '[{"k": NaN}]', 8: '["\\ud83d", null]'}
+    run = new_run_dir(spark, "test_onboard")
+    spark.createDataFrame(list(bodies.items()), "doc_id long, body string").repartition("doc_id").write.partitionBy(
+        "doc_id").text(f"{run}/files")
+    number = F.regexp_extract("file_name", r"doc_id=(\d+)", 1).cast("long")
+    got = {(r.doc_id, r.path): tuple(r)[2:] for r in json_jobs.json_dataset_onboard(
+        spark, f"{run}/files", "*.txt", number, f"{run}/out").collect()}
+    assert got == {
+        (1, "a"): (50, 33, 0.66, 50, ["NoneType", "int"]), (1, "b.c d[]"): (50, 50, 1.0, 150, ["NoneType", "int", "str"]),
+        (2, "é.f"): (2, 1, 0.5, 1, ["float"]), (2, "[]"): (2, 1, 0.5, 1, ["bool"]), (2, "[][]"): (2, 0, 0.0, 1, ["NoneType"]),
+        (8, ""): (2, 1, 0.5, 2, ["NoneType", "str"])}
+    reasons = {r.doc_id: r.reason for r in spark.read.parquet(f"{run}/out/rejected").collect()}
+    assert reasons == {3: "invalid json", 4: "unsupported root", 5: "no records", 6: "no fields", 7: "invalid json"}
+    assert spark.read.parquet(f"{run}/out/records").where("error is null").count() == 56

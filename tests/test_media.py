@@ -1,7 +1,9 @@
 import io
+import random
 import wave
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import audio, subtitles
@@ -135,3 +137,27 @@ def test_exported_wav_files_read_back(spark, sf_tiny):
     for cid, (rate, samples) in enhanced.items():
         r = back[f"clip_{cid}.wav"]
         assert r.rate == rate and np.allclose(np.array(r.samples), np.array(samples), atol=1 / 16384)
+
+
+def test_coverage_equals_a_plain_sweep(spark):
+    rng = random.Random(8)
+    clips = {i: rng.choice([None, 0.0, 30.0, 1500.0]) for i in range(30)}
+    cues = [(i % 33, s, a := rng.uniform(-5, 1700) if i % 2 else rng.uniform(-2, 33), a + rng.uniform(-1, 40),
+             rng.choice(["hi", " \u2003", None, ""]) if rng.random() < 0.5 else "text") for i in range(33) for s in range(rng.randint(0, 40))]
+    got = {r.clip_id: tuple(r)[1:] for r in subtitles.coverage(
+        spark.createDataFrame(list(clips.items()), "clip_id long, duration_s double"),
+        spark.createDataFrame(cues + cues[:50], "clip_id long, seq int, start_s double, end_s double, text string")).collect()}
+    assert set(got) == set(clips) | {c[0] for c in cues}
+    for i, found in got.items():
+        long, mine = clips.get(i), [c for c in cues if c[0] == i]
+        spoken = [c for c in mine if (c[4] or "").strip()]
+        spans = sorted((max(a, 0.0), b if long is None else min(b, long)) for _, _, a, b, _ in spoken)
+        covered, at, gap = 0.0, 0.0, 0.0
+        for a, b in spans:
+            if b > a:
+                gap, covered, at = max(gap, a - at), covered + max(0.0, b - max(a, at)), max(at, b)
+        expected = [long, len(mine), len(spoken), covered, covered / long if long else None, None, None]
+        if long is not None:
+            expected[5:] = [max(gap, long - at), max([0.0] + [c[3] - long for c in mine])]
+        assert [x is None for x in found] == [x is None for x in expected]
+        assert [x for x in found if x is not None] == pytest.approx([x for x in expected if x is not None])
