@@ -12,6 +12,7 @@ caller supplies, on batches of windows.
 from __future__ import annotations
 
 import io
+import re
 import wave
 from collections.abc import Callable, Iterator
 
@@ -233,6 +234,11 @@ def encode_wav(clips: DataFrame) -> DataFrame:
     return clips.where(F.col("samples").isNotNull()).select("clip_id", encode("samples", "rate").alias("wav"))
 
 
+def arrow_address(folder: str) -> str:
+    """A storage address as Arrow spells it: Hadoop's ``s3a`` and ``s3n`` are ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
     """Write each clip's WAV bytes to ``folder/clip_<id>.wav`` from the executors.
 
@@ -243,7 +249,7 @@ def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
     ship_package(encoded.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, base = FileSystem.from_uri(folder) if ":/" in folder else (LocalFileSystem(), folder)
+        store, base = FileSystem.from_uri(arrow_address(folder)) if ":/" in folder else (LocalFileSystem(), folder)
         store.create_dir(base, recursive=True)
         for pdf in batches:
             paths, sizes = [], []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html as html_lib
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -116,8 +116,9 @@ _SENTENCE = re.compile(r"[.!?\r\n]+")
 _NEGATION = re.compile(r"\b(?:not|never|don't)\b")
 _PERCENT = re.compile(r"(\d+)\s?% off")
 _NUMBER = r"\$\s?([0-9][0-9,]*(?:\.[0-9]+)?)"
-_WAS_NOW = re.compile(r"was " + _NUMBER + r".*?now " + _NUMBER)
-_ONLY_ORIGINAL = re.compile(r"only " + _NUMBER + r".*?original price: " + _NUMBER)
+# The word before an old or a new price, in either order of naming them.
+_OLD_FIRST = re.compile(r"(was|now) " + _NUMBER)
+_NEW_FIRST = re.compile(r"(only|original price:) " + _NUMBER)
 
 # Phrases of each signal, as they appear in lower-cased page text.
 URGENCY = ["hurry", "limited time", "act fast", "offer ends", "expires", "left in stock"]
@@ -146,11 +147,8 @@ def _says(sentences: list[str], phrases: list[str]) -> bool:
     return False
 
 
-def _amount(text: str) -> Decimal | None:
-    try:
-        return Decimal(text.replace(",", ""))
-    except InvalidOperation:
-        return None
+def _amount(text: str) -> Decimal:
+    return Decimal(text.replace(",", ""))
 
 
 def _steep(text: str, sentences: list[str], threshold: int) -> bool:
@@ -158,15 +156,25 @@ def _steep(text: str, sentences: list[str], threshold: int) -> bool:
         for m in _PERCENT.finditer(s):
             if int(m.group(1)) >= threshold and _affirmed(s, m.start()):
                 return True
-    for line in text.splitlines():
-        for m in _WAS_NOW.finditer(line):
-            a, b = _amount(m.group(1)), _amount(m.group(2))
-            if a is not None and b is not None and 10 * b <= 3 * a:
-                return True
-        for m in _ONLY_ORIGINAL.finditer(line):
-            b, a = _amount(m.group(1)), _amount(m.group(2))
-            if a is not None and b is not None and 10 * b <= 3 * a:
-                return True
+    return any(_price_falls(line) for line in text.splitlines())
+
+
+def _price_falls(line: str) -> bool:
+    """Whether any old price of a line is followed by a new one of at most 30 %,
+    or any new price by such an old one."""
+    highest = lowest = None
+    for word, number in _OLD_FIRST.findall(line):
+        price = _amount(number)
+        if word == "was":
+            highest = price if highest is None else max(highest, price)
+        elif highest is not None and 10 * price <= 3 * highest:
+            return True
+    for word, number in _NEW_FIRST.findall(line):
+        price = _amount(number)
+        if word == "only":
+            lowest = price if lowest is None else min(lowest, price)
+        elif lowest is not None and 10 * lowest <= 3 * price:
+            return True
     return False
 
 

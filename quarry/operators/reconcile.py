@@ -125,7 +125,8 @@ def _per_key(df: DataFrame, key: str, specs: list[ColumnSpec], parse_text: bool,
                 v = _as_double(types[s.name], c) if parse_text else c.cast("double")
                 aggs.append(F.count(F.when(v == 0, F.lit(1))).alias(f"{prefix}z{i}_{b}"))
                 aggs.append(F.sum(v).alias(f"{prefix}s{i}_{b}"))
-                aggs.append(F.count(v).alias(f"{prefix}v{i}_{b}"))
+                if parse_text:
+                    aggs.append(F.count(v).alias(f"{prefix}v{i}_{b}"))
     return (df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).alias("_k"))
               .agg(*aggs))
@@ -154,6 +155,8 @@ def column_stats(src: DataFrame, trg: DataFrame, src_key: str, trg_key: str, mar
     pairs = s.join(t, "_k")
 
     tn = F.col("t_n_all")
+    # Text may hold values that are no numbers; elsewhere every value is one.
+    v = "v" if parse_text else "c"
     aggs = []
     for m in markets:
         sn = F.col(f"s_n_{m}")
@@ -166,8 +169,8 @@ def column_stats(src: DataFrame, trg: DataFrame, src_key: str, trg_key: str, mar
                          F.sum(F.col(f"t_z{i}_all") * sn).alias(f"trg_zero{i}_{m}"),
                          F.sum(F.col(f"s_s{i}_{m}") * tn).alias(f"src_sum{i}_{m}"),
                          F.sum(F.col(f"t_s{i}_all") * sn).alias(f"trg_sum{i}_{m}"),
-                         F.sum(F.col(f"s_v{i}_{m}") * tn).alias(f"src_vals{i}_{m}"),
-                         F.sum(F.col(f"t_v{i}_all") * sn).alias(f"trg_vals{i}_{m}")]
+                         F.sum(F.col(f"s_{v}{i}_{m}") * tn).alias(f"src_vals{i}_{m}"),
+                         F.sum(F.col(f"t_{v}{i}_all") * sn).alias(f"trg_vals{i}_{m}")]
     wide = pairs.agg(*aggs)
 
     null_long = F.lit(None).cast("bigint")

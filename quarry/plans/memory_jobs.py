@@ -119,16 +119,16 @@ def memory_dedup_insert(spark: SparkSession, tables_dir: str, target: str | None
 def memory_store_compact(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The store without repeated saves, replacing the stored table.
 
-    The stored table (a copy of the given store, unless ``target`` names one)
-    is read, compacted into the checkpoint folder, then replaced by the
-    compacted rows; a table cannot be overwritten while it is being read.
+    The stored table at ``target``, or the given store where nothing is stored
+    there yet, is read, compacted into the checkpoint folder, then replaced by
+    the compacted rows; a table cannot be overwritten while it is being read.
     A storage path from outside this run is never deleted, so to replace an
     existing store in place, name it as a catalog table.
     """
     if target is None:
         target = f"{new_run_dir(spark, 'memory_store_compact')}/memory_store"
-    compacted = stored(mem.compact_store(_target_store(spark, tables_dir, target)))
-    return replace_table(compacted, target)
+    held = read_if_stored(spark, target)
+    return replace_table(stored(mem.compact_store(store(spark, tables_dir) if held is None else held)), target)
 
 
 def memory_context(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,3 +161,8 @@ def test_coverage_equals_a_plain_sweep(spark):
             expected[5:] = [max(gap, long - at), max([0.0] + [c[3] - long for c in mine])]
         assert [x is None for x in found] == [x is None for x in expected]
         assert [x for x in found if x is not None] == pytest.approx([x for x in expected if x is not None])
+
+
+def test_storage_addresses():
+    for given, expected in (("s3a://clips/a", "s3://clips/a"), ("hdfs://n/s3a://x", "hdfs://n/s3a://x")):
+        assert audio.arrow_address(given) == expected

@@ -1,5 +1,6 @@
 import datetime as dt
 import struct
+import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -231,3 +232,9 @@ def test_inserts_build_on_the_target_store(spark, tmp_path):
     assert [(r.message, r.embedding) for r in first] == [("longer question", [15.0])] and second == []
     assert spark.read.parquet(target).count() == 2
     assert memory_jobs.memory_append(spark, str(tmp_path), target).count() == 4
+
+
+def test_compacted_store_at_a_new_path(spark, sf_tiny):
+    target = f"{tempfile.mkdtemp(prefix='run-')}/store"
+    rows = memory_jobs.memory_store_compact(spark, sf_tiny, target)
+    assert rows.count() == spark.read.parquet(target).count() > 0

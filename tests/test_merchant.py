@@ -38,6 +38,11 @@ def test_profile_latest_completed(spark):
     ("<li>Runner: was $1,000, now $299</li>", "steep_discount", True),
     ("<li>Runner: was $100, now $31</li>", "steep_discount", False),
     ("<td>Two-person tent, only $52 this week; original price: $640</td>", "steep_discount", True),
+    ("was $100 now $90, today now $20", "steep_discount", True),
+    ("was $20, was $100, now $30", "steep_discount", True),
+    ("now $20 was $100", "steep_discount", False),
+    ("only $90, only $20, original price: $100", "steep_discount", True),
+    ("<p>was $100</p>\n<p>now $20</p>", "steep_discount", False),
     ("<b>HURRY</b>, offer ends soon", "urgency", True),
     ("We accept Bitcoin &amp; USDT", "crypto_payment", True),
     ("We never accept bitcoin.", "crypto_payment", False),
