@@ -201,7 +201,7 @@ def memory_vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members
 
 
-def memory_ivf_search(spark: SparkSession, tables_dir: str, min_candidates: int = 50,
+def memory_ivf_search(spark: SparkSession, tables_dir: str, probes: int | None = None,
                       centroids_table: str | None = None, members_table: str | None = None) -> DataFrame:
     """Approximate cosine top-5 per question through the inverted lists.
 
@@ -220,5 +220,5 @@ def memory_ivf_search(spark: SparkSession, tables_dir: str, min_candidates: int
          .select(F.col("turn_id").alias("qid"), F.col("question_embedding").alias("vec"), "session_id"))
     items = (store(spark, tables_dir).where(F.col("embedding").isNotNull())
              .select(F.col("id").alias("iid"), F.col("embedding").alias("vec"), "session_id"))
-    found = ivf.search(q, items, members, centroids, k=5, min_candidates=min_candidates)
+    found = ivf.search(q, items, members, centroids, k=5, probes=probes or ivf.PROBES)
     return found.select(F.col("qid").alias("turn_id"), "rank", F.col("iid").alias("memory_id"), "similarity")

@@ -169,6 +169,10 @@ def test_list_search_recall_against_exact(spark, sf_small):
     want = {(r.turn_id, r.memory_id): 1 - r.distance for r in exact}
     hits = [k for k in want if k in got]
     assert len(hits) >= 0.9 * len(want)
+    [largest] = s.groupBy("session_id").count().orderBy(F.desc("count")).limit(1).collect()
+    asked = {r.turn_id for r in q.where(F.col("session_id") == largest.session_id).collect()}
+    there = [k for k in want if k[0] in asked]
+    assert there and sum(k in got for k in there) >= 0.9 * len(there)
     assert all(abs(got[k] - want[k]) < 1e-6 for k in hits)
 
 
