@@ -130,8 +130,11 @@ def identify_languages(rows: DataFrame, model: TextModel, text: Column, keys: li
     suffix or declaration adds no evidence. A text without letters has the
     language of its other evidence but is never accepted; others are accepted
     from ``min_confidence`` on. Ties go to the first language by name. Every row
-    stays.
+    stays. A model without languages accepts none, with NULL as language.
     """
+    if not model.languages:
+        return rows.select(*keys, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
+                           F.lit(False).alias("accepted"))
     ship_package(rows.sparkSession)
     none = F.lit(None).cast("string")
     keyed = rows.select(text.alias("__text"), *[F.col(c) for c in keys],

@@ -8,205 +8,100 @@ more the document resembles the target than the corpus does.
 A text is read as a ring: a boundary stands before its first and after its last
 word, so every word is predicted once and predicts once. With ``c`` for counts
 and ``S`` for the smoothing, ``word`` after ``before`` has the likelihood
-``(c(before, word) + S * share(word)) / (c(before) + S)``. The loss of a text is
-then a sum of one term for each word and one for each pair. Words outside the
-vocabulary count as one word. The table of pairs grows with the corpus: texts
-find the most frequent pairs in a broadcast head of bounded size and look up the
-others by bucket, which holds a share of the pairs and what texts ask of it.
-Where the head ends does not change the result.
+``(c(before, word) + S * share(word)) / (c(before) + S)``.
+
+All words and pairs of all texts count, in tables of fixed size that hashes
+point into. So both models fit beside every task, and each document is scored
+where it is read, however large the corpus is. Pairs that share a cell add up;
+what a cell holds of others on average is taken off again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import Rolling, Words, mix, text_slices
-from quarry.session import new_run_dir, ship_package, stored
+from quarry.session import ship_package
 
 SMOOTHING = 20.0
-#: Words or pairs counted in memory before their counts are sent on.
-COUNTED = 1_000_000
-#: Lookups that one task answers at a time.
-BUCKET = 2_000_000
+#: Cells of the tables of words and of pairs. Two models take 72 MB.
+WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 23
 #: Bytes of text worked off at a time; hashing them takes over 30 times as much memory.
 SLICE = 1 << 20
-#: A pair is two word numbers in one integer. Words of the vocabulary are
-#: numbered from 1; words outside, text boundaries and "any word" follow.
-SHIFT = 20
-OTHER, ANY, BOUNDARY = 0, (1 << SHIFT) - 2, (1 << SHIFT) - 1
-
-
-def _summed(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> list[pa.RecordBatch]:
-    """One row for each key (first column) with its added-up counts, in small batches."""
-    keys, *counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-    found, place = np.unique(keys, return_inverse=True)
-    columns = [found, *[np.bincount(place, c, len(found)).astype(np.int64) for c in counts]]
-    return pa.table(columns, names).to_batches(max_chunksize=1 << 16)
-
+#: Rows in one batch that leaves Python.
+BATCH = 1 << 16
 
-def _merged(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of a task in memory as far as ``COUNTED`` allows."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part[0])
-        if size > COUNTED:
-            yield from _summed(held, names)
-            held, size = [], 0
-    if held:
-        yield from _summed(held, names)
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    rolling = Rolling()
-    for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0), SLICE):
-            hashes = Words(data, offsets, rolling).hashes.view(np.int64)
-            yield hashes, np.ones(len(hashes), np.int8)
 
-
-def _ring(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers with a boundary for each text that has words, the pair that
-    each ends, and how many belong to each text."""
+def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of every word, of the one before it and of the pair, with a boundary
+    (cell 0) for each text that has words, and how many belong to each text."""
     n = np.diff(words.bounds)
     sizes = n + (n > 0)
     ends = np.cumsum(sizes)
     first, last = (ends - sizes)[n > 0], ends[n > 0] - 1
-    numbers = np.full(sizes.sum(), BOUNDARY)
-    inside = np.ones(len(numbers), dtype=bool)
+    hashes = np.zeros(int(sizes.sum()), dtype=np.uint64)
+    inside = np.ones(len(hashes), dtype=bool)
     inside[first] = False
-    at, known = _find(vocabulary, words.hashes.view(np.int64))
-    numbers[inside] = np.where(known, at + 1, OTHER)
-    before = np.roll(numbers, 1)
-    before[first] = numbers[last]
-    return numbers, before << SHIFT | numbers, sizes
-
+    hashes[inside] = words.hashes
+    cells = np.where(inside, 1 + hashes % np.uint64(WORD_CELLS - 1), np.uint64(0)).astype(np.int64)
+    after = np.arange(-1, len(hashes) - 1)
+    after[first] = last
+    pairs = mix(hashes[after] * np.uint64(0x9E3779B97F4A7C15) + hashes) % np.uint64(PAIR_CELLS)
+    return cells, cells[after], pairs.astype(np.int64), sizes
 
-def _find(held: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``keys`` in the sorted ``held``, and whether each is there."""
-    if not len(held):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
-    return at, held[at] == keys
 
-
-def _pairs(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pairs and single words of the texts, with a mark on those of wanted texts."""
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a task's texts, and the wanted ones among them, use each cell."""
     rolling = Rolling()
+    totals = np.zeros((2, WORD_CELLS + PAIR_CELLS), dtype=np.int64)
     for batch in batches:
         wanted = np.asarray(batch.column(1))
         for row, data, offsets in text_slices(batch.column(0), SLICE):
-            numbers, pairs, sizes = _ring(Words(data, offsets, rolling), shared.value)
-            marks = np.repeat(wanted[row:row + len(sizes)], sizes).astype(np.int8)
-            yield np.concatenate([pairs, ANY << SHIFT | numbers]), np.ones(2 * len(pairs), np.int8), np.tile(marks, 2)
-
-
-class Model:
-    """Terms of a text's loss from the counts of single words, by number."""
-
-    def __init__(self, counts: np.ndarray, kinds: int) -> None:
-        self.counts = counts
-        self.total = float(counts.sum() + kinds)
-        self.word = np.log1p(counts / SMOOTHING) - np.log1p(counts)
-
-    def pair(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return -np.log1p(n * self.total / (SMOOTHING * (self.counts[pairs & BOUNDARY] + 1)))
-
-
-def _level() -> Column:
-    """Frequency class of a row: eight for each doubling of ``n``."""
-    return F.floor(8 * F.log2("n")).cast("int")
-
-
-def _least_frequent(rows: DataFrame, limit: int) -> int:
-    """The lowest frequency class whose rows, with all higher ones, number at most ``limit``."""
-    least, total = 1 << 10, 0
-    for level, size in sorted(rows.groupBy(_level().alias("level")).count().collect(), reverse=True):
-        total += size
-        if total > limit:
-            break
-        least = level
-    return least
-
-
-def _lookups(batches: Iterator[pa.RecordBatch], shared, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts the sums of the terms of its words and of the
-    pairs in the head; the pairs that the head lacks are packed by bucket."""
-    vocabulary, models, head, *terms = shared.value
+            cells, _, pairs, sizes = _ring(Words(data, offsets, rolling))
+            marked = np.repeat(wanted[row:row + len(sizes)], sizes)
+            for total, chosen in zip(totals, (slice(None), marked), strict=True):
+                used, n = np.unique(np.concatenate([cells[chosen], WORD_CELLS + pairs[chosen]]), return_counts=True)
+                total[used] += n
+    used = np.flatnonzero(totals[0])
+    for start in range(0, len(used), BATCH):
+        part = used[start:start + BATCH]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, totals[:, part])],
+                                         ["cell", "n", "target"])
+
+
+def _losses(counts: np.ndarray, cells: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Loss of every word under the model with these counts."""
+    total = counts[:WORD_CELLS].sum(dtype=np.float64)
+    share = (counts[cells] + 1.0) / (total + WORD_CELLS)
+    held = counts[WORD_CELLS + pairs].astype(np.float64)
+    held = np.maximum(held - (total - held) / PAIR_CELLS, 0)
+    return np.log(counts[before] + SMOOTHING) - np.log(np.minimum(held, counts[before]) + SMOOTHING * share)
+
+
+def _scores(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.RecordBatch]:
     rolling = Rolling()
     for batch in batches:
-        rows = batch.column(0).to_numpy()
-        for row, data, offsets in text_slices(batch.column(2), SLICE):
+        for row, data, offsets in text_slices(batch.column(1), SLICE):
             words = Words(data, offsets, rolling)
-            numbers, keys, sizes = _ring(words, vocabulary)
-            n = len(sizes)
-            owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
-            at, known = _find(head, keys)
-            sums = [pa.array(np.bincount(owner, m.word[numbers], n) + np.bincount(owner[known], t[at[known]], n), pa.float64())
-                    for m, t in zip(models, terms, strict=True)]
-            texts = pa.StructArray.from_arrays([batch.column(1).slice(row, n), pa.array(np.diff(words.bounds)), *sums],
-                                               ["id", "n_words", "target", "background"])
-            keys, owner = keys[~known], owner[~known]
-            bucket = mix(keys.view(np.uint64)).view(np.int64) % buckets
-            order = np.argsort(bucket, kind="stable")
-            keys, owner = keys[order], owner[order]
-            used, first = np.unique(bucket[order], return_index=True)
-            ends = np.append(first, len(keys))
-            packed = [[b"", *[c[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)]] for c in (keys, owner)]
+            *ring, sizes = _ring(words)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            means = [np.bincount(owner, _losses(m, *ring), len(sizes)) / np.maximum(sizes, 1) for m in models.value]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(rows[row] % buckets, used)), pa.array(np.full(len(used) + 1, rows[row])),
-                 *[pa.array(c, pa.binary()) for c in packed],
-                 pa.ListArray.from_arrays(pa.array([0] + [n] * (len(used) + 1), pa.int32()), texts)],
-                ["bucket", "first", "keys", "owners", "texts"])
-
-
-def _answers(lookups: pa.Table, pairs: pa.Table, shared) -> pa.Table:
-    """The sums of a bucket's terms for each text that asks for them, and the
-    texts that came with the lookups."""
-    kind = lookups.schema.field("texts").type.value_type.field("id").type
-    pairs = pairs.sort_by("pair")
-    known, *counts = (pairs.column(c).to_numpy() for c in ("pair", "target", "n"))
-    values = [model.pair(known, n) for model, n in zip(shared.value[1], counts, strict=True)]
-    names = ["row", "id", "n_words", "target", "background"]
-    found = [pa.table([pa.array([], t) for t in (pa.int64(), kind, pa.int64(), pa.float64(), pa.float64())], names)]
-    for batch in lookups.to_batches():
-        for first, keys, owners, texts in zip(*(batch.column(c) for c in ("first", "keys", "owners", "texts")), strict=True):
-            first = first.as_py()
-            if len(texts):
-                found.append(pa.table([np.arange(first, first + len(texts)), *texts.values.flatten()], names))
-            keys, owners = np.frombuffer(keys.as_py(), np.int64), np.frombuffer(owners.as_py(), np.int32)
-            at, same = _find(known, keys)
-            if same.any():
-                at, (asking, place) = at[same], np.unique(owners[same], return_inverse=True)
-                found.append(pa.table([first + asking.astype(np.int64), pa.nulls(len(asking), kind),
-                                       pa.nulls(len(asking), pa.int64()),
-                                       *[pa.array(np.bincount(place, v[at], len(asking)), pa.float64()) for v in values]],
-                                      names))
-    return pa.concat_tables(found)
+                [batch.column(0).slice(row, len(sizes)), pa.array(np.diff(words.bounds)),
+                 *[pa.array(m, mask=sizes == 0) for m in (*means, means[0] - means[1])]],
+                ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bucket = mix(batch.column("pair").to_numpy().view(np.uint64)).view(np.int64) % buckets
-        yield pa.RecordBatch.from_arrays([pa.array(bucket), *batch.columns], ["bucket", *batch.schema.names])
-
-
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_words: int = 1_000_000,
-                             head_pairs: int = 1_000_000) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Losses of every document under a target and a background model.
 
     ``target_ids`` has one column, the ids of the documents to learn the target
-    from; the background learns from all. The vocabulary has the words that
-    occur at least twice, the most frequent ``max_words`` (below 2**20) where
-    there are more. Both models hold every pair that occurs at least twice.
-    ``head_pairs`` bounds what is sent to the executors and has no influence on
-    the result.
+    from; the background learns from all.
 
     Returns one row for each row of ``docs``: ``doc_id``, ``n_words``,
     ``target_loss``, ``background_loss`` and ``score``, their difference for each
@@ -215,50 +110,17 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, max_words:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    words = stored(docs.select("text").mapInArrow(lambda b: _merged(_words(b), ["word", "n"]), "word long, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    frequent = words.where(_level() >= _least_frequent(words, max_words))
-    vocabulary = np.sort(frequent.select("word").toArrow().column(0).to_numpy())
-    numbered = spark.sparkContext.broadcast(vocabulary)
-
     wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
     marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left").select(
         "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    path = f"{new_run_dir(spark, 'language_model')}/pairs"
-    (marked.mapInArrow(lambda b: _merged(_pairs(b, numbered), ["pair", "n", "target"]), "pair long, n long, target long")
-     .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-     .where((F.col("n") > 1) | (F.shiftright("pair", SHIFT) == ANY)).write.parquet(path))
-    counts = spark.read.parquet(path)
-    single = F.shiftright("pair", SHIFT) == ANY
-    of_words, pairs = counts.where(single).toArrow(), counts.where(~single)
-    models = []
-    for name in ("target", "n"):
-        total = np.zeros(1 << SHIFT)
-        total[of_words.column("pair").to_numpy() & BOUNDARY] = of_words.column(name).to_numpy()
-        models.append(Model(total, len(vocabulary) + 2))
-
-    least = _least_frequent(pairs, head_pairs)
-    head = pairs.where(_level() >= least).toArrow().sort_by("pair")
-    keys = head.column("pair").to_numpy()
-    shared = spark.sparkContext.broadcast((vocabulary, models, keys, *[
-        m.pair(keys, head.column(name).to_numpy()) for m, name in zip(models, ("target", "n"), strict=True)]))
-    buckets = math.ceil(models[1].total / BUCKET)
+    counts = (marked.mapInArrow(_counts, "cell int, n long, target long").groupBy("cell")
+              .agg(*[F.sum(c).cast("float").alias(c) for c in ("target", "n")]).toArrow())
+    tables = np.zeros((2, WORD_CELLS + PAIR_CELLS), dtype=np.float32)
+    for table, name in zip(tables, ("target", "n"), strict=True):
+        table[counts.column("cell").to_numpy()] = counts.column(name).to_numpy()
+    # A plain array: executors need nothing of this package to read it.
+    models = spark.sparkContext.broadcast(tables)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lookups = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-               .mapInArrow(lambda batches: _lookups(batches, shared, buckets),
-                           "bucket long, first long, keys binary, owners binary, texts array<struct<"
-                           f"id: {kind}, n_words: long, target: double, background: double>>"))
-    tail = pairs.where(_level() < least).mapInArrow(
-        lambda batches: _bucketed(batches, buckets), "bucket long, pair long, n long, target long")
-    sums = lookups.groupBy("bucket").cogroup(tail.groupBy("bucket")).applyInArrow(
-        lambda asked, held: _answers(asked, held, shared),
-        f"row long, id {kind}, n_words long, target double, background double")
-
-    def loss(name, model):
-        return F.when(F.col("n_words") > 0, F.col(name) / (F.col("n_words") + 1) + math.log(model.total))
-
-    return (sums.groupBy("row").agg(F.max("id").alias("doc_id"), F.max("n_words").alias("n_words"),
-                                    F.sum("target").alias("target"), F.sum("background").alias("background"))
-            .select("doc_id", "n_words", loss("target", models[0]).alias("target_loss"),
-                    loss("background", models[1]).alias("background_loss"))
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _scores(batches, models),
+        f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")

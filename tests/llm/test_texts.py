@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from quarry.llm.bpe import Encoder, decode_tokens, encode_texts, read_definition
 from quarry.llm.contamination import contaminated
 from quarry.llm.language_id import fit_text_model, identify_languages
-from quarry.llm.language_model import cross_entropy_difference
+from quarry.llm.language_model import WORD_CELLS, cross_entropy_difference
 from quarry.llm.passages import remove_passages, repeated_passages
 from quarry.llm.quality import fit_quality, score_quality
 from quarry.llm.samples import sample_texts
@@ -110,6 +110,13 @@ def test_languages_of_held_out_documents(spark, sf_small):
     assert np.mean([got[i].language == lang for i, lang in truth.items()]) > 0.98
 
 
+def test_without_known_languages_nothing_is_accepted(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = identify_languages(rows, fit_text_model(rows), rows.text, ["doc_id"]).collect()
+        assert [(r.language, r.accepted) for r in found] == [(None, False)] * rows.count()
+
+
 def test_rare_languages_are_known_and_copies_count_once(spark):
     rows = spark.range(30000).selectExpr("concat('the river runs ', if(id < 10000, 0, id)) as text",
                                          "if(id = 29999, 'gd', 'en') as lang")
@@ -160,26 +167,20 @@ def test_url_rules_equal_a_plain_search(spark):
         assert got[i] == (host, path, rule, verdict)
 
 
-@pytest.mark.parametrize("head_pairs", [0, 4, 1000])
-def test_losses_equal_a_plain_count(spark, head_pairs, monkeypatch):
-    monkeypatch.setattr("quarry.llm.language_model.BUCKET", 9)
+def test_losses_equal_a_plain_count(spark):
     texts = [(0, "a b a b"), (1, "b a c"), (2, "a a b"), (3, None), (4, "zz a b"), (5, "a b c c"), (None, "a b"), (2, "c")]
     wanted = spark.createDataFrame([(0,), (5,), (5,), (77,)], "id long")
-    got = cross_entropy_difference(frame(spark, texts), wanted, head_pairs=head_pairs).collect()
-
-    vocabulary = {w for w, n in Counter(w for _, t in texts for w in (t or "").split()).items() if n > 1}
+    got = cross_entropy_difference(frame(spark, texts), wanted).collect()
 
     def ring(text):
-        words = [w if w in vocabulary else "?" for w in (text or "").split()]
+        words = (text or "").split()
         return list(zip(["|", *words], [*words, "|"])) if words else []
 
-    every = [p for _, t in texts for p in ring(t)]
-    pairs = {p for p, n in Counter(every).items() if n > 1}
     expected, losses = [], {}
     for name, ids in (("target", {0, 5}), ("background", {i for i, _ in texts})):
         seen = [p for i, t in texts if i in ids for p in ring(t)]
-        n_pair, n_word = Counter(p for p in seen if p in pairs), Counter(w for _, w in seen)
-        total = n_word.total() + len(vocabulary) + 2
+        n_pair, n_word = Counter(seen), Counter(w for _, w in seen)
+        total = n_word.total() + WORD_CELLS
         losses[name] = [[-math.log((n_pair[p, w] + 20 * (n_word[w] + 1) / total) / (n_word[p] + 20)) for p, w in ring(t)]
                         for _, t in texts]
     for (i, text), *both in zip(texts, losses["target"], losses["background"]):
@@ -188,7 +189,16 @@ def test_losses_equal_a_plain_count(spark, head_pairs, monkeypatch):
     assert len(got) == len(expected)
     for mine, plain in zip(sorted((tuple(r)[:4] for r in got), key=key), sorted(expected, key=key)):
         assert mine[:2] == plain[:2]
-        assert mine[2:] == (None, None) if plain[2] is None else mine[2:] == pytest.approx(plain[2:])
+        assert mine[2:] == (None, None) if plain[2] is None else mine[2:] == pytest.approx(plain[2:], rel=1e-3)
+
+
+def test_wanted_kind_of_text_scores_lower(spark, sf_small):
+    docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
+    scores = cross_entropy_difference(docs, labels.where("quality = 1 and doc_id % 2 = 0").select("doc_id"))
+    unseen = scores.join(labels, "doc_id").where("doc_id % 2 = 1 and score is not null").toPandas()
+    rank, good = unseen.score.rank(), unseen.quality == 1
+    lower = 1 - (rank[good].mean() - (good.sum() + 1) / 2) / (~good).sum()
+    assert scores.count() == docs.count() and lower > 0.85
 
 
 def test_scores_without_rows(spark):
