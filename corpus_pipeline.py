@@ -35,9 +35,13 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language stays unclear, such as texts without letters."""
+    """Drop documents whose language stays unclear, such as texts without letters.
+    Where no row names a language, nothing can be told apart and all stay."""
     docs = numbered(spark, docs)
-    found = identify_languages(docs, fit_text_model(docs), F.col("text"), [ROW], F.col("source"))
+    model = fit_text_model(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model, F.col("text"), [ROW], F.col("source"))
     return docs.join(found.where("not accepted").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
