@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ SMOOTHING = 20.0
 WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 23
 #: Bytes of text worked off at a time; hashing them takes over 30 times as much memory.
 SLICE = 1 << 20
+#: Bits that ids of wanted documents point into, 8 MB.
+ID_BITS = 1 << 26
 #: Rows in one batch that leaves Python.
 BATCH = 1 << 16
 
@@ -56,22 +59,45 @@ def _ring(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a task's texts, and the wanted ones among them, use each cell."""
+    """How often a task's texts use each cell."""
     rolling = Rolling()
-    totals = np.zeros((2, WORD_CELLS + PAIR_CELLS), dtype=np.int64)
+    total = np.zeros(WORD_CELLS + PAIR_CELLS, dtype=np.int64)
     for batch in batches:
-        wanted = np.asarray(batch.column(1))
-        for row, data, offsets in text_slices(batch.column(0), SLICE):
-            cells, _, pairs, sizes = _ring(Words(data, offsets, rolling))
-            marked = np.repeat(wanted[row:row + len(sizes)], sizes)
-            for total, chosen in zip(totals, (slice(None), marked), strict=True):
-                used, n = np.unique(np.concatenate([cells[chosen], WORD_CELLS + pairs[chosen]]), return_counts=True)
-                total[used] += n
-    used = np.flatnonzero(totals[0])
+        for _, data, offsets in text_slices(batch.column(0), SLICE):
+            cells, _, pairs, _ = _ring(Words(data, offsets, rolling))
+            used, n = np.unique(np.concatenate([cells, WORD_CELLS + pairs]), return_counts=True)
+            total[used] += n
+    used = np.flatnonzero(total)
     for start in range(0, len(used), BATCH):
         part = used[start:start + BATCH]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, totals[:, part])],
-                                         ["cell", "n", "target"])
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["cell", "n"])
+
+
+def _model(texts: DataFrame) -> np.ndarray:
+    """Counts of all cells over all texts."""
+    counts = (texts.select("text").mapInArrow(_counts, "cell int, n long").groupBy("cell")
+              .agg(F.sum("n").cast("float").alias("n")).toArrow())
+    table = np.zeros(WORD_CELLS + PAIR_CELLS, dtype=np.float32)
+    table[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
+    return table
+
+
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose ``doc_id`` is in ``ids``. A table of bits, sent everywhere,
+    holds back nearly all others, so their texts need not be shuffled."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    words = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow())
+    table = np.zeros(ID_BITS // 64, dtype=np.int64)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def possible(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.where(possible(slot)).join(ids, "doc_id", "left_semi")
 
 
 def _losses(counts: np.ndarray, cells: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -110,14 +136,9 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     """
     spark = docs.sparkSession
     ship_package(spark)
-    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id"), F.lit(True).alias("wanted")).distinct()
-    marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left").select(
-        "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    counts = (marked.mapInArrow(_counts, "cell int, n long, target long").groupBy("cell")
-              .agg(*[F.sum(c).cast("float").alias(c) for c in ("target", "n")]).toArrow())
-    tables = np.zeros((2, WORD_CELLS + PAIR_CELLS), dtype=np.float32)
-    for table, name in zip(tables, ("target", "n"), strict=True):
-        table[counts.column("cell").to_numpy()] = counts.column(name).to_numpy()
+    ids = target_ids.select(F.col(target_ids.columns[0]).cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    wanted = _only(docs.select("doc_id", "text"), ids)
+    tables = np.stack([_model(wanted), _model(docs)])
     # A plain array: executors need nothing of this package to read it.
     models = spark.sparkContext.broadcast(tables)
     kind = docs.schema["doc_id"].dataType.simpleString()
