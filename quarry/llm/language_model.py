@@ -30,10 +30,10 @@ from quarry.llm.hashing import Rolling, Words, mix, text_slices
 from quarry.session import ship_package
 
 SMOOTHING = 20.0
-#: Cells of the tables of words and of pairs. Two models take 72 MB.
-WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 23
+#: Cells of the tables of words and of pairs. Two models take 40 MB.
+WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 22
 #: Bytes of text worked off at a time; hashing them takes over 30 times as much memory.
-SLICE = 1 << 20
+SLICE = 1 << 19
 #: Bits that ids of wanted documents point into, 8 MB.
 ID_BITS = 1 << 26
 #: Rows in one batch that leaves Python.
