@@ -21,11 +21,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.bits import possibly_in
 from quarry.llm.hashing import Rolling, Words, mix, text_slices
 from quarry.session import ship_package
 
@@ -34,8 +34,6 @@ SMOOTHING = 20.0
 WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 22
 #: Bytes of text worked off at a time; hashing them takes over 30 times as much memory.
 SLICE = 1 << 19
-#: Bits that ids of wanted documents point into, 8 MB.
-ID_BITS = 1 << 26
 #: Rows in one batch that leaves Python.
 BATCH = 1 << 16
 
@@ -82,24 +80,6 @@ def _model(texts: DataFrame) -> np.ndarray:
     return table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is in ``ids``. A table of bits, sent everywhere,
-    holds back nearly all others, so their texts need not be shuffled."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    words = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow())
-    table = np.zeros(ID_BITS // 64, dtype=np.int64)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    sent = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def possible(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return docs.where(possible(slot)).join(ids, "doc_id", "left_semi")
-
-
 def _losses(counts: np.ndarray, cells: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Loss of every word under the model with these counts."""
     total = counts[:WORD_CELLS].sum(dtype=np.float64)
@@ -137,7 +117,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     spark = docs.sparkSession
     ship_package(spark)
     ids = target_ids.select(F.col(target_ids.columns[0]).cast(docs.schema["doc_id"].dataType).alias("doc_id"))
-    wanted = _only(docs.select("doc_id", "text"), ids)
+    # Texts that are not wanted need not be shuffled.
+    wanted = docs.select("doc_id", "text").where(possibly_in(ids, "doc_id")).join(ids, "doc_id", "left_semi")
     tables = np.stack([_model(wanted), _model(docs)])
     # A plain array: executors need nothing of this package to read it.
     models = spark.sparkContext.broadcast(tables)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.llm.bits import possibly_in
 from quarry.llm.hashing import Rolling, mix, text_slices
 from quarry.session import ship_package, stored
 
@@ -29,16 +30,26 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, average: int, least: int)
     The gear hash ``h = (h << 1) + gear[byte]`` is kept in 16 bits, so only the
     last 16 bytes count; it is summed by doubling the window. A cut is made
     where the hash is low, unless another low hash lies less than ``least``
-    bytes before, and never inside a character.
+    bytes before, and never inside a character. Where that leaves a long chunk,
+    as in a phrase repeated over and over, hashes four times as high also cut.
+    The first 16 bytes of a text, where the hash still covers the text before,
+    have no cut.
     """
     h = _GEAR[data]
     for width in (1, 2, 4, 8):
         h[width:] += h[:-width] << np.uint16(width)
-    low = np.flatnonzero(h < 65536 // average) + 1
-    low = low[np.diff(low, prepend=-least) >= least]
-    low = low[low < len(data)]
-    low = low[(data[low] & 0xC0) != 0x80]
-    return np.unique(np.concatenate([low, offsets]))
+
+    def cuts(limit: int, least: int) -> np.ndarray:
+        low = np.flatnonzero(h < limit) + 1
+        low = low[low < len(data)]
+        low = low[low - offsets[np.searchsorted(offsets, low, side="right") - 1] >= 16]
+        low = low[np.diff(low, prepend=-least) >= least]
+        return low[(data[low] & 0xC0) != 0x80]
+
+    found = np.unique(np.concatenate([cuts(65536 // average, least), offsets]))
+    more = cuts(4 * 65536 // average, 1)
+    chunk = np.searchsorted(found, more, side="right") - 1
+    return np.unique(np.concatenate([found, more[np.diff(found, append=len(data))[chunk] > 8 * average]]))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], average: int, least: int) -> Iterator[pa.RecordBatch]:
@@ -104,4 +115,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame,
 
     cut = F.array_join(F.transform(F.sequence(F.lit(0), n), piece), "")
     text = F.when(F.col("__cuts").isNull(), F.col(text_column)).otherwise(cut)
-    return docs.join(cuts, id_column, "left").withColumn(text_column, text).select(*docs.columns)
+    # Most texts stay whole and need not be shuffled.
+    possible = possibly_in(cuts, id_column)
+    touched = docs.where(possible).join(cuts, id_column, "left").withColumn(text_column, text).select(*docs.columns)
+    return docs.where(~F.coalesce(possible, F.lit(False))).unionByName(touched)

@@ -52,6 +52,27 @@ def test_shared_passages_are_cut_after_the_first_document(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_do_not_depend_on_the_texts_around(spark):
+    rng = random.Random(9)
+    shared = [prose(rng, 40) for _ in range(6)]
+    texts = [(i, f"{prose(rng, rng.randint(0, 30))} {rng.choice(shared)} {prose(rng, rng.randint(0, 20))}") for i in range(150)]
+    found = [sorted(map(tuple, repeated_passages(frame(spark, rows).coalesce(n)).collect()))
+             for rows, n in ((texts, 1), (texts[::-1], 1), (texts, 7))]
+    assert found[0] and found[0] == found[1] == found[2]
+    plain = {i for i, t in texts for s in shared if s in t and any(s in other for j, other in texts[:i])}
+    assert {r[0] for r in found[0]} == plain
+
+
+def test_a_phrase_repeated_over_and_over_is_found(spark):
+    rng = random.Random(10)
+    found = 0
+    for _ in range(5):
+        phrase = prose(rng, 6) + " "
+        docs = frame(spark, [(i, f"{prose(rng, 30)} {phrase * 10}{prose(rng, 30)}") for i in range(3)])
+        found += {r.doc_id for r in repeated_passages(docs).collect()} == {1, 2}
+    assert found == 5
+
+
 def test_benchmark_items_are_found_with_words_replaced(spark):
     rng = random.Random(2)
     items = [prose(rng, n) for n in (15, 30, 50)]
