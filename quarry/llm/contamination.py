@@ -3,7 +3,8 @@
 A seed hashes the words at fixed places of a short stretch and ignores the
 others, so a replaced word spoils only the seeds that look at it. A seed that a
 document and a benchmark item share gives their alignment; on it every word of
-the item is compared with the document's word there.
+the item is compared with the document's word there, and equal words count
+where they lie close together.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from quarry.llm.hashing import Rolling, Words, combine, text_slices
 from quarry.session import ship_package, stored
 
-#: The masks of four words find every item of up to 18 words with as many words
-#: replaced as the threshold allows; longer items can have no seed left then.
+#: Thirteen equal words in a stretch of 18 always leave one of these seeds whole;
+#: in a stretch of 20, as used below, 999 in 1,000 ways to replace words do.
 MASKS = ((0, 1, 3, 4, 6, 8), (0, 1, 2, 5, 7, 8), (0, 2, 3, 5, 6, 7), (0, 1, 2, 3), (0, 1, 3, 6), (0, 2, 5, 6))
 LEAST_WORDS = 9
+STRETCH = 20
 FILTER_BITS = 22
 
 
@@ -87,10 +89,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min
                  item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it repeats.
 
-    A pair counts when, on one alignment, at least ``min_words`` words of the
-    item (or ``min_share`` of a shorter item) equal the document's words; words
-    replaced in between do not matter. Returns both ids, ``matched_words`` and
-    ``item_words``, one row for each pair.
+    A pair counts when, on one alignment, at least ``min_words`` words (or
+    ``min_share`` of a shorter item) within 20 successive words of the item
+    equal the document's words; words replaced in between do not matter. A long
+    item needs no more than a short one, and equal words strewn over it by
+    chance don't add up. Returns both ids, ``matched_words`` (all equal words
+    of the best alignment) and ``item_words``, one row for each pair.
 
     NULL and empty texts, items under nine words and rows without an id match
     nothing. Repeated rows give one pair.
@@ -115,9 +119,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min
                      .select("id", "item", (F.col("doc_at") - F.col("at")).alias("shift")).distinct())
     hit = spark.sparkContext.broadcast(_bit_table(aligned.select(F.xxhash64("id").alias("seed")).distinct()))
     texts = mapped(docs, id_column, text_column, _word_lists, list_type, hit)
-    equal = F.filter("item_list", lambda word, i: word == F.get("words", i + F.col("shift")))
+    places = F.filter(F.sequence(F.lit(0), F.size("item_list") - 1),
+                      lambda i: F.get("item_list", i) == F.get("words", i + F.col("shift")))
+    least = F.least(F.lit(min_words), F.ceil(F.size("item_list") * min_share)).cast("int")
+    dense = F.exists("places", lambda place: F.size(F.filter(
+        "places", lambda other: other.between(place, place + STRETCH - 1))) >= F.col("least"))
     return (aligned.join(item_lists, "item").join(texts, "id")
-            .select("id", "item", F.size("item_list").alias("n_words"), F.size(equal).alias("matched"))
-            .where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("n_words") * min_share)))
-            .groupBy("id", "item").agg(F.max("matched").alias("matched_words"), F.max("n_words").alias("item_words"))
+            .select("id", "item", F.size("item_list").alias("n_words"), places.alias("places"), least.alias("least"))
+            .where((F.size("places") >= F.col("least")) & dense)
+            .groupBy("id", "item").agg(F.max(F.size("places")).alias("matched_words"), F.max("n_words").alias("item_words"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched_words", "item_words"))

@@ -96,6 +96,26 @@ def test_all_equal_words_of_a_benchmark_item_count(spark, n_words, replaced):
     assert [tuple(r) for r in found] == [(0, 5, n_words - len(replaced), n_words)]
 
 
+def test_long_benchmark_items_are_found_where_equal_words_lie_close_together(spark):
+    rng = random.Random(12)
+    common = prose(rng, 40).split()
+    items, texts, plain = [], [], {}
+    for i in range(300):
+        words = [rng.choice(common) if rng.random() < 0.3 else w for w in prose(rng, (22, 40, 59)[i % 3]).split()]
+        items.append((i, " ".join(words)))
+        kept = rng.uniform(0.3, 1)
+        bent = [w if rng.random() < kept else "zzz" for w in words]
+        equal = [a == b for a, b in zip(words, bent)]
+        if max(sum(equal[j:j + 20]) for j in range(len(words) - 19)) >= 13:
+            plain[i] = sum(equal)
+        texts.append((i, " ".join([*common[:i % 7], *bent, *common[9:12]])))
+        texts.append((1000 + i, " ".join(rng.sample(words, len(words)))))
+    found = contaminated(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {r.doc_id: r.matched_words for r in found if r.doc_id == r.item_id}
+    assert len(found) == len(got) and got.items() <= plain.items()
+    assert len(got) >= 0.98 * len(plain) > 100
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
