@@ -7,6 +7,8 @@ shuffle; windows only run over already aggregated (small) results.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,3 +266,39 @@ def rate_monitor(events: DataFrame, day: str, groups: list[str], hit: Column, ba
                                "base_rate": F.try_divide(F.sum("hits").over(before), F.sum("events").over(before))})
             .withColumn("z", F.try_divide(F.col("rate") - base, spread))
             .withColumn("unusual", F.coalesce(F.abs("z") > limit, F.lit(False))))
+
+
+def surprising_rates(events: DataFrame, attributes: list[str], hit: Column, conditions: int = 3,
+                     least: int = 30, k: int = 10) -> DataFrame:
+    """The ``k`` combinations of attribute values whose share of ``hit`` events
+    departs most from what simpler combinations let expect.
+
+    A combination sets one to ``conditions`` attributes to a value each; NULL is
+    a value. Its expected rate is the closest (the higher on a tie) among the
+    combinations with one condition less, which for a single condition are all
+    events. ``z`` is the distance in standard errors, 0 where the expected rate
+    is 0 or 1. Combinations of fewer than ``least`` events only serve as
+    expectations. Ties are broken by the sorted condition texts.
+
+    Events are first counted by all attributes at once, so the combinations are
+    formed from those counts and not from the events.
+    """
+    text = {a: F.coalesce(F.concat(F.lit(f"{a}="), F.col(a).cast("string")), F.lit(a)) for a in attributes}
+    chosen = [F.array_sort(F.array(*[text[a] for a in names])) if names else F.array().cast("array<string>")
+              for n in range(conditions + 1) for names in combinations(attributes, n)]
+    cells = events.groupBy(*attributes).agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("hits"))
+    rates = (cells.select("n", "hits", F.explode(F.array(*chosen)).alias("conditions"))
+             .groupBy("conditions").agg(F.sum("n").alias("events"), F.sum("hits").alias("hits"))
+             .withColumn("rate", F.col("hits") / F.col("events")))
+    simpler = F.transform("conditions", lambda dropped: F.filter("conditions", lambda c: c != dropped))
+    wider = rates.select(F.col("conditions").alias("simpler"), F.col("rate").alias("wider_rate"))
+    closest = F.min_by("wider_rate", F.struct(F.abs(F.col("rate") - F.col("wider_rate")), -F.col("wider_rate")))
+    expected = F.col("expected_rate")
+    z = (F.col("rate") - expected) / F.sqrt(expected * (1 - expected) / F.col("events"))
+    scored = (rates.where(F.col("events") >= least).withColumn("simpler", F.explode(simpler)).join(wider, "simpler")
+              .groupBy("conditions", "events", "hits", "rate").agg(closest.alias("expected_rate"))
+              .withColumn("z", F.when(expected.isin(0.0, 1.0), 0.0).otherwise(z)))
+    order = [F.abs("z").desc(), F.col("conditions")]
+    return scored.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "conditions", "events", "hits", "rate",
+        "expected_rate", "z")

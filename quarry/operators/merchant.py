@@ -13,7 +13,7 @@ import re
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,47 @@ def payment_modes(profile: DataFrame) -> DataFrame:
             .groupBy("payment_mode").agg(F.count(F.lit(1)).alias("sites")))
 
 
+def price_check(products_df: DataFrame, limit: float = 0.3) -> DataFrame:
+    """Each site's lowest price for a product against what other sites ask.
+
+    Offers with a price, a name and a vendor count. They are of one product when
+    name and vendor (trimmed and lower-cased) and currency agree. The market
+    price is the median over the other sites, each with its lowest price; a
+    ratio of at most ``limit`` is suspicious. Without other sites there is no
+    market price, and without a market price above 0 no ratio.
+
+    Prices are ranked among a product's distinct prices, not among its sites, so
+    a product that very many sites sell stays small. Leaving one site out moves
+    the median by one rank at most.
+    """
+    product = ["name", "vendor", "currency"]
+    offers = products_df.where("amount is not null").select(
+        "website_url", *[F.lower(strip_unicode(F.col(c))).alias(c) for c in ("name", "vendor")], "currency", "amount")
+    sites = (offers.where("name <> '' and vendor <> ''")
+             .groupBy("website_url", *product).agg(F.min("amount").alias("price")))
+    prices = sites.groupBy(*product, "price").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*product)
+    up_to = F.sum("n").over(whole.orderBy("price").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = prices.select("*", (up_to - F.col("n")).alias("below"), up_to.alias("up_to"),
+                           (F.sum("n").over(whole) - 1).alias("others"))
+    low, high = F.floor((F.col("others") + 1) / 2), F.floor(F.col("others") / 2) + 1
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank > F.col("below")) & (rank <= F.col("up_to")), F.col("price")))
+
+    middle = ranked.groupBy(*product, "others").agg(at(low).alias("low"), at(low + 1).alias("low_next"),
+                                                    at(high).alias("high"), at(high + 1).alias("high_next"))
+    # A site whose own price ranks at or below a middle one leaves the next in its place.
+    own = F.col("price")
+    market = (F.when(own <= F.col("low"), F.col("low_next")).otherwise(F.col("low"))
+              + F.when(own <= F.col("high"), F.col("high_next")).otherwise(F.col("high"))).cast("double") / 2
+    ratio = F.try_divide(own.cast("double"), F.col("market_price"))
+    return (sites.join(middle, product)
+            .withColumn("market_price", F.when(F.col("others") > 0, market)).withColumn("ratio", ratio)
+            .select("website_url", *product, "price", F.col("others").alias("other_sites"), "market_price", "ratio",
+                    F.coalesce(F.col("ratio") <= limit, F.lit(False)).alias("suspicious")))
+
+
 # ---------------------------------------------------------------- page signals
 
 _TAG = re.compile(r"<[^>]*>")

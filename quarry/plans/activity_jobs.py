@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import churn, insights, sessions
+from quarry.operators import churn, insights, payments, sessions
 from quarry.session import new_run_dir
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
@@ -99,3 +99,23 @@ def payment_decline_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.select("day", *groups, F.col("events").alias("payments"), F.col("hits").alias("declined"),
                        F.col("rate").alias("decline_rate"), F.col("base_events").alias("base_payments"), "base_rate",
                        "z", "unusual")
+
+
+def payment_history_features(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Training table for payment fraud models: what was known about the user
+    when each payment was made. Replaces the table's earlier contents."""
+    pay = payment_events(spark, tables_dir, ["user_id", "ts", "ingest_ts", "amount", "txn_status", "merchant_category",
+                                             "is_fraud"])
+    return replace_table(payments.history_features(pay),
+                         target or f"{new_run_dir(spark, 'payment_history_features')}/features")
+
+
+def payment_fraud_hypotheses(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The ten combinations of payment attributes whose fraud rate simpler
+    combinations explain least, stored as a table."""
+    attributes = ["merchant_category", "cross_border", "verification", "currency", "device"]
+    pay = payment_events(spark, tables_dir, ["is_fraud", *attributes]).where("is_fraud is not null")
+    found = insights.surprising_rates(pay, attributes, F.col("is_fraud") == 1)
+    return replace_table(found.select("rank", "conditions", F.col("events").alias("payments"), F.col("hits").alias("frauds"),
+                                      F.col("rate").alias("fraud_rate"), "expected_rate", "z"),
+                         target or f"{new_run_dir(spark, 'payment_fraud_hypotheses')}/hypotheses")

@@ -40,6 +40,11 @@ def merchant_payment_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchant.payment_modes(merchant.profiles(scrapes(spark, tables_dir)))
 
 
+def merchant_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites that sell a product far below the price that other sites ask."""
+    return merchant.price_check(merchant.products(scrapes(spark, tables_dir)))
+
+
 def merchant_risk_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud warning signs per stored shop page."""
     return merchant.risk_signals(read_table(spark, tables_dir, PAGES).select("page_id", "url", "html"))
