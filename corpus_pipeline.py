@@ -59,6 +59,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     """Cut out passages that an earlier row holds; ``n_chars`` follows the text."""
     docs = numbered(spark, docs)
     cut = remove_passages(docs, repeated_passages(docs, id_column=ROW), id_column=ROW)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
