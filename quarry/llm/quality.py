@@ -177,7 +177,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 20000) ->
 
 def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1, higher: better) and
-    ``predicted`` for every document. NULL texts count as empty."""
+    ``predicted`` for every document. NULL texts count as empty.
+
+    Repeated rows are scored one by one. Rows without an id are scored and count
+    as not held out. A model learned without labels gives all texts one score.
+    """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(

@@ -253,7 +253,11 @@ def _scores(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1, higher: more likely toxic)
-    and ``predicted`` for every document. NULL texts count as empty."""
+    and ``predicted`` for every document. NULL texts count as empty.
+
+    Repeated rows are scored one by one. Rows without an id are scored and count
+    as not held out. A model learned without labels gives all texts one score.
+    """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast((model.table, model.offset, model.calibration))
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -21,7 +21,7 @@ from quarry.llm.passages import remove_passages, repeated_passages
 from quarry.llm.quality import fit_quality, score_quality
 from quarry.llm.samples import sample_texts
 from quarry.llm.search import B, K1, search
-from quarry.llm.toxicity import fit_toxicity
+from quarry.llm.toxicity import fit_from_labels, fit_toxicity, score_toxicity
 from quarry.llm.hashing import Rolling, text_slices
 from quarry.llm.url_rules import judge_urls, site_rule, word_rule
 
@@ -173,6 +173,28 @@ def test_quality_of_held_out_documents(spark, sf_small):
     assert scored.count() == docs.count() and np.mean([a == b for a, b in pairs]) > 0.95
 
 
+def test_toxicity_of_held_out_documents(spark, sf_small):
+    docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_from_labels(docs, labels))
+    pairs = scored.where("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
+    assert scored.count() == docs.count() and np.mean([a == b for a, b in pairs]) > 0.95
+
+
+@pytest.mark.parametrize(("fit", "score"), [(fit_from_labels, score_toxicity), (fit_quality, score_quality)])
+def test_classifiers_score_every_odd_row(spark, fit, score):
+    rng = random.Random(8)
+    texts = [(i, prose(rng, 30) + (" vile brute" if i % 2 else "")) for i in range(60)]
+    docs = frame(spark, texts + [(None, "no id"), (None, None), (70, None), (71, ""), (3, texts[3][1]), (3, "again")])
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(60)] + [(4, None, None), (None, 1, 0), (70, 1, 1)],
+                                   "doc_id long, toxic int, quality int")
+    scored = score(docs, fit(docs, labels))
+    got = scored.collect()
+    assert len(got) == 66 and all(0 <= r.score <= 1 and r.predicted in (0, 1) for r in got)
+    assert len({r.score for r in got if r.doc_id in (70, 71)}) == 1
+    assert score(docs, fit(docs, labels.limit(0))).count() == 66
+    assert score(docs.limit(0), fit(docs.limit(0), labels)).count() == 0
+
+
 def test_insults_are_found_with_letters_and_signs_put_in():
     rng = random.Random(4)
     insults = ["nastybrute", "foulwretch", "vilecreature"]
