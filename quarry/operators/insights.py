@@ -302,3 +302,14 @@ def surprising_rates(events: DataFrame, attributes: list[str], hit: Column, cond
     return scored.orderBy(*order).limit(k).select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "conditions", "events", "hits", "rate",
         "expected_rate", "z")
+
+
+def described(rows: DataFrame, kind: str, names: list[str], template: str, figures: list[str]) -> DataFrame:
+    """Each row as a document: ``kind``, ``subject`` (the values of ``names`` as
+    text, NULL kept) and ``text``, the template filled with names and figures.
+    A NULL name reads as "no value", a NULL figure as "unknown"."""
+    subject = [F.col(n).cast("string") for n in names]
+    shown = [F.coalesce(c, F.lit("no value")) for c in subject]
+    values = [F.coalesce(F.round(f, 4).cast("string"), F.lit("unknown")) for f in figures]
+    return rows.select(F.lit(kind).alias("kind"), F.array(*subject).alias("subject"),
+                       F.format_string(template, *shown, *values).alias("text"))

@@ -9,11 +9,14 @@ pushed into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import churn, insights, payments, sessions
+from quarry.operators.memory import embed
 from quarry.session import new_run_dir
 from quarry.sources.sinks import replace_table
 from quarry.sources.tables import read_table
@@ -81,6 +84,29 @@ def eda_top_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.top_insights(pay, INSIGHT_DIMENSIONS, "amount", k=10)
 
 
+def eda_datadocs(spark: SparkSession, tables_dir: str, embedder: Callable[[list[str]], list],
+                 target: str | None = None) -> DataFrame:
+    """What profile, breakdowns and top insights say about the activity, as
+    documents with vectors for questions to search. Replaces earlier documents.
+
+    ``embedder`` turns a list of texts into a list of vectors.
+    """
+    docs = [
+        eda_profile(spark, tables_dir).select(
+            F.lit("profile").alias("kind"), F.array("column_name").alias("subject"), F.col("summary").alias("text")),
+        insights.described(eda_contribution(spark, tables_dir), "contribution", ["merchant_category", "txn_status"],
+                           "Payments in merchant category %s with status %s: %s payments, total amount %s, "
+                           "share of the category's amount %s", ["events", "total", "share"]),
+        insights.described(eda_association(spark, tables_dir), "association", ["cross_border", "verification"],
+                           "Payments with cross-border use %s and verification %s: %s payments, share %s of that "
+                           "cross-border use, lift %s", ["n_ab", "row_share", "lift"]),
+        insights.described(eda_top_insights(spark, tables_dir), "insight", ["dimension", "value"],
+                           "Payments whose %s is %s stand out: %s payments, mean amount %s, z-score %s",
+                           ["n", "group_mean", "z"])]
+    return replace_table(embed(reduce(DataFrame.unionAll, docs), embedder, "text"),
+                         target or f"{new_run_dir(spark, 'eda_datadocs')}/documents")
+
+
 def churn_scores(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2026, 6, 1),
                  model_path: str | None = None) -> DataFrame:
     """Every user's risk of no event in the 30 days from the cut-off on, and

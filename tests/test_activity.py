@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import insights, sessions
+from quarry.plans import activity_jobs
 
 
 def ts(h, m, s=0, us=0):
@@ -127,3 +128,15 @@ def test_bucketed_quantiles_match_brute_force(spark):
         s = sorted(vs)
         for name, (num, den) in wanted.items():
             assert got[c][name] == s[math.ceil(num * len(s) / den) - 1], (c, name)
+
+
+def test_findings_become_documents_for_search(spark, sf_tiny):
+    got = activity_jobs.eda_datadocs(spark, sf_tiny, lambda texts: [[float(len(t))] for t in texts]).collect()
+    jobs = {"profile": activity_jobs.eda_profile, "contribution": activity_jobs.eda_contribution,
+            "association": activity_jobs.eda_association, "insight": activity_jobs.eda_top_insights}
+    counts = {kind: sum(r.kind == kind for r in got) for kind in jobs}
+    assert counts == {kind: job(spark, sf_tiny).count() for kind, job in jobs.items()}
+    assert len({(r.kind, tuple(r.subject)) for r in got}) == len(got)
+    assert all(name in r.text for r in got for name in r.subject if name is not None)
+    assert all(list(r.embedding) == [len(r.text)] for r in got)
+    assert {r.subject[0] for r in got if r.kind == "association"} >= {"true", "false"}
