@@ -81,16 +81,18 @@ def windows(clips: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Cut clips into ``seconds``-long windows starting at 0, 5, 10, ... while
     the start is below the whole seconds of the clip; the last window keeps
     the clip's remaining samples, while ``end_s`` is not clamped."""
-    s = F.col("samples")
-    n = F.size(s)
-    whole = F.floor(n / F.col("rate"))
-    starts = F.when(s.isNotNull() & (whole > 0), F.sequence(F.lit(0), (whole - 1).cast("int"), F.lit(seconds)))
-    with_start = clips.select("clip_id", "rate", "samples", F.explode(starts).alias("i"))
-    lo = F.floor(F.col("i") * F.col("rate"))
-    hi = F.least(F.floor((F.col("i") + seconds) * F.col("rate")), F.size("samples"))
-    return with_start.select(
-        "clip_id", F.col("i").cast("double").alias("start_s"), (F.col("i") + seconds).cast("double").alias("end_s"),
-        (hi - lo).cast("int").alias("n_samples"), F.slice("samples", (lo + 1).cast("int"), (hi - lo).cast("int")).alias("samples"))
+    whole = F.floor(F.size("samples") / F.col("rate"))
+    starts = F.when(F.col("samples").isNotNull() & (whole > 0),
+                    F.sequence(F.lit(0), (whole - 1).cast("int"), F.lit(seconds)))
+
+    def window(start: Column) -> Column:
+        low = (start * F.col("rate")).cast("int")
+        size = F.least((start + seconds) * F.col("rate"), F.size("samples")).cast("int") - low
+        return F.struct(start.cast("double").alias("start_s"), (start + seconds).cast("double").alias("end_s"),
+                        size.alias("n_samples"), F.slice("samples", low + 1, size).alias("samples"))
+
+    # Windows are cut before rows are made of them: no row carries the whole clip.
+    return clips.select("clip_id", "rate", F.inline(F.transform(starts, window)))
 
 
 # ---------------------------------------------------------------- harmonic separation

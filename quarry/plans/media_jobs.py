@@ -36,7 +36,7 @@ def audio_preemphasis_normalize(spark: SparkSession, tables_dir: str) -> DataFra
 
 def audio_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5-second windows sent for recognition."""
-    return audio.windows(clips(spark, tables_dir))
+    return audio.windows(clips(spark, tables_dir)).drop("rate")
 
 
 def audio_enhance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +95,7 @@ def subtitle_job(spark: SparkSession, tables_dir: str, recogniser: audio.Recogni
     run = folder or new_run_dir(spark, "subtitle_job")
     enhanced = replace_table(audio.enhance(clips(spark, tables_dir)), f"{run}/enhanced")
     wins = audio.windows(enhanced.where(F.col("error").isNull()))
-    rated = wins.join(enhanced.select("clip_id", "rate"), "clip_id")
-    recognised = replace_table(audio.transcribe(rated, recogniser), f"{run}/recognised")
+    recognised = replace_table(audio.transcribe(wins, recogniser), f"{run}/recognised")
     split = subtitles.split_cues(audio.cues(recognised))
     return write_subtitles(split, run)
 

@@ -79,24 +79,33 @@ def memory_vector_backfill(spark: SparkSession, tables_dir: str, embedder, run:
 
 
 def session_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                   lateness: str = "4 days", max_files_per_trigger: int = 1,
+                   lateness: str = "4 days", max_files_per_trigger: int | None = 1,
                    state_partitions: int | None = None) -> DataFrame:
     """Sessionize activity files arriving in ``source_dir``; closed sessions
-    are appended to ``output``. Returns everything emitted so far.
+    are appended to ``output``. Returns everything emitted so far. Files are
+    taken ``max_files_per_trigger`` at a time, or all at once where that is None.
 
     ``state_partitions`` sets how many partitions hold the stream's state; it
     is fixed when the query first starts and kept in its checkpoint, so it
     should follow the expected number of active users, not the batch size.
-    The session's own setting is restored once the query has started.
+    Events of one session are merged within each task before they are shuffled,
+    so a very active user sends sessions and not events. The Spark session's own
+    settings are restored once the query has started.
     """
     schema = spark.read.parquet(source_dir).schema
-    events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
-              .parquet(source_dir))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    events = reader.parquet(source_dir)
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         topics.run_to_sink(sessions.closed_sessions(events, lateness), output, checkpoint)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     return spark.read.parquet(output)
