@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir
 from quarry.sources.batches import read_batches
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 from quarry.streaming import memory_sink, sessions, topics
 
 TOPIC_TABLE = "topic_messages"
@@ -21,12 +21,16 @@ QUESTION_TOPIC = "test-topic"
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the folder read as a stream, with the schema of the stored table."""
+    """A table of the folder read as a stream, with the schema of the stored table.
+
+    The table is one file or a folder of files. A stream accepts a single file
+    only through a pattern, so its name is given as one.
+    """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 
 
 def stream_consume(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:

@@ -27,6 +27,14 @@ def test_consume_resumes_without_loss_or_repeat(spark):
     assert got == [(0, 0, "s1", '{"m": 1}'), (0, 1, "s1", '{"m": 1}'), (1, 0, None, "bad �")]
 
 
+def test_consume_reads_a_table_of_several_files(spark):
+    run = new_run_dir(spark, "test_consume_folder")
+    # Made-up broker records.
+    sent = records(spark, [(None, b"a", "t", 0, i, T0) for i in range(4)])
+    sent.repartition(2).write.parquet(f"{run}/topic_messages.parquet")
+    assert sorted(r.offset for r in stream_jobs.stream_consume(spark, run).collect()) == [0, 1, 2, 3]
+
+
 def test_dedup_insert_stream(spark):
     run = new_run_dir(spark, "test_dedup_stream")
     src, store = f"{run}/topic", f"{run}/store"
