@@ -35,6 +35,16 @@ def test_consume_reads_a_table_of_several_files(spark):
     assert sorted(r.offset for r in stream_jobs.stream_consume(spark, run).collect()) == [0, 1, 2, 3]
 
 
+def test_produce_reads_a_table_of_several_files(spark):
+    run = new_run_dir(spark, "test_produce_folder")
+    # Made-up chat questions; a second step repeats its question.
+    turns = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (1, "b")], "step_no int, user_question string")
+    turns.repartition(2).write.parquet(f"{run}/agent_turns.parquet")
+    got = stream_jobs.stream_produce(spark, run).collect()
+    assert sorted((r.key, bytes(r.value), r.topic) for r in got) == [
+        (None, b"a", "test-topic"), (None, b"b", "test-topic"), (None, b"b", "test-topic")]
+
+
 def test_dedup_insert_stream(spark):
     run = new_run_dir(spark, "test_dedup_stream")
     src, store = f"{run}/topic", f"{run}/store"
