@@ -142,6 +142,21 @@ def test_lists_are_a_fixed_point(spark):
         assert np.allclose(mean / np.linalg.norm(mean), centroids[lid], atol=1e-4)
 
 
+def test_lists_settle_however_many_rounds_it_takes(spark):
+    # Directions without any clusters: centroids move for a long time.
+    angles = np.random.default_rng(3).uniform(0, 2 * np.pi, 20000)
+    vectors = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)],
+                                    "memory_id bigint, unit array<double>")
+    members, centroids = ivf.build_lists(vectors, n_lists=20, ml_iterations=1)
+    rows = members.select("memory_id", "list_id").collect()
+    units = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    lists = np.zeros(len(angles), dtype=int)
+    lists[[r.memory_id for r in rows]] = [r.list_id for r in rows]
+    assert len(rows) == len(angles) and (lists == (units @ centroids.T).argmax(axis=1)).all()
+    means = np.stack([units[lists == i].sum(axis=0) for i in range(len(centroids))])
+    assert np.allclose(means / np.linalg.norm(means, axis=1, keepdims=True), centroids, atol=1e-4)
+
+
 def test_chat_batch_joins_exchange_with_context(spark):
     from pathlib import Path
 
