@@ -5,7 +5,7 @@ Clips are ``clip_id, rate, samples array<float>`` (mono, in [-1, 1]).
 Per-sample arithmetic that Spark expresses directly (pre-emphasis, peak
 normalisation, window slicing) stays in the JVM. Harmonic separation needs
 short-time Fourier transforms and median filters, so it runs per clip with
-NumPy inside ``mapInPandas``; speech recognition calls a recogniser the
+NumPy inside ``mapInArrow``; speech recognition calls a recogniser the
 caller supplies, on batches of windows.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ WINDOW_SECONDS = 5
 N_FFT = 2048
 HOP = 512
 KERNEL = 31
+MEDIAN_FRAMES = 64
 
 
 def clip_info(clips: DataFrame) -> DataFrame:
@@ -112,7 +114,11 @@ def _median_filter(m: np.ndarray, axis: int) -> np.ndarray:
     pad[axis] = (half, half)
     padded = np.pad(m, pad, mode="reflect") if m.shape[axis] > half else np.pad(m, pad, mode="edge")
     view = np.lib.stride_tricks.sliding_window_view(padded, KERNEL, axis=axis)
-    return np.median(view, axis=-1)
+    # The median copies its windows, so only those of some frames exist at a time.
+    out = np.empty(m.shape)
+    for i in range(0, len(m), MEDIAN_FRAMES):
+        out[i:i + MEDIAN_FRAMES] = np.median(view[i:i + MEDIAN_FRAMES], axis=-1)
+    return out
 
 
 def harmonic(y: np.ndarray) -> np.ndarray:
@@ -149,27 +155,27 @@ def enhance_samples(x: np.ndarray) -> np.ndarray:
     return y / peak if peak > 0 else y
 
 
-def _enhance_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out, errors = [], []
-        for s in pdf["samples"]:
-            if s is None:
-                out.append(None)
-                errors.append("undecodable")
-                continue
-            try:
-                out.append(enhance_samples(np.asarray(s, dtype=np.float32)))
-                errors.append(None)
-            except Exception as exc:  # the failure is reported in the row, not raised
-                out.append(None)
-                errors.append(f"enhance failed: {exc}")
-        yield pd.DataFrame({"clip_id": pdf["clip_id"], "rate": pdf["rate"], "samples": out, "error": errors})
+def _enhance_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each clip leaves as soon as it is enhanced; no two are held enhanced at once."""
+    for batch in batches:
+        for i, samples in enumerate(batch.column(2)):
+            out, error = None, None
+            if not samples.is_valid:
+                error = "undecodable"
+            else:
+                try:
+                    out = enhance_samples(samples.values.to_numpy(zero_copy_only=False))
+                except Exception as exc:  # the failure is reported in the row, not raised
+                    error = f"enhance failed: {exc}"
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), pa.array([out], pa.list_(pa.float32())),
+                pa.array([error], pa.string())], names=["clip_id", "rate", "samples", "error"])
 
 
 def enhance(clips: DataFrame) -> DataFrame:
     """Enhanced clips: ``clip_id, rate, samples, error`` (one clip per row)."""
     ship_package(clips.sparkSession)
-    return clips.select("clip_id", "rate", "samples").mapInPandas(
+    return clips.select(F.col("clip_id").cast("long"), F.col("rate").cast("int"), "samples").mapInArrow(
         _enhance_batches, "clip_id long, rate int, samples array<float>, error string")
 
 

@@ -1,5 +1,6 @@
 import io
 import random
+import tracemalloc
 import wave
 
 import numpy as np
@@ -70,6 +71,16 @@ def test_preemphasis_matches_numpy(spark):
     assert rows[2] == [0.0, 0.0] and rows[3] is None
 
 
+def test_enhancing_a_clip_takes_little_memory():
+    clip = np.random.default_rng(1).normal(size=20 * 22050).astype(np.float32)
+    tracemalloc.start()
+    try:
+        audio.enhance_samples(clip)
+        assert tracemalloc.get_traced_memory()[1] < 60 * clip.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_harmonic_keeps_tone_and_drops_clicks():
     rate = 8000
     t = np.arange(rate * 2) / rate
