@@ -65,6 +65,26 @@ def test_nearest_matches_brute_force_across_blocks(spark):
             assert sorted(got[qid]) == want, (metric, qid)
 
 
+def test_nearest_of_all_items_compares_blocks_in_separate_tasks(spark):
+    rng = np.random.default_rng(5)
+    # Few different vectors, so that many distances are equal.
+    items, asked = rng.integers(0, 6, (5000, 3)).astype(float), rng.integers(0, 6, (300, 3)).astype(float)
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "iid bigint, vec array<double>")
+    qdf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "qid bigint, vec array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = nearest(qdf, idf, 4)
+        # A sort-merge join on the one group would bring all vectors to one task.
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {(r.qid, r.rank): r.iid for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for i, v in enumerate(asked):
+        want = np.argsort(((items - v) ** 2).sum(axis=1), kind="stable")[:4]
+        assert [got[i, rank] for rank in range(1, 5)] == want.tolist()
+
+
 def test_dedup_insert_trims_and_is_idempotent(spark):
     store = spark.createDataFrame([(1, "s", "u1", "stored", [0.0], T0)], STORE_SCHEMA)
     # Made-up chat questions with white-space and case variants.
