@@ -97,70 +97,35 @@ def profile(df: DataFrame) -> DataFrame:
     return out.select(*[c for c in out.columns if c != "position"], _summary().alias("summary"))
 
 
-def nearest_rank_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]], buckets: int = 256,
-                           accuracy: int = 2000, max_sorted: int = 1_000_000, max_rounds: int = 6) -> DataFrame:
+def nearest_rank_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]], buckets: int = 16,
+                           max_sorted: int = 250_000) -> DataFrame:
     """Exact nearest-rank quantiles per column from distinct-value counts.
 
     ``counts`` holds ``column_name, num, n`` (a value and how often it occurs).
     The quantile num/den is the smallest value whose running count reaches
     ceil(num/den * total).
 
-    No column is sorted as a whole. Each wanted rank starts with the full
-    value range; a round splits the range at approximate quantiles into
-    ``buckets`` parts, counts each part exactly, and keeps the part holding
-    the rank. Once every range holds at most ``max_sorted`` distinct values
-    (or after ``max_rounds``), the values of each range are ranked in one
-    window. Only small tables (one row per column, rank and part) reach the
-    driver; a value repeated many times is a single row of ``counts``.
+    No column is sorted as a whole. The values are dealt by range to ``buckets``
+    parts, or more where a part would hold over about ``max_sorted`` of them. The
+    sums of the parts tell which one holds a wanted rank, and only its values
+    are sorted.
     """
-    spark = counts.sparkSession
-    fractions = [i / buckets for i in range(1, buckets)]
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
-    targets = totals.select("column_name", F.inline(F.array(*[
+    parts = max(buckets, -(-counts.count() // max_sorted))
+    ranged = stored(counts.repartitionByRange(parts, "column_name", "num").withColumn("_part", F.spark_partition_id()))
+    column = Window.partitionBy("column_name")
+    upto = column.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    sums = (ranged.groupBy("column_name", "_part").agg(F.sum("n").alias("_n"))
+            .select("column_name", "_part", F.sum("_n").over(column).alias("_total"),
+                    F.sum("_n").over(upto).alias("_end"), (F.sum("_n").over(upto) - F.col("_n")).alias("_before")))
+    ranks = F.inline(F.array(*[
         F.struct(F.lit(name).alias("_q"), F.floor((F.col("_total") * num + (den - 1)) / den).alias("_rank"))
-        for name, (num, den) in wanted.items()])),
-        F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi"),
-        F.lit(0).cast("long").alias("_before"))
-    schema = "column_name string, _q string, _rank long, _lo double, _hi double, _before long"
-    targets = spark.createDataFrame([tuple(r) for r in targets.collect()], schema)
-
-    def within(t: DataFrame) -> DataFrame:
-        return (counts.join(F.broadcast(t), "column_name")
-                .where((F.col("_lo").isNull() | (F.col("num") > F.col("_lo")))
-                       & (F.col("_hi").isNull() | (F.col("num") <= F.col("_hi")))))
-
-    for _ in range(max_rounds):
-        inside = within(targets)
-        sizes = inside.groupBy("column_name", "_q").agg(F.count(F.lit(1)).alias("_d")).collect()
-        if all(r["_d"] <= max_sorted for r in sizes):
-            break
-        edges = inside.groupBy("column_name", "_q").agg(F.percentile_approx("num", fractions, accuracy).alias("_e"))
-        parts = (inside.join(edges, ["column_name", "_q"])
-                 .select("column_name", "_q", "_rank", "_before", "_e", "n",
-                         F.size(F.filter("_e", lambda e: e < F.col("num"))).alias("_b"))
-                 .groupBy("column_name", "_q", "_rank", "_before", "_b")
-                 .agg(F.sum("n").alias("_bn"), F.first("_e").alias("_e")))
-        upto = Window.partitionBy("column_name", "_q").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        spans = parts.select("*", (F.col("_before") + F.sum("_bn").over(upto) - F.col("_bn")).alias("_start"),
-                             (F.col("_before") + F.sum("_bn").over(upto)).alias("_end"))
-        chosen = spans.where((F.col("_start") < F.col("_rank")) & (F.col("_rank") <= F.col("_end"))).select(
-            "column_name", "_q", "_rank",
-            F.when(F.col("_b") > 0, F.element_at("_e", F.col("_b"))).alias("_lo_new"),
-            F.when(F.col("_b") < F.size("_e"), F.element_at("_e", F.col("_b") + 1)).alias("_hi_new"),
-            F.col("_start").alias("_before"))
-        old = {(r["column_name"], r["_q"]): (r["_lo"], r["_hi"]) for r in targets.collect()}
-        rows = []
-        for r in chosen.collect():
-            lo, hi = old[(r["column_name"], r["_q"])]
-            rows.append((r["column_name"], r["_q"], r["_rank"],
-                         r["_lo_new"] if r["_lo_new"] is not None else lo,
-                         r["_hi_new"] if r["_hi_new"] is not None else hi, r["_before"]))
-        targets = spark.createDataFrame(rows, schema)
-
-    inside = within(targets)
+        for name, (num, den) in wanted.items()]))
+    targets = (sums.select("column_name", "_part", "_before", "_end", ranks)
+               .where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_end"))))
     w = Window.partitionBy("column_name", "_q").orderBy("num").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.select("column_name", "_q", "num", "_rank", (F.col("_before") + F.sum("n").over(w)).alias("_cum"))
-    found = ranked.where(F.col("_cum") >= F.col("_rank")).groupBy("column_name", "_q").agg(F.min("num").alias("v"))
+    found = (ranged.join(F.broadcast(targets), ["column_name", "_part"])
+             .select("column_name", "_q", "num", "_rank", (F.col("_before") + F.sum("n").over(w)).alias("_cum"))
+             .where(F.col("_cum") >= F.col("_rank")).groupBy("column_name", "_q").agg(F.min("num").alias("v")))
     return found.groupBy("column_name").pivot("_q", list(wanted)).agg(F.first("v"))
 
 

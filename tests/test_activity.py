@@ -130,6 +130,16 @@ def test_bucketed_quantiles_match_brute_force(spark):
             assert got[c][name] == s[math.ceil(num * len(s) / den) - 1], (c, name)
 
 
+def test_quantiles_sort_few_values_at_a_time(spark, monkeypatch):
+    ranged = []
+    monkeypatch.setattr(insights, "stored", lambda df: ranged.append(df.localCheckpoint()) or ranged[-1])
+    counts = spark.range(10_000).selectExpr("'x' AS column_name", "CAST(id AS double) AS num", "1L AS n")
+    found = insights.nearest_rank_quantiles(counts, {"median": (1, 2)}, buckets=2, max_sorted=1000).collect()
+    assert [tuple(r) for r in found] == [("x", 4999.0)]
+    sizes = [r["count"] for r in ranged[0].groupBy("_part").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 2000
+
+
 def test_findings_become_documents_for_search(spark, sf_tiny):
     got = activity_jobs.eda_datadocs(spark, sf_tiny, lambda texts: [[float(len(t))] for t in texts]).collect()
     jobs = {"profile": activity_jobs.eda_profile, "contribution": activity_jobs.eda_contribution,
