@@ -140,6 +140,13 @@ def test_quantiles_sort_few_values_at_a_time(spark, monkeypatch):
     assert sum(sizes) == 10_000 and max(sizes) < 2000
 
 
+def test_copies_of_events_are_removed_in_small_tasks(spark, sf_tiny):
+    events = activity_jobs.distinct_events(spark, sf_tiny, per_task=20)
+    sizes = [r["count"] for r in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == activity_jobs.activity(spark, sf_tiny).select("event_id").distinct().count()
+    assert max(sizes) < 60
+
+
 def test_findings_become_documents_for_search(spark, sf_tiny):
     got = activity_jobs.eda_datadocs(spark, sf_tiny, lambda texts: [[float(len(t))] for t in texts]).collect()
     jobs = {"profile": activity_jobs.eda_profile, "contribution": activity_jobs.eda_contribution,
