@@ -1,10 +1,10 @@
 """Exact BM25 top-k search over sharded inverted indexes.
 
-Word statistics are counted over all documents. Every shard indexes its
-documents in blocks and keeps each word's highest contribution in a block. A
-query looks at the most promising blocks first; blocks whose bound lies below
-the k-th best score so far cannot matter and are skipped (block-max WAND).
-Shard results are merged by score.
+Word statistics are counted over all documents. Every shard estimates the
+scores of its documents for many queries at once, in single precision. Those
+that may reach the k-th best score found before are scored exactly. A share of
+the documents is searched first, so that the shards of the others return few
+hits. All hits are merged by score.
 """
 
 from __future__ import annotations
@@ -21,21 +21,28 @@ from quarry.llm.hashing import Rolling, Words, text_slices
 from quarry.session import ship_package, stored
 
 K1, B = 1.2, 0.75
-BLOCK = 64
-FIRST_BLOCKS = 8
+#: Words that a larger share of the texts hold are scored by a matrix product, the most common first.
+COMMON, MOST_COMMON = 1 / 16, 1024
+#: Largest relative error of a sum of that many products in single precision, with room to spare.
+ROUNDING = 1e-4
+#: Queries scored at a time.
+QUERIES = 64
 #: Query words sent to the executors at a time.
-QUERY_WORDS = 4_000_000
+QUERY_WORDS = 8_000_000
+#: One in so many documents is searched first.
+FIRST_SHARE = 8
 
 
 def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, word hash and count of each distinct word of each text."""
     owner = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    order = np.lexsort((words.hashes, owner))
-    owner, hashes = owner[order], words.hashes[order]
+    hashes = words.hashes.view(np.int64)
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
     at = np.flatnonzero(new)
-    return owner[at], hashes[at].view(np.int64), np.diff(np.append(at, len(owner)))
+    return owner[at], hashes[at], np.diff(np.append(at, len(owner)))
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,82 +71,110 @@ def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """An inverted index of some texts, restricted to the words ``vocabulary``."""
+    """An index of some texts, restricted to the words ``vocabulary``.
 
-    def __init__(self, column: pa.Array, vocabulary: np.ndarray, mean_length: float) -> None:
-        rolling, parts, lengths = Rolling(), [], []
-        for row, data, offsets in text_slices(column):
+    What a word adds to a text's score does not depend on the query. Words that
+    many texts hold are kept as a matrix, so that one product scores all texts
+    for many queries; the others are kept as lists of the texts that hold them.
+    """
+
+    def __init__(self, column: pa.Array, vocabulary: np.ndarray, rarity: np.ndarray, mean_length: float) -> None:
+        rolling, parts, sizes = Rolling(), [], []
+        for _, data, offsets in text_slices(column):
             words = Words(data, offsets, rolling)
             owner, hashes, counts = _distinct_words(words)
             at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             known = vocabulary[at] == hashes
-            parts.append((at[known].astype(np.int32), (owner[known] + row).astype(np.int32), counts[known].astype(np.float32)))
-            lengths.append(np.diff(words.bounds))
-        word, text, count = (np.concatenate(p) for p in zip(*parts, strict=True))
-        length = np.concatenate(lengths)[text]
-        order = np.argsort(word, kind="stable")
-        word, self.text = word[order], text[order]
-        count, length = count[order], length[order]
+            at, count = at[known].astype(np.int32), counts[known].astype(np.float32)
+            length = np.diff(words.bounds)[owner[known]]
+            impact = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+            parts.append((at, impact * rarity[at]))
+            sizes.append(np.bincount(owner[known], minlength=len(offsets) - 1))
         self.n = len(column)
-        self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
-        new = np.ones(len(word), dtype=bool)
-        new[1:] = (word[1:] != word[:-1]) | (self.text[1:] // BLOCK != self.text[:-1] // BLOCK)
-        # A piece is what one word has in one block.
-        self.piece = np.append(np.flatnonzero(new), len(word))
-        self.piece_block = self.text[self.piece[:-1]] // BLOCK
-        self.piece_most = np.maximum.reduceat(self.impact, self.piece[:-1]) if len(word) else np.zeros(0)
-        self.of_word = np.searchsorted(word[self.piece[:-1]], np.arange(len(vocabulary) + 1))
-
-    def top(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Texts with the highest scores, and the scores; only texts that share a word."""
-        pieces, weight = _ranges(self.of_word[words], self.of_word[words + 1], weights)
-        if not len(pieces):
-            return pieces, weight
-        block = self.piece_block[pieces]
-        bound = np.bincount(block, self.piece_most[pieces] * weight, -(-self.n // BLOCK)) * (1 + 1e-9)
-        scores = np.zeros(self.n)
-        best = np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if len(bound) > FIRST_BLOCKS else np.arange(len(bound))
-        left = bound > 0
-        chosen = np.zeros(len(bound), dtype=bool)
-        chosen[best] = left[best]
-        while chosen.any():
-            use = chosen[block]
-            entries, weight_of = _ranges(self.piece[pieces[use]], self.piece[pieces[use] + 1], weight[use])
-            scores += np.bincount(self.text[entries], self.impact[entries] * weight_of, self.n)
-            left &= ~chosen
-            least = np.partition(scores, -k)[-k] if self.n > k else 0.0
-            chosen = left & (bound >= least)
-        found = np.flatnonzero(scores >= max(least, 1e-300))
-        return found, scores[found]
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the given ranges, and for each the value of its range."""
+        #: Words of each text in ascending order, and what they add to its score.
+        self.word, self.gain = (np.concatenate(p) for p in zip(*parts, strict=True))
+        sizes = np.concatenate(sizes)
+        self.of_text = np.append(0, np.cumsum(sizes))
+        text = np.repeat(np.arange(self.n, dtype=np.int32), sizes)
+        texts = np.bincount(self.word, minlength=len(vocabulary))
+        common = np.flatnonzero(texts > self.n * COMMON)
+        self.common = common[np.argsort(-texts[common], kind="stable")[:MOST_COMMON]]
+        #: Row of each word in the matrix, -1 for words kept as lists.
+        self.row = np.full(len(vocabulary), -1, np.int32)
+        self.row[self.common] = np.arange(len(self.common))
+        row = self.row[self.word]
+        dense = row >= 0
+        self.matrix = np.zeros((len(self.common), self.n), np.float32)
+        self.matrix[row[dense], text[dense]] = self.gain[dense]
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(self.word[rare], kind="stable")]
+        self.listed, self.listed_gain = text[rare], self.gain[rare].astype(np.float32)
+        texts[self.common] = 0
+        self.of_word = np.append(0, np.cumsum(texts))
+
+    def estimates(self, queries: list[np.ndarray]) -> np.ndarray:
+        """Scores of all texts for some queries, at most ``ROUNDING`` off."""
+        asked = np.zeros((len(queries), len(self.common)), np.float32)
+        for i, words in enumerate(queries):
+            row = self.row[words]
+            asked[i, row[row >= 0]] = 1
+        scores = asked @ self.matrix
+        for i, words in enumerate(queries):
+            at = _ranges(self.of_word[words], self.of_word[words + 1])
+            if len(at):
+                scores[i] += np.bincount(self.listed[at], self.listed_gain[at], self.n)
+        return scores
+
+    def scores(self, texts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Exact scores of ``texts`` for the query whose words ``asked`` marks."""
+        at = _ranges(self.of_text[texts], self.of_text[texts + 1])
+        owner = np.repeat(np.arange(len(texts)), self.of_text[texts + 1] - self.of_text[texts])
+        return np.bincount(owner, self.gain[at] * asked[self.word[at]], len(texts))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the given ranges."""
     sizes = ends - starts
     total = np.cumsum(sizes)
-    if not len(total) or not total[-1]:
-        return np.zeros(0, np.int64), np.zeros(0)
-    return np.arange(total[-1]) + np.repeat(starts - total + sizes, sizes), np.repeat(values, sizes)
+    return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared, mean_length: float, k: int) -> Iterator[pa.RecordBatch]:
-    query_ids, bounds, words, weights = shared.value
-    vocabulary, place = np.unique(words, return_inverse=True)
+    """The texts of each batch that can be among the best ``k`` of a query.
+
+    A text whose score is below the ``k``-th best found before cannot."""
+    query_ids, bounds, places, vocabulary, rarity, least = shared.value
+    best = np.repeat(least[:, None], k, axis=1)
+    asked = np.zeros(len(vocabulary), dtype=bool)
     for batch in batches:
-        if not batch.num_rows or not len(vocabulary):
+        if not batch.num_rows:
             continue
-        shard = Shard(batch.column(1), vocabulary, mean_length)
+        shard = Shard(batch.column(1), vocabulary, rarity, mean_length)
         ids = batch.column(0)
         keys = ids.to_numpy(zero_copy_only=False)
         queries, rows, scores, ends = [], [], [], [0]
-        for q in range(len(query_ids)):
-            found, score = shard.top(place[bounds[q]:bounds[q + 1]], weights[bounds[q]:bounds[q + 1]], k)
-            if len(found):
+        for first in range(0, len(query_ids), QUERIES):
+            words = [places[a:b] for a, b in zip(bounds[first:first + QUERIES], bounds[first + 1:first + QUERIES + 1], strict=False)]
+            estimates = shard.estimates(words)
+            floor = np.maximum(best[first:first + QUERIES].min(axis=1) * (1 - ROUNDING), 1e-30).astype(np.float32)
+            promising = estimates >= floor[:, None]
+            for i in np.flatnonzero(promising.any(axis=1)):
+                found = np.flatnonzero(promising[i])
+                if len(found) > k:
+                    near = estimates[i, found]
+                    found = found[near >= np.partition(near, -k)[-k] * (1 - 2 * ROUNDING)]
+                asked[words[i]] = True
+                score = shard.scores(found, asked)
+                asked[words[i]] = False
+                q = first + i
                 order = np.lexsort((keys[found], -score))[:k]
-                queries.append(query_ids[q])
-                rows.append(found[order])
-                scores.append(score[order])
-                ends.append(ends[-1] + len(order))
+                order = order[score[order] >= best[q].min()]
+                if len(order):
+                    best[q] = np.sort(np.append(best[q], score[order]))[-k:]
+                    queries.append(query_ids[q])
+                    rows.append(found[order])
+                    scores.append(score[order])
+                    ends.append(ends[-1] + len(order))
         if queries:
             hits = pa.StructArray.from_arrays([pa.array(-np.concatenate(scores)), ids.take(pa.array(np.concatenate(rows)))],
                                               ["minus_score", "id"])
@@ -170,19 +205,40 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = stored(queries.select("query_id", "text").where("query_id is not null")
                    .mapInArrow(_query_words, f"query_id {query_kind}, word long").distinct()
                    .join(statistics, "word").select("query_id", "word", rarity.alias("weight")))
+    schema = f"query_id {query_kind}, hits array<struct<minus_score: double, id: {kind}>>"
+    # The best of a fixed share of the documents bound the hits among the rest.
+    early = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_SHARE)) == 0
+    first_docs = docs.where(early).coalesce(spark.sparkContext.defaultParallelism)
     blocks = -(-asked.count() // QUERY_WORDS)
     found = None
     for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).orderBy("query_id", "word").toArrow()
-        ids, words, weights = (c.to_numpy() for c in part.columns)
-        ids, first = np.unique(ids, return_index=True)
-        shared = spark.sparkContext.broadcast((ids, np.append(first, len(words)), words, weights))
-        hits = docs.mapInArrow(lambda batches, shared=shared: _search(batches, shared, total.words / total.texts, k),
-                               f"query_id {query_kind}, hits array<struct<minus_score: double, id: {kind}>>")
-        found = hits if found is None else found.union(hits)
+        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        known = part.select("word", "weight").distinct().orderBy("word").toArrow()
+        if not known.num_rows:
+            continue
+        vocabulary, weights = (c.to_numpy() for c in known.columns)
+        part = part.groupBy("query_id").agg(F.array_sort(F.collect_list("word")).alias("words")).orderBy("query_id").toArrow()
+        ids, words = part["query_id"].to_numpy(), part["words"].combine_chunks()
+        places = np.searchsorted(vocabulary, words.flatten().to_numpy()).astype(np.int32)
+        bounds = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
+
+        def hits(docs: DataFrame, least: np.ndarray, asked=(ids, bounds, places, vocabulary, weights)) -> DataFrame:
+            shared = spark.sparkContext.broadcast((*asked, least))
+            mean_length = total.words / total.texts
+            return (docs.mapInArrow(lambda batches: _search(batches, shared, mean_length, k), schema)
+                    .select("query_id", F.inline("hits")))
+
+        first = stored(_ranked(hits(first_docs, np.zeros(len(ids))), k))
+        last = first.where(F.col("rank") == k).select("query_id", "minus_score").toArrow()
+        least = np.zeros(len(ids))
+        least[np.searchsorted(ids, last["query_id"].to_numpy())] = -last["minus_score"].to_numpy()
+        both = first.drop("rank").union(hits(docs.where(~early), least))
+        found = both if found is None else found.union(both)
     if found is None:
         return empty
+    return _ranked(found, k).select("query_id", "rank", F.col("id").alias("doc_id"), (-F.col("minus_score")).alias("score"))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy("minus_score", "id")
-    return (found.select("query_id", F.inline("hits")).withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias("doc_id"), (-F.col("minus_score")).alias("score")))
+    return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from quarry.llm import search as search_module
 from quarry.llm.bpe import Encoder, decode_tokens, encode_texts, read_definition
 from quarry.llm.contamination import contaminated
 from quarry.llm.language_id import fit_text_model, identify_languages
@@ -290,3 +291,15 @@ def test_search_equals_scoring_every_document(spark):
         mine = sorted((r.rank, r.doc_id, r.score) for r in got if r.query_id == q)
         assert [s for _, _, s in mine] == pytest.approx(best)
         assert all(scores[i] == pytest.approx(s) for _, i, s in mine)
+
+
+def test_search_gathers_few_hits_however_many_parts_the_documents_have(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(30))) for i in range(6000)]
+    ranked, gathered = search_module._ranked, []
+    monkeypatch.setattr(search_module, "_ranked", lambda hits, k: gathered.append(hits.count()) or ranked(hits, k))
+    queries = spark.createDataFrame(texts[::300], "query_id long, text string")
+    found = search(frame(spark, texts).repartition(120), queries, k=5)
+    assert found.count() == 20 * 5
+    # Five from each of the 120 parts would be 12,000.
+    assert max(gathered) < 3000
